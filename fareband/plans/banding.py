@@ -170,3 +170,16 @@ def approx_route_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sketched_cuts(column: str, accuracy: int) -> Column:
     bands = BANDS[column]
     return F.percentile_approx(column, [cut_no / bands for cut_no in range(1, bands)], accuracy)
+
+
+JOBS = (
+    quantile_cuts,
+    price_histogram,
+    price_band_profile,
+    price_bands_per_fare,
+    category_band_counts,
+    sample_cut_accuracy,
+    band_drift,
+    approx_price_bands,
+    approx_route_price_cuts,
+)

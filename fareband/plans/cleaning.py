@@ -63,3 +63,13 @@ def validate_before_encoding(spark: SparkSession, data_dir: str, output_dir: str
     out = OutputDir(spark, output_dir)
     out.write("faulty_offers", checked.where(F.col("faults") != ""))
     return count_by(out.read("faulty_offers"), "id", "faults").withColumnRenamed("n", "n_rows")
+
+
+JOBS = (
+    clean_offers,
+    cleaning_funnel,
+    offers_sorted_by_price,
+    cheapest_offers_preview,
+    stable_offer_sample,
+    validate_before_encoding,
+)

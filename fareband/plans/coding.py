@@ -73,3 +73,12 @@ def encode_test_rows_from_training(
     trains = within_share(lot_of("id"), train_share)
     encoding = OfferProfile.of(offers.where(trains)).encoding()
     return encoding.apply_with_spare_codes(offers.where(~trains)).select("id", *ENCODED_COLUMNS)
+
+
+JOBS = (
+    category_dictionaries,
+    label_reindex,
+    decode_coded_offers,
+    encode_feed_with_saved_codes,
+    encode_test_rows_from_training,
+)

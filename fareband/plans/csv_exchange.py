@@ -61,3 +61,6 @@ def _read_csv_lines(spark: SparkSession, data_dir: str, source: LineSource) -> D
     if source == "csv":
         return read_lines(spark.read, data_dir)
     return read_table(spark, data_dir, "offer_csv_lines")
+
+
+JOBS = (ingest_offer_csv, quarantine_offer_csv, infer_csv_column_types, export_offers_csv)

@@ -97,3 +97,6 @@ def _add_changes(counts: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
         .where((F.col("n_before") > 0) | (F.col("n_after") > 0))
     )
+
+
+JOBS = (merge_offer_feed, merge_column_counts, extend_code_book)

@@ -125,3 +125,13 @@ def _summed_products(tally: Tally) -> DataFrame:
     terms = F.array(*(term(*pair) for pair in combinations_with_replacement(features, 2)))
     present = tally.frame.select(F.inline(terms)).dropna(subset=["a", "b"])
     return present.groupBy("a", "b").agg(F.sum("product").alias("product"))
+
+
+JOBS = (
+    stable_train_test_split,
+    random_train_test_split,
+    one_hot_feature_vectors,
+    categorical_slot_detection,
+    indicator_correlation_matrix,
+    feature_label_association,
+)

@@ -92,3 +92,13 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _training_rows(spark: SparkSession, data_dir: str, classifier: Classifier) -> Tally:
     share = classifier.train_share
     return HoldOut.of(read_coded_offers(spark, data_dir), [share]).train(share)
+
+
+JOBS = (
+    naive_bayes_parameters,
+    export_band_probabilities,
+    logistic_coefficients,
+    logistic_loss_curve,
+    decision_tree_nodes,
+    forest_feature_importance,
+)

@@ -171,3 +171,14 @@ def _latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "prediction_log").where(is_filled("prediction"))
     latest = (F.max_by(column, "log_id").alias(column) for column in ("prediction", "label"))
     return log.groupBy("case_id", "model_name").agg(*latest)
+
+
+JOBS = (
+    logged_model_accuracy,
+    band_confusion_matrix,
+    band_precision_recall,
+    probability_calibration,
+    worst_predicted_routes,
+    majority_vote_bands,
+    model_agreement,
+)

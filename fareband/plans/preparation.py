@@ -228,3 +228,13 @@ def run_stages(
 
 def _clean_offers_or_sample(out: OutputDir, data_dir: str | None) -> DataFrame:
     return clean(read_offers(out.spark, data_dir)).drop("id") if data_dir else out.read(SAMPLE)
+
+
+JOBS = (
+    clean_and_sample_offers,
+    profile_column_counts,
+    encode_training_table,
+    feature_correlation_matrix,
+    prepare_all_stages,
+    resume_preparation,
+)

@@ -96,3 +96,6 @@ def route_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(is_price, value)).alias("max_price"),
         F.max(F.when(~is_price & is_median, value)).alias("median_duration"),
     )
+
+
+JOBS = (raw_column_summary, approx_distinct_values, approx_frequent_values, route_price_summary)

@@ -34,3 +34,6 @@ def predict_unpriced_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = read_offers(spark, data_dir).where(has_modelled_fare() & has_features())
     model = OfferModel.fit(offers.where(has_usable_price()), fit_logistic)
     return model.predict(offers.where(~has_usable_price()), "id").drop("label")
+
+
+JOBS = (score_feed_with_saved_model, predict_unpriced_offers)

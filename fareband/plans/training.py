@@ -158,3 +158,14 @@ def _record(trial: Trial, out: OutputDir, save_model: bool, save_predictions: bo
     if save_predictions:
         out.write(f"predictions/{name}", trial.predictions())
     return line
+
+
+JOBS = (
+    naive_bayes_job,
+    decision_tree_job,
+    logistic_regression_job,
+    one_vs_rest_job,
+    random_forest_job,
+    train_all_models,
+    raw_offers_to_model_scores,
+)

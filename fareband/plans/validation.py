@@ -139,3 +139,12 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         for place, depth in enumerate(TREE_DEPTHS)
     )
     return cases.agg(F.array(*scores).alias("depths")).select(F.inline("depths"))
+
+
+JOBS = (
+    baseline_accuracy,
+    naive_bayes_cross_validation,
+    forward_feature_selection,
+    monthly_backtest,
+    tree_depth_sweep,
+)

@@ -102,3 +102,6 @@ def _by_week(daily: DataFrame) -> DataFrame:
         .groupBy("model_name", "first_day")
         .agg(F.sum("n").alias("n"), (F.sum("n_right") / F.sum("n")).alias("accuracy"))
     )
+
+
+JOBS = (stream_score_offers, stream_train_naive_bayes, stream_weekly_model_accuracy)

@@ -1,46 +1,43 @@
 """Every job that has a DuckDB statement must return exactly what the statement does."""
 
-import importlib
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import fareband
+from fareband.cli import Job, all_jobs
 from tests.support import assert_same_rows, run_sql
 
 
-def jobs_with_statements() -> list:
-    """Pair each statement in a ``*_sql`` module with the job of the same name in the module beside it."""
-    pairs = []
-    for found in pkgutil.walk_packages(fareband.__path__, "fareband."):
-        if found.name.endswith("_sql") and not found.name.endswith("shared_sql"):
-            jobs = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, statement in vars(importlib.import_module(found.name)).items():
-                job = getattr(jobs, name.lower(), None)
-                if name.isupper() and getattr(job, "__module__", None) == jobs.__name__:
-                    pairs.append(pytest.param(job, statement, id=job.__name__))
-    return pairs
+def statement_of(job: Job) -> str | None:
+    """The constant named after the job, in the ``*_sql`` module beside the job's own."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
-every_job = pytest.mark.parametrize(("job", "statement"), jobs_with_statements())
+every_job = pytest.mark.parametrize(
+    "job", [pytest.param(job, id=name) for name, job in all_jobs().items() if statement_of(job)]
+)
 
 
 @every_job
-def test_on_the_given_tables(spark, data_dir, job, statement):
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, statement))
+def test_on_the_given_tables(spark, data_dir, job):
+    assert_same_rows(job(spark, data_dir), run_sql(data_dir, statement_of(job)))
 
 
 @every_job
-def test_on_awkward_rows(spark, awkward_dir, job, statement):
-    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, statement))
+def test_on_awkward_rows(spark, awkward_dir, job):
+    expected = run_sql(awkward_dir, statement_of(job))
+    assert expected.num_rows > 0
+    assert_same_rows(job(spark, awkward_dir), expected)
 
 
 @every_job
-def test_on_empty_tables(spark, empty_dir, job, statement):
-    assert_same_rows(job(spark, empty_dir), run_sql(empty_dir, statement))
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_same_rows(job(spark, empty_dir), run_sql(empty_dir, statement_of(job)))
 
 
 @every_job
 @pytest.mark.usefixtures("nothing_is_small")
-def test_by_the_ways_for_large_tables(spark, awkward_dir, job, statement):
-    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, statement))
+def test_by_the_ways_for_large_tables(spark, awkward_dir, job):
+    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, statement_of(job)))
