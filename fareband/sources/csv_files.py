@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting; Spark's own default escapes quotes with a backslash.
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "timeZone": "UTC"}
+# RFC 4180 quoting. By default Spark escapes quotes with a backslash, and drops NUL from quoted fields.
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "timeZone": "UTC"}
 
 # A file whose records may span lines is read by a single task, so no file may grow without limit.
 _ROWS_PER_FILE = 2_000_000
