@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareband.charts import heat_map_svg, histogram_svg
 from fareband.functions.lots import SAMPLE_SHARE
 from fareband.functions.rules import has_features, has_usable_price
 from fareband.operators.association import correlation_matrix
@@ -34,7 +35,11 @@ TRAINING_TABLE = "training_table"
 ENCODING = "encoding"
 PRICE_HISTOGRAM = "price_histogram"
 PRICE_MARKS = "price_marks"
+PRICE_CHART = "price_chart"
 CORRELATION = "correlation"
+CORRELATION_CHART = "correlation_chart"
+
+CHART_FILE = "chart.svg"
 
 
 def clean_and_sample_offers(
@@ -69,7 +74,7 @@ def encode_training_table(
 ) -> DataFrame:
     """Stage 3: write the training table, with category codes, duration buckets and the price band as label.
 
-    The codes and limits, and the numbers of the price histogram, are written beside it.
+    The codes and limits, and the price histogram as numbers and as a chart, are written beside it.
     """
     out = OutputDir(spark, output_dir)
     return write_training_table(out, _clean_offers_or_sample(out, data_dir))
@@ -78,7 +83,7 @@ def encode_training_table(
 def feature_correlation_matrix(
     spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage 4: write the Pearson correlation matrix of the five coded features and the price band."""
+    """Stage 4: write the Pearson correlations of the five coded features and the price band, and their chart."""
     out = OutputDir(spark, output_dir)
     coded = read_table(spark, data_dir, "coded_offers") if data_dir else out.read(TRAINING_TABLE)
     write_correlation(out, coded)
@@ -158,10 +163,15 @@ def write_training_table(out: OutputDir, offers: DataFrame, **notes: str) -> Dat
         with out.new_version(ENCODING, **notes) as folder:
             encoding.save(out.spark, folder)
 
+    def write_histogram() -> None:
+        out.write_csv(PRICE_HISTOGRAM, profile.price_histogram(), **notes)
+        chart = histogram_svg(out.read(PRICE_HISTOGRAM).collect(), profile.quantiles["price"])
+        out.write_text(PRICE_CHART, CHART_FILE, chart, **notes)
+
     writes = (
         lambda: out.write_csv(TRAINING_TABLE, encoded, **notes),
-        lambda: out.write_csv(PRICE_HISTOGRAM, profile.price_histogram(), **notes),
         lambda: out.write_csv(PRICE_MARKS, profile.price_marks(), **notes),
+        write_histogram,
         write_encoding,
     )
     map_concurrently(out.spark, call, writes)
@@ -171,6 +181,8 @@ def write_training_table(out: OutputDir, offers: DataFrame, **notes: str) -> Dat
 def write_correlation(out: OutputDir, coded: DataFrame, **notes: str) -> None:
     matrix = correlation_matrix(coded, ENCODED_COLUMNS)
     out.write_csv(CORRELATION, matrix.withColumn("r_rounded", F.round("r", 3)), **notes)
+    chart = heat_map_svg(out.read(CORRELATION).collect(), ENCODED_COLUMNS)
+    out.write_text(CORRELATION_CHART, CHART_FILE, chart, **notes)
 
 
 @dataclass(frozen=True)
@@ -196,8 +208,10 @@ class Stage:
 STAGES = (
     Stage("sample", write_sample, None, (SAMPLE,)),
     Stage("counts", write_column_counts, SAMPLE, (COLUMN_COUNTS,)),
-    Stage("encoded", write_training_table, SAMPLE, (TRAINING_TABLE, ENCODING, PRICE_HISTOGRAM, PRICE_MARKS)),
-    Stage("correlation", write_correlation, TRAINING_TABLE, (CORRELATION,)),
+    Stage(
+        "encoded", write_training_table, SAMPLE, (TRAINING_TABLE, ENCODING, PRICE_HISTOGRAM, PRICE_MARKS, PRICE_CHART)
+    ),
+    Stage("correlation", write_correlation, TRAINING_TABLE, (CORRELATION, CORRELATION_CHART)),
 )
 
 

@@ -21,8 +21,6 @@ from fareband.session import scratch_path
 from fareband.sources.csv_files import read_csv, write_csv
 from fareband.sources.files import Files
 
-DEFAULT_OUTPUT_DIR = "Result"
-
 _MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v[0-9]+")
 
@@ -94,6 +92,11 @@ class OutputDir:
         with self.new_version(name, format="csv", schema=frame.schema.jsonValue(), **notes) as folder:
             write_csv(frame, folder)
 
+    def write_text(self, name: str, file_name: str, text: str, **notes: Any) -> None:
+        """Replace an output by one small text file."""
+        with self.new_version(name, **notes) as folder:
+            self._files.create_text(f"{folder}/{file_name}", text)
+
     def read(self, name: str) -> DataFrame:
         """The rows that ``write`` or ``write_csv`` stored last, with their types and values unchanged."""
         return self.read_version(self.require(name))
