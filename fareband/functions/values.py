@@ -18,16 +18,15 @@ def is_finite(column: str) -> Column:
 
 def band_of(column: str, cuts: Iterable[float]) -> Column:
     """The number of cuts at or below a finite value, found by bisection; null for other values."""
-    value = F.col(column)
     rising = sorted(cut for cut in cuts if not math.isnan(cut))
 
-    def search(low: int, high: int) -> Column:
+    def search(low: int, high: int) -> str:
         if low == high:
-            return F.lit(low)
+            return str(low)
         middle = (low + high) // 2
-        return F.when(value < rising[middle], search(low, middle)).otherwise(search(middle + 1, high))
+        return f"if(`{column}` < double('{rising[middle]}'), {search(low, middle)}, {search(middle + 1, high)})"
 
-    return F.when(is_finite(column), search(0, len(rising)))
+    return F.when(is_finite(column), F.expr(search(0, len(rising))))
 
 
 def array_constant(values: Sequence, array_type: str) -> Column:

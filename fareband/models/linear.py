@@ -5,7 +5,7 @@ three predict through the same Spark SQL expression, in batch and in streams.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,13 +67,16 @@ class LinearModel:
             array_constant(place_of_band, "array<int>"),
             lambda place: F.coalesce(F.get("chances", place), F.lit(0.0)),
         )
+        best = F.col("_best")
+
+        def over_all_odds(finish: Callable[[Column], Column]) -> Column:
+            return F.aggregate("_scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - best), finish)
+
+        chances = over_all_odds(lambda odds: F.transform("_scores", lambda score: F.exp(score - best) / odds))
         return (
             _with_prediction(coded, [self], F.lit(0))
-            .withColumn("_odds", F.transform("_scores", lambda score: F.exp(score - F.col("_best"))))
-            .withColumn("_all_odds", F.aggregate("_odds", F.lit(0.0), lambda left, right: left + right))
-            .withColumn("chances", F.transform("_odds", lambda odds: odds / F.col("_all_odds")))
-            .withColumns({"confidence": F.array_max("chances"), "probability": probability})
-            .select(*coded.columns, "prediction", "confidence", "chances", "probability")
+            .withColumns({"confidence": over_all_odds(lambda odds: F.try_divide(F.lit(1), odds)), "chances": chances})
+            .select(*coded.columns, "prediction", "confidence", "chances", probability.alias("probability"))
         )
 
 
@@ -92,20 +95,16 @@ def count_correct(cases: DataFrame, models: Sequence[LinearModel], model_nos: Co
 
 def _with_prediction(coded: DataFrame, models: Sequence[LinearModel], model_no: Column) -> DataFrame:
     """Add ``_scores``, their maximum ``_best``, and ``prediction``, by the model that each row names."""
-    layout = models[0].layout
-    # Per label: the weights of the slots, then a 0 for columns that set none, then the intercept.
-    tables = [np.column_stack([m.weights, np.zeros(len(m.labels)), m.intercepts]).tolist() for m in models]
-    terms = array_constant(tables, "array<array<array<double>>>")[model_no]
     labels = array_constant([model.labels for model in models], "array<array<int>>")[model_no]
-    slots = {f"_slot_{name}": F.coalesce(layout.slot_of(name), F.lit(layout.size)) for name in layout.widths}
+    intercepts = array_constant([model.intercepts.tolist() for model in models], "array<array<double>>")[model_no]
+    by_slot = array_constant([model.weights.T.tolist() for model in models], "array<array<array<double>>>")[model_no]
 
-    def score(label_terms: Column) -> Column:
-        return sum((label_terms[F.col(slot)] for slot in slots), start=label_terms[layout.size + 1])
+    def add_slot(scores: Column, slot: Column) -> Column:
+        return F.zip_with(scores, by_slot[slot], lambda score, weight: score + weight)
 
-    is_best = F.transform("_scores", lambda value: value >= F.col("_best") - _TIE)
+    is_best = F.transform("_scores", lambda score: score >= F.col("_best") - _TIE)
     return (
-        coded.withColumns(slots)
-        .withColumn("_scores", F.transform(terms, score))
+        coded.withColumn("_scores", F.aggregate(models[0].layout.set_slots(), intercepts, add_slot))
         .withColumn("_best", F.array_max("_scores"))
         .withColumn("prediction", F.get(labels, F.array_position(is_best, True).cast("int") - 1))
     )

@@ -70,7 +70,9 @@ class SlotLayout:
 
     def set_slots(self) -> Column:
         """All slots that a row sets, ascending."""
-        return F.array_compact(F.array(*map(self.slot_of, self.widths)))
+        # Unlike array_compact, array_remove runs as generated code.
+        slots = (F.coalesce(self.slot_of(column), F.lit(-1)) for column in self.widths)
+        return F.array_remove(F.array(*slots), -1)
 
     def with_vectors(self, coded: DataFrame) -> DataFrame:
         """Add the slots as the sparse MLlib vector ``features``."""

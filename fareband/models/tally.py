@@ -87,11 +87,13 @@ class Tally:
             return self.frame.groupBy(*CASE_COLUMNS).agg(F.sum("n").alias("n"))
         return self.frame.drop("part")
 
-    def for_mllib(self) -> DataFrame:
-        """The cases with ``features``, and with ``label_index``, the label's place in ``labels``.
+    def for_mllib(self, weights: Column | str = "n") -> DataFrame:
+        """The cases as ``features``, ``label_index`` and their weights, stored for the many passes of a fit.
 
-        MLlib needs labels without gaps, and an empty price band leaves one.
+        The index is the label's place in ``labels``: MLlib needs labels without gaps, and an empty
+        price band leaves one.
         """
         place = F.array_position(array_constant(self.labels, "array<int>"), F.col("label")) - 1
-        cases = self.cases().select("*", nominal(place, "label_index", max(len(self.labels), 2)))
-        return self.layout.with_vectors(cases.coalesce(self.n_tasks))
+        label_index = nominal(place, "label_index", max(len(self.labels), 2))
+        cases = self.layout.with_vectors(self.cases().coalesce(self.n_tasks))
+        return checkpoint(cases.select("features", label_index, weights))

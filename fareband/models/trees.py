@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fareband.functions.values import array_constant
 from fareband.models.slots import SlotLayout
 from fareband.models.tally import CASE_COLUMNS, Tally
-from fareband.operators.sizing import checkpoint
 from fareband.session import map_concurrently
 from fareband.sources.files import Files
 
@@ -81,7 +80,7 @@ def fit_random_forest(
     MLlib's bootstrap would draw whole cases, and so hide even the commonest case from a third of the
     trees. The rows are therefore drawn here, and the trees are grown side by side on those weights.
     """
-    cases = checkpoint(train.for_mllib().select("label_index", "features", bootstrap_draws(n_trees, seed)))
+    cases = train.for_mllib(weights=bootstrap_draws(n_trees, seed))
     drawn = cases.select(F.posexplode("draws").alias("number", "n")).where(F.col("n") > 0)
     numbers = sorted(row.number for row in drawn.select("number").distinct().collect())
 

@@ -1,12 +1,11 @@
 """How strongly columns go together: Pearson correlation and Cramér's V."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareband.functions.values import total
+from fareband.functions.values import array_constant, total
 from fareband.operators.counts import count_by
 from fareband.operators.lookups import look_up
 from fareband.operators.sizing import materialize
@@ -25,19 +24,17 @@ def pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Colum
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``r`` and ``n_rows`` for every ordered pair of numeric columns without nulls, in one pass."""
-
-    def covariance_name(a: str, b: str) -> str:
-        return "_with_".join(sorted((a, b)))
-
-    def cell(a: str, b: str) -> Column:
-        moments = (F.col(covariance_name(*pair)) for pair in ((a, b), (a, a), (b, b)))
-        r = F.lit(1.0) if a == b else pearson(*moments)
-        return F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), "n_rows", r.alias("r"))
-
-    pairs = combinations_with_replacement(columns, 2)
-    covariances = (F.covar_pop(a, b).alias(covariance_name(a, b)) for a, b in pairs)
-    cells = F.array(*(cell(a, b) for a, b in product(columns, repeat=2)))
-    return rows.agg(F.count("*").alias("n_rows"), *covariances).select(F.inline(cells))
+    # Sorting each pair makes the matrix exactly symmetric, and Spark computes equal aggregates once.
+    covariances = F.array(*(F.array(*(F.covar_pop(*sorted((x, y))) for y in columns)) for x in columns))
+    names = array_constant(columns, "array<string>")
+    matrix, a, b = F.col("covariances"), F.col("a"), F.col("b")
+    r = F.when(a == b, 1.0).otherwise(pearson(matrix[a][b], matrix[a][a], matrix[b][b]))
+    return (
+        rows.agg(F.count("*").alias("n_rows"), covariances.alias("covariances"))
+        .select("*", F.posexplode(names).alias("a", "column_a"))
+        .select("*", F.posexplode(names).alias("b", "column_b"))
+        .select("column_a", "column_b", "n_rows", r.alias("r"))
+    )
 
 
 def chi_square_association(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:

@@ -5,14 +5,15 @@ each distinct value how many rows lie below it, whole-number arithmetic shows wh
 No list of values is ever gathered, so groups may be of any size.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareband.functions.values import per_column
+from fareband.operators.counts import count_by
 from fareband.operators.ordering import running_totals
-from fareband.operators.sizing import Measured
+from fareband.operators.sizing import Measured, materialize
 
 
 def cuts_reached(bands: Column | int, weight: str = "n") -> Column:
@@ -39,6 +40,17 @@ def column_quantiles(counts: Measured, bands: Mapping[str, int]) -> dict[str, li
     return quantiles
 
 
+def value_ranges(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group: its rows ``n``, and ``min_``, ``median_`` and ``max_<column>`` of a column without nulls."""
+    ranked = running_totals(materialize(count_by(rows, *keys, column)), keys, [column])
+    return ranked.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.min(column).alias(f"min_{column}"),
+        F.max(F.when(cuts_held(2).isNotNull(), F.col(column))).alias(f"median_{column}"),
+        F.max(column).alias(f"max_{column}"),
+    )
+
+
 def _cuts_within(rank: Column, bands: Column | int, weight: str) -> Column:
     group_rows = F.greatest(F.col(f"{weight}_total"), F.lit(1))
     return F.least(F.call_function("div", rank * bands, group_rows), F.lit(bands) - 1).cast("int")

@@ -78,11 +78,12 @@ def _countable(versions: DataFrame) -> DataFrame:
 def _count_changes(known: DataFrame, delivered: DataFrame) -> DataFrame:
     """The categories of the delivered ids, with a ``change`` of -1 as they were and +1 as they are now."""
     state = F.struct("is_clean", *CATEGORY_COLUMNS)
-    replaced = newest_versions(known).join(delivered, "id", "left_semi").withColumn("before", state)
+    # Adaptive execution splits a flood of one id in the join, and the aggregation shrinks it in each task.
+    affected = known.join(delivered, "id", "left_semi").withColumn("known_since", recency())
     return (
-        replaced.unionByName(delivered, allowMissingColumns=True)
+        affected.unionByName(delivered, allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.max("before").alias("before"), F.max_by(state, recency()).alias("after"))
+        .agg(F.max_by(state, "known_since").alias("before"), F.max_by(state, recency()).alias("after"))
         .select(F.stack(F.lit(2), F.lit(-1), "before", F.lit(1), "after").alias("change", "offer"))
         .select("change", "offer.*")
         .where("is_clean")

@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from fareband.functions.rules import is_priced
 from fareband.functions.values import is_finite
-from fareband.operators.counts import count_by
-from fareband.operators.ordering import running_totals
-from fareband.operators.quantiles import cuts_held
-from fareband.operators.sizing import materialize
+from fareband.operators.quantiles import value_ranges
 from fareband.schemas import BANDS, CATEGORY_COLUMNS, RAW_OFFER
 from fareband.sources.tables import read_offers
 
@@ -85,16 +82,17 @@ def route_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     offers = read_offers(spark, data_dir).where(is_priced())
     values = offers.unpivot(list(CATEGORY_COLUMNS), list(BANDS), "measure", "value").where(is_finite("value"))
-    groups = [*CATEGORY_COLUMNS, "measure"]
-    ranked = running_totals(materialize(count_by(values, *groups, "value")), groups, ["value"])
-
-    is_price, is_median, value = F.col("measure") == "price", cuts_held(2).isNotNull(), F.col("value")
-    return ranked.groupBy(*CATEGORY_COLUMNS).agg(
-        F.sum(F.when(is_price, F.col("n"))).alias("n"),
-        F.min(F.when(is_price, value)).alias("min_price"),
-        F.max(F.when(is_price & is_median, value)).alias("median_price"),
-        F.max(F.when(is_price, value)).alias("max_price"),
-        F.max(F.when(~is_price & is_median, value)).alias("median_duration"),
+    ranges = value_ranges(values, [*CATEGORY_COLUMNS, "measure"], "value")
+
+    def of(measure: str, column: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(column)))
+
+    return ranges.groupBy(*CATEGORY_COLUMNS).agg(
+        of("price", "n").alias("n"),
+        of("price", "min_value").alias("min_price"),
+        of("price", "median_value").alias("median_price"),
+        of("price", "max_value").alias("max_price"),
+        of("duration", "median_value").alias("median_duration"),
     )
 
 

@@ -2,18 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 CONCURRENT_JOBS = 8
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark free the checkpoints of this application once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every expression costs a dozen calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Used unless the cluster says otherwise. RocksDB keeps the state of long streams off the heap.
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,9 +28,9 @@ _DEFAULT_SETTINGS = {
 }
 
 
-def build_session(app_name: str) -> SparkSession:
-    """A session for the command line. Master, memory and the like come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. Master, memory and the like come from ``spark-submit`` or from ``settings``."""
+    spark = SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in _DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -55,7 +59,7 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_dir(spark).rstrip('/')}/fareband-{uuid.uuid4().hex}"
 
 
-def map_concurrently(
+def map_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply an action that runs Spark jobs to several items at once, under the caller's job group."""

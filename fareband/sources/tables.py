@@ -42,8 +42,8 @@ def read_offers(spark: SparkSession, data_dir: str, source: OfferSource = "table
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Rows held in Python, such as model parameters, as a DataFrame with the given DDL columns.
 
-    They travel as Arrow, so using the frame needs no Python workers.
+    They travel as Arrow, so using the frame needs no Python workers, and being few they make one file.
     """
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

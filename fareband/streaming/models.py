@@ -40,7 +40,8 @@ def stream_score_offers(
 
     offers = watch_table(spark, data_dir, "offer_feed", files_per_batch).where(has_modelled_fare())
     scored = model.predict(Encoding.load(spark, data_dir).apply(offers))
-    return Sink(out, "streamed_predictions", interval).append(scored.select("feed_seq", "id", "prediction", "confidence"))
+    predictions = scored.select("feed_seq", "id", "prediction", "confidence")
+    return Sink(out, "streamed_predictions", interval).append(predictions)
 
 
 def stream_train_naive_bayes(

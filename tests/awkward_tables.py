@@ -13,6 +13,7 @@ HEADER = ",".join(RAW_OFFER.names)
 # Pairs here differ only in case, blanks or Unicode form, or sort differently in UTF-8 and UTF-16.
 TEXTS = ["a", "B", "a ", " a", "", "é", "é", "～", "\U0001f686", 'say "hi", \\', "two\nlines", "#"]
 ODD_NUMBERS = [None, 0.0, -1.0, math.nan, math.inf, -math.inf]
+ODD_CUTS = {"price": {1: 11.8, 2: 11.8001, 4: 30.0, 5: 20.0}, "duration": {1: 1.0, 2: 1.0, 3: 3.0}}
 
 
 def csv_line(**changes: str) -> str:
@@ -97,7 +98,7 @@ def write_awkward_tables(folder: Path) -> str:
         ],
         "band_cuts": [
             {"column_name": column, "cut_no": cut_no, "cut": cut}
-            for column, cuts in {"price": {1: 11.8, 2: 11.8001, 4: 30.0, 5: 20.0}, "duration": {1: 1.0, 2: 1.0, 3: 3.0}}.items()
+            for column, cuts in ODD_CUTS.items()
             for cut_no, cut in cuts.items()
         ],
     }

@@ -30,7 +30,8 @@ def test_good_lines_are_read_as_the_standard_library_reads_them(spark, files, tm
     ingested = ingest_offer_csv(spark, files, tmp_path / "out", source="csv")
     records = csv.DictReader([HEADER, *GOOD_LINES])
     expected = [("week 1+2.csv", *(record[name] or None for name in TEXT_COLUMNS)) for record in records]
-    assert sorted(map(tuple, ingested.select("file_name", *TEXT_COLUMNS).collect()), key=str) == sorted(expected, key=str)
+    found = map(tuple, ingested.select("file_name", *TEXT_COLUMNS).collect())
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
     quarantine = OutputDir(spark, tmp_path / "out").read(INGESTED).where("status = 'quarantined'")
     assert rows_of(quarantine.select("line_text", "reason")) == sorted(BAD_LINES.items())
