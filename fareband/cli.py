@@ -22,7 +22,9 @@ from fareband.plans import (
     monitoring,
     preparation,
     profiling,
+    quality,
     scoring,
+    timing,
     training,
     validation,
 )
@@ -41,7 +43,9 @@ _JOB_MODULES = (
     cleaning,
     csv_exchange,
     profiling,
+    quality,
     banding,
+    timing,
     coding,
     features,
     inspection,

@@ -5,6 +5,8 @@ is the keys with the lowest lots. Unlike a seeded random number, the lot does no
 layout, cluster size or other rows, so a row stays on its side as the table grows.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def within_share(lot: Column, share: float) -> Column:
     return lot < f"{limit:0{_DIGITS}x}" if limit < _LOTS else lot.isNotNull()
 
 
+def shares_missed(lot: Column, shares: Iterable[float]) -> Column:
+    """How many of the shares a lot lies outside of. Among rising shares, that is the place of its first."""
+    return sum((~within_share(lot, share)).cast("int") for share in shares)
+
+
 def fold_of(lot: Column, folds: int) -> Column:
     """Which of ``folds`` equal ranges a lot lies in, from 0."""
     return F.floor(F.conv(lot, 16, 10).cast("long") * folds / _LOTS).cast("int")

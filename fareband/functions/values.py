@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 
 
@@ -54,3 +55,13 @@ def utc_timestamp(text: Column) -> Column:
 def utc_date(column: str) -> Column:
     """The day in UTC on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(column) / _SECONDS_PER_DAY).cast("int"))
+
+
+def utc_hour(column: str) -> Column:
+    """The hour of the day in UTC, from 0 to 23."""
+    return F.floor(F.pmod(F.unix_seconds(column), _SECONDS_PER_DAY) / _SECONDS_PER_HOUR).cast("int")
+
+
+def hours_between(start: str, end: str) -> Column:
+    """The hours that pass from one timestamp to another, whatever the clocks do in between."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / (_SECONDS_PER_HOUR * 1e6)

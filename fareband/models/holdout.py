@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareband.functions.lots import within_share
+from fareband.functions.lots import shares_missed, within_share
 from fareband.functions.values import total
 from fareband.models.catalog import Classifier, Model
 from fareband.models.tally import CASE_COLUMNS, Tally
@@ -30,8 +30,7 @@ class HoldOut:
     @classmethod
     def of(cls, rows: DataFrame, train_shares: Iterable[float]) -> "HoldOut":
         shares = sorted(set(train_shares))
-        times_held_out = sum((~within_share(F.col("lot"), share)).cast("int") for share in shares)
-        return cls(rows, shares, Tally.of(rows, part=times_held_out))
+        return cls(rows, shares, Tally.of(rows, part=shares_missed(F.col("lot"), shares)))
 
     def train(self, share: float) -> Tally:
         return self.tally.only(range(self.shares.index(share) + 1))

@@ -80,13 +80,15 @@ class LinearModel:
         )
 
 
-def count_correct(cases: DataFrame, models: Sequence[LinearModel], model_nos: Column) -> list[int]:
+def count_correct(cases: DataFrame, models: Sequence[LinearModel], model_nos: Column | None = None) -> list[int]:
     """How many rows each of several models with one layout predicts right, in one pass over the cases.
 
-    ``model_nos`` lists for every case the places in ``models`` of those that are tested on it.
+    ``model_nos`` lists for every case the places in ``models`` of those that are tested on it; by default all.
     """
     if not models:
         return []
+    if model_nos is None:
+        model_nos = F.sequence(F.lit(0), F.lit(len(models) - 1))
     trials = _with_prediction(cases.withColumn("model_no", F.explode(model_nos)), models, F.col("model_no"))
     right = F.when(F.col("prediction") == F.col("label"), F.col("n")).otherwise(0)
     counts = dict(trials.groupBy("model_no").agg(F.sum(right)).collect())

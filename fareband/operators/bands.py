@@ -11,7 +11,7 @@ from fareband.functions.rules import has_usable_price
 from fareband.functions.values import array_constant, band_of
 from fareband.operators.sizing import collect_parameters
 from fareband.schemas import BANDS
-from fareband.sources.tables import frame_of
+from fareband.sources.tables import frame_of, read_table, table_path
 
 # How far a price cut moves up to get clear of an equal one: less than any step between real prices.
 PRICE_CUT_STEP = 0.0001
@@ -45,14 +45,15 @@ class BandCuts:
         return cls({column: dict(enumerate(cuts, start=1)) for column, cuts in resolved.items()})
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "BandCuts":
-        """Read saved limits from a table of ``column_name``, ``cut_no`` and ``cut``."""
-        rows = collect_parameters(table, _MAX_CUTS, "band limits")
+    def load(cls, spark: SparkSession, folder: str) -> "BandCuts":
+        """Read the saved limits, the table ``band_cuts``."""
+        rows = collect_parameters(read_table(spark, folder, "band_cuts"), _MAX_CUTS, "band limits")
         return cls({name: {row.cut_no: row.cut for row in rows if row.column_name == name} for name in BANDS})
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
+    def save(self, spark: SparkSession, folder: str) -> None:
         rows = [(column, *cut) for column, cuts in self.cuts.items() for cut in cuts.items()]
-        return frame_of(spark, rows, "column_name string, cut_no int, cut double")
+        table = frame_of(spark, rows, "column_name string, cut_no int, cut double")
+        table.write.parquet(table_path(folder, "band_cuts"))
 
     def n_bands(self, column: str) -> int:
         return len(self.cuts[column]) + 1

@@ -27,14 +27,11 @@ class Encoding:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encoding":
         """Read the tables ``code_book`` and ``band_cuts``, from the input tables or from ``save``."""
-        return cls(
-            CodeBook.from_table(read_table(spark, folder, "code_book")),
-            BandCuts.from_table(read_table(spark, folder, "band_cuts")),
-        )
+        return cls(CodeBook.from_table(read_table(spark, folder, "code_book")), BandCuts.load(spark, folder))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.codes.entries.frame.write.parquet(table_path(folder, "code_book"))
-        self.cuts.to_table(spark).write.parquet(table_path(folder, "band_cuts"))
+        self.cuts.save(spark, folder)
 
     def apply(self, offers: DataFrame) -> DataFrame:
         """Add codes and bands; null where a value is unknown or unusable."""

@@ -116,7 +116,7 @@ def sample_cut_accuracy(spark: SparkSession, data_dir: str, *, share: float = SA
 
 def band_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how stored and newly delivered offers fill the saved bands, to see when to refit them."""
-    saved = BandCuts.from_table(read_table(spark, data_dir, "band_cuts"))
+    saved = BandCuts.load(spark, data_dir)
     bands = [band_of(column, saved.cuts[column].values()).alias(column) for column in BANDS]
 
     def banded(table: str) -> DataFrame:

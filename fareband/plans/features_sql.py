@@ -1,6 +1,6 @@
 """The results of the feature jobs, stated in DuckDB SQL."""
 
-from fareband.plans.shared_sql import FEATURES, SLOTS, unpivoted
+from fareband.plans.shared_sql import FEATURES, SLOTS, label_association, unpivoted
 
 STABLE_TRAIN_TEST_SPLIT = """
 SELECT row_id, label, if(md5(row_id::VARCHAR) < 'c000', 'train', 'test') AS side_75,
@@ -30,16 +30,4 @@ SELECT slot, column_name, code, len(taken)::INT AS n_values, n_nonzero, len(take
        if(is_categorical, list_sort(taken), NULL) AS categories
 FROM found"""
 
-FEATURE_LABEL_ASSOCIATION = f"""
-WITH pairs AS {unpivoted("coded_offers", FEATURES, "code")},
-cells AS (
-    SELECT column_name, code, label, size, coalesce(n, 0) AS observed, code_rows * label_rows / size AS expected
-    FROM (SELECT column_name, count(*) AS size FROM pairs GROUP BY ALL)
-    JOIN (SELECT column_name, code, count(*) AS code_rows FROM pairs GROUP BY ALL) USING (column_name)
-    JOIN (SELECT column_name, label, count(*) AS label_rows FROM pairs GROUP BY ALL) USING (column_name)
-    LEFT JOIN (SELECT column_name, code, label, count(*) AS n FROM pairs GROUP BY ALL)
-    USING (column_name, code, label))
-SELECT column_name, sum((observed - expected) ^ 2 / expected) AS chi_square,
-       (count(DISTINCT code) - 1) * (count(DISTINCT label) - 1) AS dof,
-       sqrt(chi_square / (size * nullif(least(count(DISTINCT code), count(DISTINCT label)) - 1, 0))) AS cramers_v
-FROM cells GROUP BY column_name, size"""
+FEATURE_LABEL_ASSOCIATION = f"FROM {label_association('coded_offers', FEATURES)}"

@@ -1,7 +1,7 @@
 """How the deployed models are doing, judged from their prediction log.
 
 Copies of a log entry count once. They are removed after the entry has been cut down to the few
-columns that a report needs, so the lists of chances are never shuffled.
+columns that a report needs, so no more than those is shuffled.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fareband.functions.rules import is_filled
 from fareband.functions.values import total
 from fareband.operators.counts import count_by, share_within
-from fareband.operators.sizing import collect_parameters
+from fareband.operators.ordering import running_totals
+from fareband.operators.sizing import collect_parameters, materialize
 from fareband.schemas import PRICE_BANDS
 from fareband.sources.outputs import OutputDir
 from fareband.sources.tables import frame_of, read_table
@@ -72,10 +73,9 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only entries with a prediction, a known band as label and a full list of valid chances are used.
     """
-    is_valid = (F.size("probability") == PRICE_BANDS) & F.forall("probability", lambda p: p.between(0, 1))
     log = read_table(spark, data_dir, "prediction_log")
     entries = _each_once(
-        log.where(is_filled("prediction") & F.col("label").between(0, PRICE_BANDS - 1) & is_valid),
+        log.where(_has_valid_chances()),
         F.array_max("probability").alias("confidence"),
         F.get("probability", "label").alias("chance_of_label"),
         _is_right().cast("int").alias("is_right"),
@@ -89,6 +89,30 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def band_roc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how well each model's chances single out each price band, as the exact area under the ROC curve.
+
+    The area is the share of pairs, one entry of the band and one of another, in which the first gave the
+    band the higher chance; a tie counts half. It is null without such pairs. No pair is ever formed: the
+    area follows from running totals over the distinct chances. The entries are those of the calibration.
+    """
+    log = read_table(spark, data_dir, "prediction_log").where(_has_valid_chances())
+    is_true = F.col("label") == F.col("band")
+    counts = (
+        _each_once(log, "label", "probability")
+        .select("model_name", "label", F.posexplode("probability").alias("band", "chance"))
+        .groupBy("model_name", "band", "chance")
+        .agg(F.count_if(is_true).alias("n_true"), F.count_if(~is_true).alias("n_other"))
+    )
+    ranked = running_totals(materialize(counts), ["model_name", "band"], ["chance"], ["n_other"])
+    share_beaten = F.try_divide(F.col("n_other_before") + F.col("n_other") / 2, "n_other_total")
+    return ranked.groupBy("model_name", "band").agg(
+        F.sum("n_true").alias("n_true"),
+        F.sum("n_other").alias("n_other"),
+        F.try_divide(F.sum(F.col("n_true") * share_beaten), F.sum("n_true")).alias("roc_area"),
+    )
+
+
 def worst_predicted_routes(spark: SparkSession, data_dir: str, *, routes: int = 10) -> DataFrame:
     """Rank the routes on which each model makes the most mistakes."""
     log = read_table(spark, data_dir, "prediction_log")
@@ -157,6 +181,11 @@ def _is_right() -> Column:
     return F.col("label") == F.col("prediction")
 
 
+def _has_valid_chances() -> Column:
+    is_full_list = (F.size("probability") == PRICE_BANDS) & F.forall("probability", lambda p: p.between(0, 1))
+    return is_filled("prediction") & F.col("label").between(0, PRICE_BANDS - 1) & is_full_list
+
+
 def _each_once(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.select("log_id", "model_name", *columns).distinct()
 
@@ -178,6 +207,7 @@ JOBS = (
     band_confusion_matrix,
     band_precision_recall,
     probability_calibration,
+    band_roc_areas,
     worst_predicted_routes,
     majority_vote_bands,
     model_agreement,

@@ -2,6 +2,9 @@
 
 _ENTRIES = "(SELECT DISTINCT * FROM prediction_log)"
 _SCORED = f"(FROM {_ENTRIES} WHERE label IS NOT NULL AND prediction IS NOT NULL)"
+_WITH_CHANCES = f"""(
+    FROM {_SCORED} WHERE label BETWEEN 0 AND 14 AND len(probability) = 15
+    AND len([p FOR p IN probability IF p BETWEEN 0 AND 1]) = 15)"""
 _LATEST = """(
     FROM prediction_log WHERE prediction IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY case_id, model_name ORDER BY log_id DESC) = 1)"""
@@ -30,10 +33,17 @@ PROBABILITY_CALIBRATION = f"""
 SELECT model_name, least(9, floor(10 * list_max(probability)))::INT AS bin_no, count(*) AS n,
        avg(list_max(probability)) AS mean_confidence, avg((label = prediction)::INT) AS accuracy,
        avg(-ln(greatest(probability[label + 1], 1e-15))) AS log_loss
-FROM {_SCORED}
-WHERE label BETWEEN 0 AND 14 AND len(probability) = 15
-  AND len([p FOR p IN probability IF p BETWEEN 0 AND 1]) = 15
-GROUP BY model_name, bin_no"""
+FROM {_WITH_CHANCES} GROUP BY model_name, bin_no"""
+
+# By the sum of ranks, as in the Mann-Whitney test.
+BAND_ROC_AREAS = f"""
+SELECT model_name, band, count(*) FILTER (label = band) AS n_true, count(*) - n_true AS n_other,
+       (sum(mid_rank) FILTER (label = band) - n_true * (n_true + 1) / 2) / nullif(n_true * n_other, 0) AS roc_area
+FROM (SELECT *, rank() OVER (PARTITION BY model_name, band ORDER BY chance)
+                + (count(*) OVER (PARTITION BY model_name, band, chance) - 1) / 2 AS mid_rank
+      FROM (SELECT model_name, label, unnest(range(15))::INT AS band, unnest(probability) AS chance
+            FROM {_WITH_CHANCES}))
+GROUP BY model_name, band"""
 
 WORST_PREDICTED_ROUTES = f"""
 SELECT model_name,

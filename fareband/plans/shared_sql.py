@@ -15,6 +15,8 @@ IS_ENCODABLE = f"""{IS_PRICED} AND isfinite(duration)
     AND origin IS NOT NULL AND destination IS NOT NULL AND vehicle_type IS NOT NULL"""
 IS_SAMPLED = "md5(id::VARCHAR) < '0ccd'"
 
+MEDIAN_PRICE = "list(price ORDER BY price)[(count(*) + 1) // 2]"
+
 
 def unpivoted(table: str, columns: str, value: str) -> str:
     """A relation with one row per row and column: ``column_name`` and the value, null or not."""
@@ -85,6 +87,24 @@ def encoded(table: str, fitted_on: str) -> str:
         FROM {table})"""
 
 
+def label_association(table: str, columns: str) -> str:
+    """A relation of ``column_name``, ``chi_square``, ``dof`` and ``cramers_v``, from all cells, empty or not."""
+    return f"""(
+        WITH pairs AS {unpivoted(table, columns, "code")},
+        cells AS (
+            SELECT column_name, code, label, size, coalesce(n, 0) AS observed, code_rows * label_rows / size AS expected
+            FROM (SELECT column_name, count(*) AS size FROM pairs GROUP BY ALL)
+            JOIN (SELECT column_name, code, count(*) AS code_rows FROM pairs GROUP BY ALL) USING (column_name)
+            JOIN (SELECT column_name, label, count(*) AS label_rows FROM pairs GROUP BY ALL) USING (column_name)
+            LEFT JOIN (SELECT column_name, code, label, count(*) AS n FROM pairs GROUP BY ALL)
+            USING (column_name, code, label))
+        SELECT column_name, sum((observed - expected) ^ 2 / expected) AS chi_square,
+               (count(DISTINCT code) - 1) * (count(DISTINCT label) - 1) AS dof,
+               sqrt(chi_square / (size * nullif(least(count(DISTINCT code), count(DISTINCT label)) - 1, 0)))
+                   AS cramers_v
+        FROM cells GROUP BY column_name, size)"""
+
+
 # Every slot of the coded offers, and each row's codes as far as they set one.
 SLOTS = f"""
     slots AS (

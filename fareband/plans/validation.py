@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareband.functions.lots import TRAIN_SHARE, TREE_TRAIN_SHARE, fold_of
+from fareband.functions.lots import TRAIN_SHARE, TREE_TRAIN_SHARE, fold_of, lot_of, shares_missed, within_share
 from fareband.functions.rules import is_filled, is_priced
 from fareband.functions.values import array_constant, is_finite, total, utc_date
 from fareband.models.holdout import HoldOut, accuracy
@@ -29,6 +29,7 @@ BASELINES = {"majority": (), "route": ("origin_id", "destination_id"), "all_code
 
 TREE_DEPTHS = (5, 10, 20, 30)
 SMOOTHINGS = (0.1, 1.0, 10.0)
+SAMPLE_SHARES = (0.01, 0.05, 0.25, 1.0)
 
 
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen, rows = [], []
     while candidates := [column for column in FEATURE_COLUMNS if column not in chosen]:
         models = [counts.fit(columns=[*chosen, candidate]) for candidate in candidates]
-        right = count_correct(test.frame, models, F.sequence(F.lit(0), F.lit(len(models) - 1)))
+        right = count_correct(test.frame, models)
         chosen.append(candidates[right.index(max(right))])
         rows.append((len(chosen), chosen[-1], max(right), accuracy(max(right), test.n_rows)))
     return frame_of(spark, rows, "round_no int, column_name string, n_correct bigint, accuracy double")
@@ -141,10 +142,39 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.agg(F.array(*scores).alias("depths")).select(F.inline("depths"))
 
 
+def sample_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train naive Bayes on nested samples of the training rows, to see what sampling costs in accuracy.
+
+    ``coverage`` is the share of test rows whose five codes occur together in the sample. Trees learn
+    such combinations one by one, so they need a sample that brings it close to 1.
+    """
+    held_out = len(SAMPLE_SHARES)
+    first_sample = shares_missed(lot_of("row_id", draw=1), SAMPLE_SHARES)
+    part = F.when(within_share(F.col("lot"), TRAIN_SHARE), first_sample).otherwise(held_out)
+    tally = Tally.of(read_coded_offers(spark, data_dir), part)
+    counts, test = SlotCounts.per_part(tally), tally.only([held_out])
+
+    samples = [tally.only(range(place + 1)) for place in range(held_out)]
+    models = [SlotCounts.sum_of(map(counts.get, sample.parts), tally.layout).fit() for sample in samples]
+    right = count_correct(test.frame, models)
+
+    combinations = tally.frame.groupBy(*FEATURE_COLUMNS).agg(
+        F.min("part").alias("first_sample"), F.sum(F.when(F.col("part") == held_out, F.col("n"))).alias("tested")
+    )
+    in_sample = (F.when(F.col("first_sample") <= place, F.col("tested")) for place in range(held_out))
+    covered = combinations.agg(*map(total, in_sample)).first()
+    rows = (
+        (share, sample.n_rows, test.n_rows, accuracy(n_correct, test.n_rows), accuracy(n_covered, test.n_rows))
+        for share, sample, n_correct, n_covered in zip(SAMPLE_SHARES, samples, right, covered)
+    )
+    return frame_of(spark, rows, "share double, n_train bigint, n_test bigint, accuracy double, coverage double")
+
+
 JOBS = (
     baseline_accuracy,
     naive_bayes_cross_validation,
     forward_feature_selection,
     monthly_backtest,
     tree_depth_sweep,
+    sample_size_sweep,
 )

@@ -90,3 +90,21 @@ tested_slots AS (FROM set_slots), {BAYES_PARAMETERS}, {BAYES_VERDICTS}
 SELECT model AS test_month, (SELECT count(*) FROM offers earlier WHERE earlier.month < model) AS n_train,
        count(*) AS n_test, avg((prediction = label)::INT) AS accuracy
 FROM verdicts JOIN offers USING (row_id) GROUP BY model"""
+
+SAMPLE_SIZE_SWEEP = f"""
+WITH {SLOTS},
+models AS (SELECT unnest([0.01, 0.05, 0.25, 1])::DOUBLE AS model, unnest(['028f', '0ccd', '4000', 'g']) AS bound),
+model_slots AS (SELECT unnest((SELECT list(model) FROM models)) AS model, slot FROM slots),
+training AS MATERIALIZED (
+    SELECT *, 1::DOUBLE AS smoothing FROM coded_offers JOIN models ON md5(row_id::VARCHAR)[5:8] < bound
+    WHERE md5(row_id::VARCHAR) < 'c000'),
+testing AS (
+    SELECT unnest((SELECT list(model) FROM models)) AS model, row_id
+    FROM coded_offers WHERE md5(row_id::VARCHAR) >= 'c000'),
+tested_slots AS (FROM set_slots), {BAYES_PARAMETERS}, {BAYES_VERDICTS}
+SELECT models.model AS share, (SELECT count(*) FROM training WHERE training.model = models.model) AS n_train,
+       count(row_id) AS n_test, count(*) FILTER (prediction = label) / nullif(count(row_id), 0) AS accuracy,
+       count(is_covered) / nullif(count(row_id), 0) AS coverage
+FROM models LEFT JOIN verdicts USING (model) LEFT JOIN coded_offers USING (row_id)
+LEFT JOIN (SELECT DISTINCT model, {FEATURES}, true AS is_covered FROM training) USING (model, {FEATURES})
+GROUP BY models.model"""
