@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareband.operators.sizing import measure
+
 
 def recency() -> Column:
     """What ranks an offer's versions: ``insert_date``, then ``feed_seq``; null ranks lowest in both.
@@ -32,6 +34,15 @@ def upsert(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return winners.select(*stored.columns, outcome.alias("outcome"))
 
 
+def upsert_into_unique(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """``upsert`` for a table that holds each id once. A small delivery shuffles only the offers that it hits."""
+    ids = measure(delivery.select("id"))
+    if not ids.is_small:
+        return upsert(stored, delivery)
+    hit, untouched = (stored.join(F.broadcast(ids.frame), "id", how) for how in ("left_semi", "left_anti"))
+    return upsert(hit, delivery).unionByName(untouched.withColumn("outcome", F.lit("kept")))
+
+
 def delivery_name(delivery: DataFrame) -> str:
     """A name made from a delivery's rows, so that it is recognised in other files or another order."""
     row_hash = F.xxhash64(*delivery.columns).cast("decimal(38, 0)")

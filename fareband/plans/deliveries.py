@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fareband.functions.rules import is_clean
 from fareband.operators.codes import CodeBook
 from fareband.operators.counts import by_category, count_by
-from fareband.operators.versions import delivery_name, newest_versions, recency, upsert
+from fareband.operators.versions import delivery_name, newest_versions, recency, upsert, upsert_into_unique
 from fareband.schemas import CATEGORY_COLUMNS, RAW_OFFER
 from fareband.sources.outputs import OutputDir
 from fareband.sources.tables import read_offers, read_table
@@ -32,10 +32,11 @@ def merge_offer_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     out = OutputDir(spark, output_dir)
     feed = read_table(spark, data_dir, "offer_feed")
     delivery, current = delivery_name(feed), out.latest(OFFERS)
-    applied = current.notes["deliveries"] if current else []
-    if delivery not in applied:
-        stored = out.read(OFFERS).select(*RAW_OFFER.names) if current else read_offers(spark, data_dir)
-        out.write(OFFERS, upsert(stored, feed), deliveries=[*applied, delivery])
+    if current is None:
+        out.write(OFFERS, upsert(read_offers(spark, data_dir), feed), deliveries=[delivery])
+    elif delivery not in current.notes["deliveries"]:
+        stored = out.read_version(current).select(*RAW_OFFER.names)
+        out.write(OFFERS, upsert_into_unique(stored, feed), deliveries=[*current.notes["deliveries"], delivery])
     return out.read(OFFERS)
 
 

@@ -20,7 +20,12 @@ def instalments(awkward_dir, tmp_path_factory) -> list[str]:
     return [write_tables(tmp_path_factory.mktemp("part"), **tables | {"offer_feed": part}) for part in parts]
 
 
-def test_offers_merged_in_parts_equal_those_merged_at_once(spark, awkward_dir, instalments, tmp_path):
+@pytest.mark.parametrize("deliveries", ["small", "large"])
+def test_offers_merged_in_parts_equal_those_merged_at_once(
+    spark, request, awkward_dir, instalments, tmp_path, deliveries
+):
+    if deliveries == "large":
+        request.getfixturevalue("nothing_is_small")
     for tables in (*instalments, instalments[0]):
         merged = merge_offer_feed(spark, tables, tmp_path)
     expected = run_sql(awkward_dir, deliveries_sql.MERGE_OFFER_FEED)
