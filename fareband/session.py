@@ -16,6 +16,8 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every expression costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no classes to their session, so executors need not look there while they compile code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Used unless the cluster says otherwise. RocksDB keeps the state of long streams off the heap.

@@ -14,18 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fareband.schemas import TABLES
+from fareband.session import build_session
 
 
 def local_session() -> SparkSession:
     """A small session in a time zone far from UTC, since no result may depend on the zone."""
     settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # The tests run the same short plans many times, so compiling costs them more than running does.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    return SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    return build_session("fareband tests", settings)
 
 
 def given_tables(scale: str) -> str:

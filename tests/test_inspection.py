@@ -6,7 +6,8 @@ import pytest
 
 from fareband.plans import inspection
 from fareband.plans.validation import tree_depth_sweep
-from tests.coded_rows import Split
+from tests.coded_rows import Split, coded_offer
+from tests.support import write_tables
 
 
 def gini(counts: np.ndarray) -> np.ndarray:
@@ -27,20 +28,41 @@ def nodes(spark, data_dir) -> dict:
 def test_every_node_describes_its_rows_and_splits_them_best(tree_split, nodes):
     slots = tree_split.indicators(tree_split.train)
     labels = pd.get_dummies(tree_split.train.label).astype(float)
+
+    def gains(rows: np.ndarray) -> np.ndarray:
+        counts, inside = labels.values[rows].sum(axis=0), slots[rows].T @ labels.values[rows]
+        return len(rows) * gini(counts) - sum(side.sum(axis=1) * gini(side) for side in (inside, counts - inside))
+
+    def leaves_if_grown_on(rows: np.ndarray, depth: int) -> list[np.ndarray]:
+        if depth == 30 or gains(rows).max() < 1e-9:
+            return [rows]
+        sides = slots[rows, gains(rows).argmax()]
+        return [leaf for value in (0, 1) for leaf in leaves_if_grown_on(rows[sides == value], depth + 1)]
+
+    def is_commonest(label: int, rows: np.ndarray) -> bool:
+        counts = labels.iloc[rows].sum()
+        return counts[label] == counts.max()
+
     pending, seen = {"r": np.arange(len(slots))}, 0
     while pending:
         path, rows = pending.popitem()
-        node, counts, seen = nodes[path], labels.iloc[rows].sum(), seen + 1
-        assert (node.n, node.gini) == (len(rows), pytest.approx(gini(counts.values)))
-        assert counts[node.prediction] == counts.max()
-        if node.split_column is not None:
-            inside = slots[rows].T @ labels.values[rows]
-            impurities = sum(side.sum(axis=1) * gini(side) for side in (inside, counts.values - inside))
+        node, seen = nodes[path], seen + 1
+        assert (node.n, node.gini) == (len(rows), pytest.approx(gini(labels.values[rows].sum(axis=0))))
+        assert is_commonest(node.prediction, rows)
+        if node.split_column is None:
+            assert all(is_commonest(node.prediction, leaf) for leaf in leaves_if_grown_on(rows, len(path) - 1))
+        else:
             slot = tree_split.slots.index((node.split_column, node.split_code))
-            assert impurities[slot] == pytest.approx(impurities.min())
+            assert gains(rows)[slot] == pytest.approx(gains(rows).max())
             pending |= {f"{path}{value}": rows[slots[rows, slot] == value] for value in (0, 1)}
     assert seen == len(nodes)
-    assert max(map(len, nodes)) == 1 + 30
+
+
+def test_tree_grows_to_depth_30_and_no_further(spark, tmp_path):
+    # Each of 40 stations has a label of its own, and a split can set only one station apart.
+    rows = [coded_offer(row_id, label=row_id % 40, origin_id=row_id % 40) for row_id in range(800)]
+    chain = inspection.decision_tree_nodes(spark, write_tables(tmp_path, coded_offers=rows)).collect()
+    assert max(len(node.node_path) for node in chain) == 1 + 30
 
 
 def test_depth_sweep_scores_the_top_levels_of_that_tree(spark, data_dir, tree_split, nodes):

@@ -3,18 +3,23 @@
 import csv
 import shutil
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
+from fareband.operators.encoding import Encoding
 from fareband.plans import preparation
 from fareband.plans.cleaning import clean
 from fareband.plans.cleaning_sql import STABLE_OFFER_SAMPLE
 from fareband.plans.csv_exchange import export_offers_csv, ingest_offer_csv
 from fareband.plans.preparation import (
+    CHART_FILE,
     COLUMN_COUNTS,
     CORRELATION,
+    CORRELATION_CHART,
     ENCODING,
+    PRICE_CHART,
     PRICE_HISTOGRAM,
     PRICE_MARKS,
     SAMPLE,
@@ -23,7 +28,6 @@ from fareband.plans.preparation import (
     read_column_counts,
     resume_preparation,
 )
-from fareband.operators.encoding import Encoding
 from fareband.plans.shared_sql import IS_CLEAN
 from fareband.schemas import OFFER_COLUMNS
 from fareband.sources.outputs import MissingOutput, OutputDir
@@ -52,6 +56,20 @@ def test_stored_outputs_fit_together(spark, data_dir, finished):
     assert_same_rows(saved.apply(table.select("id", *OFFER_COLUMNS)).select(table.columns), table)
 
 
+def test_charts_show_the_stored_numbers(finished):
+    def drawn(chart: str, tag: str) -> list[ElementTree.Element]:
+        return ElementTree.parse(Path(finished.require(chart).path, CHART_FILE)).findall(f"{{*}}{tag}")
+
+    heights = [float(bar.get("height")) for bar in sorted(drawn(PRICE_CHART, "rect"), key=lambda b: float(b.get("x")))]
+    counts = [row.n for row in sorted(finished.read(PRICE_HISTOGRAM).collect())]
+    assert [height / max(heights) for height in heights] == pytest.approx([n / max(counts) for n in counts])
+    assert len(drawn(PRICE_CHART, "line")) == 14
+
+    numbers = {f"{row.r:.3f}" for row in finished.read(CORRELATION).collect()}
+    assert numbers <= {text.text for text in drawn(CORRELATION_CHART, "text")}
+    assert len(drawn(CORRELATION_CHART, "rect")) == 36
+
+
 def test_counts_are_stored_per_column_in_the_columns_own_type(spark, awkward_dir, tmp_path):
     preparation.profile_column_counts(spark, awkward_dir, tmp_path)
     out = OutputDir(spark, tmp_path)

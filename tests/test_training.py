@@ -10,7 +10,7 @@ from fareband.plans.preparation import STAGES, clean_and_sample_offers, encode_t
 from fareband.plans.shared_sql import IS_ENCODABLE, IS_SAMPLED, encoded
 from fareband.sources.outputs import MissingOutput, OutputDir
 from fareband.sources.tables import read_table
-from tests.coded_rows import FEATURES, Split, commonest, md5_of
+from tests.coded_rows import FEATURES, Split, coded_offer, commonest, md5_of
 from tests.support import assert_same_rows, given_tables, run_sql, write_tables
 
 # Per model: the hash at which its test rows begin, and its least share of the lookup rule's accuracy.
@@ -23,10 +23,6 @@ DEMANDS = {
 }
 
 
-def coded_offer(row_id: int, label: int, origin_id: int = 0) -> dict:
-    return dict.fromkeys(FEATURES, 0) | {"row_id": row_id, "label": label, "origin_id": origin_id}
-
-
 @pytest.mark.parametrize("name", DEMANDS)
 def test_job_predicts_well_and_stores_what_it_is_asked_to(spark, data_dir, tmp_path, name):
     first_test_hash, least_share = DEMANDS[name]
