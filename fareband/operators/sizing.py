@@ -19,6 +19,9 @@ SMALL_TABLE_BYTES = 32 * 1024**2
 # What Spark's row format spends on each field or array element, apart from the bytes of texts.
 FIELD_BYTES = 8
 
+# Enough tasks for a large cluster, and few enough for one task to merge a sketch from each.
+_SKETCHING_TASKS = 10_000
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -60,6 +63,11 @@ def materialize(frame: DataFrame) -> Measured:
     return measure(checkpoint(frame))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """All the rows in a bounded number of tasks, so that the sketches to be merged don't grow with the table."""
+    return rows.coalesce(_SKETCHING_TASKS)
+
+
 def collect_parameters(frame: DataFrame, at_most: int, what: str) -> list[Row]:
     """Bring settings or model parameters into Python: all of them, or an error if there are too many."""
     rows = frame.limit(at_most + 1).collect()

@@ -11,7 +11,7 @@ from fareband.operators.counts import by_category, count_by, share_within
 from fareband.operators.encoding import OfferProfile
 from fareband.operators.ordering import running_totals
 from fareband.operators.quantiles import cuts_held, cuts_reached
-from fareband.operators.sizing import materialize
+from fareband.operators.sizing import for_sketching, materialize
 from fareband.schemas import BANDS, PRICE_BANDS
 from fareband.sources.tables import frame_of, read_offers, read_table
 
@@ -146,7 +146,8 @@ def approx_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal quantiles all count, so some band numbers may go unused. Nothing is shuffled but the sketches.
     """
     offers = read_offers(spark, data_dir).where(is_encodable())
-    cuts = offers.agg(*(_sketched_cuts(column, _TABLE_ACCURACY).alias(column) for column in BANDS)).first()
+    sketches = (_sketched_cuts(column, _TABLE_ACCURACY).alias(column) for column in BANDS)
+    cuts = for_sketching(offers).agg(*sketches).first()
     return offers.select(
         "id",
         "price",
@@ -160,7 +161,8 @@ def approx_route_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the limits of 15 price bands for every route, in one pass."""
     offers = read_offers(spark, data_dir).where(is_priced() & is_filled("origin", "destination"))
     return (
-        offers.groupBy("origin", "destination")
+        for_sketching(offers)
+        .groupBy("origin", "destination")
         .agg(F.count("*").alias("n"), _sketched_cuts("price", _ROUTE_ACCURACY).alias("cuts"))
         .select("origin", "destination", "n", F.posexplode("cuts").alias("place", "cut"))
         .select("origin", "destination", (F.col("place") + 1).alias("cut_no"), "n", "cut")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fareband.functions.rules import is_priced
 from fareband.functions.values import is_finite
 from fareband.operators.quantiles import value_ranges
+from fareband.operators.sizing import for_sketching
 from fareband.schemas import BANDS, CATEGORY_COLUMNS, RAW_OFFER
 from fareband.sources.tables import read_offers
 
@@ -51,7 +52,7 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     estimates = F.array(*map(estimate, RAW_OFFER.names))
-    return read_offers(spark, data_dir).agg(estimates.alias("columns")).select(F.inline("columns"))
+    return for_sketching(read_offers(spark, data_dir)).agg(estimates.alias("columns")).select(F.inline("columns"))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(F.lit(column).alias("column_name"), F.count(value).alias("n"), tracked.alias("tracked"))
 
     return (
-        read_offers(spark, data_dir)
-        .where(is_priced())
+        for_sketching(read_offers(spark, data_dir).where(is_priced()))
         .agg(F.array(*map(candidates, BANDS)).alias("columns"))
         .select(F.inline("columns"))
         .select("column_name", "n", F.inline("tracked").alias("number_value", "n_estimate"))
