@@ -20,9 +20,12 @@ _SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Used unless the cluster says otherwise. RocksDB keeps the state of long streams off the heap.
+# Used unless the cluster says otherwise.
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default, INT96, has no statistics by which readers could skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # RocksDB keeps the state of long streams off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
