@@ -6,7 +6,8 @@ model to ``models/<model>`` and the test predictions to ``predictions/<model>``.
 """
 
 import logging
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from fareband.functions.lots import SAMPLE_SHARE, lot_of
 from fareband.models import catalog
 from fareband.models.catalog import CLASSIFIERS, Classifier
 from fareband.models.holdout import HoldOut, Trial, accuracy
+from fareband.models.trees import FOREST_SEED, FOREST_TREES, MAX_DEPTH, fit_decision_tree, fit_random_forest
 from fareband.plans.preparation import TRAINING_TABLE, run_stages
 from fareband.session import map_concurrently
 from fareband.sources.outputs import OutputDir
@@ -45,10 +47,11 @@ def decision_tree_job(
     *,
     save_model: bool = False,
     save_predictions: bool = False,
+    max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
-    """Train a decision tree of depth 30 on 70% of the coded offers; predict the rest."""
-    out = OutputDir(spark, output_dir)
-    return _train_one(catalog.DECISION_TREE, out, data_dir, save_model, save_predictions)
+    """Train a decision tree, by default of depth 30, on 70% of the coded offers; predict the rest."""
+    tree = replace(catalog.DECISION_TREE, fit=partial(fit_decision_tree, max_depth=max_depth))
+    return _train_one(tree, OutputDir(spark, output_dir), data_dir, save_model, save_predictions)
 
 
 def logistic_regression_job(
@@ -84,10 +87,14 @@ def random_forest_job(
     *,
     save_model: bool = False,
     save_predictions: bool = False,
+    trees: int = FOREST_TREES,
+    max_depth: int = MAX_DEPTH,
+    seed: int = FOREST_SEED,
 ) -> DataFrame:
-    """Train a forest of 50 trees of depth 30 on 70% of the coded offers; predict the rest."""
-    out = OutputDir(spark, output_dir)
-    return _train_one(catalog.RANDOM_FOREST, out, data_dir, save_model, save_predictions)
+    """Train a forest, by default 50 trees of depth 30, on 70% of the coded offers; predict the rest."""
+    fit = partial(fit_random_forest, n_trees=trees, max_depth=max_depth, seed=seed)
+    forest = replace(catalog.RANDOM_FOREST, fit=fit)
+    return _train_one(forest, OutputDir(spark, output_dir), data_dir, save_model, save_predictions)
 
 
 def train_all_models(

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from fareband.cli import all_jobs, main
+from fareband.models.catalog import load_model
 from fareband.session import shared_dir
 from fareband.sources.outputs import OutputDir
 from tests.awkward_tables import HEADER, csv_line
@@ -86,6 +87,13 @@ def test_stages_run_one_by_one_from_a_csv_file(spark, command_line, tmp_path, ca
     assert out.latest("models/decision_tree") and not out.latest("predictions/decision_tree")
 
 
+def test_options_shape_the_forest(spark, command_line, awkward_dir, tmp_path):
+    command_line("random_forest_job", "--data", awkward_dir, "--trees", "3", "--max-depth", "1", "--save-model")
+    forest = load_model(spark, OutputDir(spark, tmp_path).require("models/random_forest").path)
+    assert len(forest.trees) == 3
+    assert max(tree.totalNumNodes for tree in forest.trees) == 3
+
+
 def test_report_is_stored_under_its_name(spark, command_line, awkward_dir, tmp_path, capsys):
     command_line("cheapest_offers_preview", "--data", awkward_dir, "--rows", "3")
     assert OutputDir(spark, tmp_path).read("cheapest_offers_preview").count() == 3
