@@ -14,9 +14,9 @@ from fareband.sources.tables import read_offers
 _CHEAPEST_FIRST = ("price", "id")
 
 
-def clean(raw_offers: DataFrame) -> DataFrame:
-    """The clean offers, repeats included, with their id and the eight columns that later stages use."""
-    return raw_offers.where(is_clean()).select("id", *OFFER_COLUMNS)
+def clean(raw_offers: DataFrame, *kept: str) -> DataFrame:
+    """The clean offers, repeats included, with the ``kept`` columns and the eight that later stages use."""
+    return raw_offers.where(is_clean()).select(*kept, *OFFER_COLUMNS)
 
 
 def stable_sample(offers: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
@@ -27,7 +27,7 @@ def stable_sample(offers: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
 def clean_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all valid Flexible offers, with the eight columns that later stages use."""
     out = OutputDir(spark, output_dir)
-    out.write("clean_offers", clean(read_offers(spark, data_dir)).drop("id"))
+    out.write("clean_offers", clean(read_offers(spark, data_dir)))
     return out.read("clean_offers")
 
 
@@ -39,18 +39,18 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offers_sorted_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all clean offers from 0 by rising price, NaN last, and then by id."""
-    return with_sort_position(clean(read_offers(spark, data_dir)), _CHEAPEST_FIRST, "sort_position")
+    return with_sort_position(clean(read_offers(spark, data_dir), "id"), _CHEAPEST_FIRST, "sort_position")
 
 
 def cheapest_offers_preview(spark: SparkSession, data_dir: str, *, rows: int = 10) -> DataFrame:
     """Preview the clean offers by the cheapest few, without sorting the table."""
-    cheapest = clean(read_offers(spark, data_dir)).orderBy(*_CHEAPEST_FIRST).limit(rows)
+    cheapest = clean(read_offers(spark, data_dir), "id").orderBy(*_CHEAPEST_FIRST).limit(rows)
     return cheapest.select(F.row_number().over(Window.orderBy(*_CHEAPEST_FIRST)).alias("place"), "*")
 
 
 def stable_offer_sample(spark: SparkSession, data_dir: str, *, share: float = SAMPLE_SHARE) -> DataFrame:
     """Sample the clean offers by id, so that the sample survives new clusters, layouts and rows."""
-    return stable_sample(clean(read_offers(spark, data_dir)), share)
+    return stable_sample(clean(read_offers(spark, data_dir), "id"), share)
 
 
 def validate_before_encoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def validate_before_encoding(spark: SparkSession, data_dir: str, output_dir: str
     The quarantine holds the offers themselves. The result has one row per id, with the faulty
     columns and the number of copies.
     """
-    checked = clean(read_offers(spark, data_dir)).withColumn("faults", encoding_faults())
+    checked = clean(read_offers(spark, data_dir), "id").withColumn("faults", encoding_faults())
     out = OutputDir(spark, output_dir)
     out.write("faulty_offers", checked.where(F.col("faults") != ""))
     return count_by(out.read("faulty_offers"), "id", "faults").withColumnRenamed("n", "n_rows")

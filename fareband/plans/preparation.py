@@ -57,7 +57,7 @@ def clean_and_sample_offers(
     """
     out = OutputDir(spark, output_dir)
     raw_offers = read_offers(spark, data_dir, source) if data_dir else read_ingested(out)
-    write_sample(out, clean(raw_offers).drop("id").sample(share, seed))
+    write_sample(out, clean(raw_offers).sample(share, seed))
     return out.read(SAMPLE)
 
 
@@ -228,7 +228,7 @@ def run_stages(
     With ``resume``, a finished stage is skipped, unless the raw files, the share or the output that
     it reads have changed since.
     """
-    sample = stable_sample(clean(read_offers(out.spark, data_dir, source)), share)
+    sample = stable_sample(clean(read_offers(out.spark, data_dir, source), "id"), share)
     raw_files = f"{share} of {fingerprint(out.spark, offers_path(data_dir, source))}"
     reused = set()
     for stage in STAGES:
@@ -241,7 +241,7 @@ def run_stages(
 
 
 def _clean_offers_or_sample(out: OutputDir, data_dir: str | None) -> DataFrame:
-    return clean(read_offers(out.spark, data_dir)).drop("id") if data_dir else out.read(SAMPLE)
+    return clean(read_offers(out.spark, data_dir)) if data_dir else out.read(SAMPLE)
 
 
 JOBS = (

@@ -43,12 +43,16 @@ def read_csv(
 
 
 def read_foreign_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool) -> DataFrame:
-    """Read somebody else's CSV files, whose header must match the schema.
+    """Read somebody else's CSV files, which share one header. Columns are found by name, in any order.
 
-    Empty fields and fields that don't fit their type become null. With ``multiline``, quoted fields
-    may hold line breaks, at the price that each file is read by one task.
+    Those that the schema knows get its types; empty fields and fields that don't fit become null. With
+    ``multiline``, quoted fields may hold line breaks, at the price that each file is read by one task.
     """
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+    # Without inference, Spark reads only the first line and takes every column for text.
+    header = reader.csv(path).schema
+    typed = StructType([schema[field.name] if field.name in schema.names else field for field in header])
+    return reader.schema(typed).csv(path)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from fareband.plans.csv_exchange import INGESTED, ingest_offer_csv, quarantine_offer_csv
+from fareband.plans.preparation import clean_and_sample_offers
 from fareband.schemas import RAW_OFFER
 from fareband.sources.outputs import OutputDir
 from fareband.sources.tables import frame_of, read_offers
@@ -49,14 +50,23 @@ def test_raw_offers_from_a_plain_csv_file(spark, tmp_path):
     assert rows_of(offers) == [(None, utc(2024, 2, 1)), (20.5, utc(2024, 2, 1, 0, 0, 0, 250_000))]
 
 
-def test_raw_offers_in_other_columns_are_refused(spark, tmp_path):
-    path = tmp_path / "swapped.csv"
-    path.write_text("\n".join([HEADER.replace("origin,destination", "destination,origin"), csv_line()]))
+def test_raw_columns_are_found_by_name_and_unused_ones_may_be_missing(spark, tmp_path):
+    header = "price,fare,remark,vehicle_class,vehicle_type,duration,arrival,departure,destination,origin"
+    (tmp_path / "raw.csv").write_text(f"{header}\n7.5,Flexible,x,First,Express,2,,2024-03-01 08:00:00,Birch,Alder")
+    sample = clean_and_sample_offers(spark, str(tmp_path), source="csv", share=1.0)
+    assert rows_of(sample) == [("Alder", "Birch", utc(2024, 3, 1, 8), None, 2.0, "Express", "First", 7.5)]
+
+
+def test_raw_files_with_different_headers_are_refused(spark, tmp_path):
+    headers = {"usual.csv": HEADER, "swapped.csv": HEADER.replace("origin,destination", "destination,origin")}
+    for name, header in headers.items():
+        (tmp_path / name).write_text("\n".join([header, csv_line()]))
     with pytest.raises(Exception, match="header does not conform"):
-        read_offers(spark, str(path), "csv").collect()
+        read_offers(spark, str(tmp_path), "csv").collect()
 
 
 def test_any_text_survives_being_stored_as_csv(spark, tmp_path):
+    # Garbled texts, made up for the test from the characters that CSV readers stumble over.
     rng = random.Random(5)
     pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "﻿", " ", "é", "\U0001f686", "a"]
     texts = [None, "", *pieces, *("".join(rng.choices(pieces, k=rng.randrange(2, 6))) for _ in range(3_000))]

@@ -139,14 +139,14 @@ def test_sample_from_csv_files_equals_that_from_the_table(spark, tmp_path):
 def test_sample_from_ingested_offers(spark, awkward_dir, tmp_path):
     ingested = ingest_offer_csv(spark, awkward_dir, tmp_path)
     sample = preparation.clean_and_sample_offers(spark, output_dir=tmp_path, share=1.0)
-    assert_same_rows(sample, clean(ingested).drop("id"))
+    assert_same_rows(sample, clean(ingested))
 
 
 def test_times_may_come_as_text(spark, tmp_path):
     texts = ["2024-03-01 08:00:00", "2024-03-01T09:00:00.5+01:00", "2024-03-02", "soon", None]
     tables = write_tables(tmp_path, ticket_offers=map(offer, range(len(texts))))
     departure = F.lit(texts)[F.col("id").cast("int")]
-    offers = clean(read_offers(spark, tables)).withColumn("departure", departure)
+    offers = clean(read_offers(spark, tables), "id").withColumn("departure", departure)
     encoded = preparation.write_training_table(OutputDir(spark), offers)
     times = [time for _, time in rows_of(encoded.select("id", "departure"))]
     assert times == [utc(2024, 3, 1, 8), utc(2024, 3, 1, 8, 0, 0, 500_000), utc(2024, 3, 2), None, None]
