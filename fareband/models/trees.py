@@ -68,7 +68,8 @@ class TreeModel:
 
 def fit_decision_tree(train: Tally, max_depth: int = MAX_DEPTH) -> TreeModel:
     """A Gini tree on all rows that considers every slot at every split."""
-    trees = [_grow(train.for_mllib(), 0, max_depth, "all", seed=0)] if train.n_rows else []
+    cases = train.for_mllib()
+    trees = [_grow(cases, cases.count(), 0, max_depth, "all", seed=0)] if train.n_rows else []
     return TreeModel(train.layout, train.labels, trees)
 
 
@@ -82,13 +83,13 @@ def fit_random_forest(
     """
     cases = train.for_mllib(weights=bootstrap_draws(n_trees, seed))
     drawn = cases.select(F.posexplode("draws").alias("number", "n")).where(F.col("n") > 0)
-    numbers = sorted(row.number for row in drawn.select("number").distinct().collect())
+    n_cases = dict(drawn.groupBy("number").count().collect())
 
     def grow(number: int) -> RandomForestClassificationModel:
         bootstrap = cases.withColumn("n", F.col("draws")[number]).where(F.col("n") > 0)
-        return _grow(bootstrap, number, max_depth, "sqrt", seed=seed * n_trees + number)
+        return _grow(bootstrap, n_cases[number], number, max_depth, "sqrt", seed=seed * n_trees + number)
 
-    return TreeModel(train.layout, train.labels, map_concurrently(cases.sparkSession, grow, numbers))
+    return TreeModel(train.layout, train.labels, map_concurrently(cases.sparkSession, grow, sorted(n_cases)))
 
 
 def bootstrap_draws(n_trees: int, seed: int) -> Column:
@@ -107,8 +108,11 @@ def bootstrap_draws(n_trees: int, seed: int) -> Column:
 
 
 def _grow(
-    cases: DataFrame, number: int, max_depth: int, slots_per_split: str, seed: int
+    cases: DataFrame, n_cases: int, number: int, max_depth: int, slots_per_split: str, seed: int
 ) -> RandomForestClassificationModel:
+    if n_cases == 1:
+        # MLlib demands as many cases as a slot has values. A copy without weight changes nothing.
+        cases = cases.union(cases.withColumn("n", F.lit(0)))
     return RandomForestClassifier(
         numTrees=1,
         bootstrap=False,
