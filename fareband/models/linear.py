@@ -5,7 +5,7 @@ three predict through the same Spark SQL expression, in batch and in streams.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,15 +67,17 @@ class LinearModel:
             array_constant(place_of_band, "array<int>"),
             lambda place: F.coalesce(F.get("chances", place), F.lit(0.0)),
         )
-        best = F.col("_best")
 
-        def over_all_odds(finish: Callable[[Column], Column]) -> Column:
-            return F.aggregate("_scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - best), finish)
+        def odds_to_best(score: Column) -> Column:
+            return F.exp(score - F.col("_best"))
 
-        chances = over_all_odds(lambda odds: F.transform("_scores", lambda score: F.exp(score - best) / odds))
+        all_odds = F.aggregate("_scores", F.lit(0.0), lambda so_far, score: so_far + odds_to_best(score))
+        # Named inside a lambda, the confidence would be worked out anew for every label.
+        confidences = F.array_repeat("confidence", len(self.labels))
         return (
             _with_prediction(coded, [self], F.lit(0))
-            .withColumns({"confidence": over_all_odds(lambda odds: F.try_divide(F.lit(1), odds)), "chances": chances})
+            .withColumn("confidence", F.try_divide(F.lit(1), all_odds))
+            .withColumn("chances", F.zip_with("_scores", confidences, lambda score, top: odds_to_best(score) * top))
             .select(*coded.columns, "prediction", "confidence", "chances", probability.alias("probability"))
         )
 
