@@ -50,13 +50,15 @@ class Sink:
         return self.out.read(self.name)
 
     def for_each_batch(self, rows: DataFrame, output_mode: str, store: Callable[[DataFrame], None]) -> None:
-        """Let ``store`` write a new version of the output from every batch."""
+        """Let ``store`` write a new version of the output from every batch; from no rows if none has come yet."""
 
         def on_batch(batch: DataFrame, _batch_id: int) -> None:
             store(batch)
             self.out.discard_own_old_versions(self.name)
 
         self._run(rows.writeStream.outputMode(output_mode).foreachBatch(on_batch))
+        if self.out.latest(self.name) is None:
+            store(self.out.spark.createDataFrame([], rows.schema))
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

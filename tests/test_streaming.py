@@ -54,6 +54,17 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_pa
     assert_same_rows(job(spark, str(tables), output_dir), run_sql(awkward_dir, statement))
 
 
+@pytest.mark.parametrize("job", TABLE_STREAMS)
+def test_the_result_is_empty_until_a_file_arrives(spark, awkward_dir, tmp_path, job):
+    streamed, statement = TABLE_STREAMS[job]
+    tables = shutil.copytree(awkward_dir, tmp_path / "in", ignore=shutil.ignore_patterns(f"{streamed}.parquet"))
+    (tables / f"{streamed}.parquet").mkdir()
+    expected = run_sql(awkward_dir, statement)
+    assert_same_rows(job(spark, str(tables), tmp_path / "out"), expected.slice(0, 0))
+    shutil.copy(f"{awkward_dir}/{streamed}.parquet", tables / f"{streamed}.parquet")
+    assert_same_rows(job(spark, str(tables), tmp_path / "out"), expected)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "data_dir"])
 def test_csv_files_are_cleaned_once_each(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
