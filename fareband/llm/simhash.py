@@ -1,0 +1,76 @@
+"""SimHash signatures, their pigeonhole keys and word edit similarity, as Spark expressions."""
+
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BITS = 64
+# Three vote counters share a 64-bit sum, which cuts the work per word to a third.
+_COUNTER_BITS = 21
+_COUNTER_ONES = sum(1 << place for place in range(0, BITS - 1, _COUNTER_BITS))
+MAX_WEIGHT = (1 << _COUNTER_BITS) - 1
+
+# The code points that have four hexadecimal digits and lie below the surrogates.
+_FIRST_SYMBOL, _N_SYMBOLS = 0x1000, 0xD800 - 0x1000
+
+
+def with_simhash(features: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, simhash)`` from rows with a 64-bit ``hash`` and a ``weight``.
+
+    A bit is set if more than half of a key's weight has it. The weights of a key may add up to ``MAX_WEIGHT``.
+    """
+    weight = F.col("weight").cast("bigint")
+    lanes = [F.shiftright("hash", lane).bitwiseAND(_COUNTER_ONES) * weight for lane in range(_COUNTER_BITS)]
+    tallies = features.groupBy(*keys).agg(
+        F.shiftright(F.sum(weight), 1).alias("half"),
+        F.sum(F.shiftrightunsigned("hash", BITS - 1) * weight).alias("sign_votes"),
+        *(F.sum(votes).alias(f"lane_{lane}") for lane, votes in enumerate(lanes)),
+    )
+    # After this is added, a counter's top bit tells whether it had more than half of the votes.
+    lift = ((MAX_WEIGHT >> 1) - F.col("half")) * _COUNTER_ONES
+    signature = F.shiftleft((F.col("sign_votes") > F.col("half")).cast("bigint"), BITS - 1)
+    for lane in range(_COUNTER_BITS):
+        winners = F.shiftright(F.col(f"lane_{lane}") + lift, _COUNTER_BITS - 1).bitwiseAND(_COUNTER_ONES)
+        signature = signature.bitwiseOR(F.shiftleft(winners, lane))
+    return tallies.select(*keys, signature.alias("simhash"))
+
+
+def key_masks(n_blocks: int, n_spoilt: int) -> list[int]:
+    """The bits of every choice of all but ``n_spoilt`` of a signature's blocks, as signed 64-bit numbers.
+
+    Signatures that differ in at most ``n_spoilt`` bits agree on at least one of the choices.
+    """
+    if not 0 <= n_spoilt < n_blocks <= BITS:
+        raise ValueError("A key needs at least one block of at least one bit.")
+    blocks = [sum(1 << bit for bit in range(block, BITS, n_blocks)) for block in range(n_blocks)]
+    masks = [sum(chosen) for chosen in combinations(blocks, n_blocks - n_spoilt)]
+    return [int.from_bytes(mask.to_bytes(BITS // 8), signed=True) for mask in masks]
+
+
+def pigeonhole_keys(signature: Column, masks: list[int]) -> Column:
+    return F.array(*(F.xxhash64(signature.bitwiseAND(mask), F.lit(number)) for number, mask in enumerate(masks)))
+
+
+def hamming_distance(one: Column, other: Column) -> Column:
+    return F.bit_count(one.bitwiseXOR(other))
+
+
+def word_symbols(words: Column) -> Column:
+    """One character per word, chosen by its hash, so that ``levenshtein`` counts edits of words."""
+    code_points = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(_N_SYMBOLS)) + _FIRST_SYMBOL))
+    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-16BE")
+
+
+def allowed_edits(length: Column, other_length: Column, percent: int) -> Column:
+    return F.floor(F.greatest(length, other_length).cast("bigint") * (100 - percent) / 100).cast("int")
+
+
+def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
+    """Whether edits of at most ``100 - percent`` percent of the longer string turn one into the other."""
+    allowed = allowed_edits(F.length(one), F.length(other), percent)
+    return (
+        F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
+        .when(one.startswith(other) | other.startswith(one), True)
+        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+    )
