@@ -8,13 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from fareband.llm.arrays import lists, mixed, offsets_of, ranges
+from fareband.llm.arrays import lists, mixed, offsets_of, ranges, text_slices
 
 # An alphabet maps each byte of UTF-8 text to another. What is then ASCII white space separates words.
 VERBATIM = bytes(range(256))
 LOWER_CASE = VERBATIM.lower()
 LETTERS_AND_DIGITS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in LOWER_CASE)
 
+_COUNTING_BYTES = 1024**2
+
 
 @dataclass(frozen=True)
 class Words:
@@ -75,9 +77,11 @@ class Words:
 
 def count_words(texts: pa.Array) -> np.ndarray:
     """The number of words between ASCII white space in each text."""
-    pieces = _split(texts, VERBATIM)
-    before = offsets_of(pc.binary_length(pieces.values).to_numpy() > 0)
-    return np.diff(before[pieces.offsets.to_numpy()])
+    counts = np.zeros(len(texts), np.int64)
+    for rows in text_slices(texts, _COUNTING_BYTES):
+        pieces = _split(texts[rows], VERBATIM)
+        counts[rows] = np.diff(offsets_of(pc.binary_length(pieces.values).to_numpy() > 0)[pieces.offsets.to_numpy()])
+    return counts
 
 
 def _split(texts: pa.Array, alphabet: bytes) -> pa.ListArray:
