@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareband.llm.decontamination import find_contamination
+from fareband.llm.extraction import extract_main_text
 from fareband.llm.jaccard import jaccard_join
+from fareband.llm.language import fit_language_model, identify_language
+from fareband.llm.licences import known_licences, scan_licences
 from fareband.llm.lines import dedup_lines
+from fareband.llm.mixing import QUALITY_TARGETS, fit_domain_model, mixing_rates, quality_domains
 from fareband.llm.substrings import remove_repeated_substrings
 from fareband.llm.tables import read_corpus_table
 from fareband.llm.top_k import is_finite_vector, top_k_inner_products
+from fareband.llm.warc import normalise_archives, read_records, write_archives
+from fareband.session import scratch_path
 
 QUANTISATION_STEPS = 1024
 QUERY_EVERY = 100
+N_FOLDS, HELD_OUT_FOLD = 4, 2
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +29,15 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k=10)
 
 
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document of each source, for a mix of good, poor and toxic text in set proportions."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_domain_model(quality_domains(docs, labels))
+    rated = mixing_rates(docs, model, QUALITY_TARGETS, carry=("doc_id", "source"))
+    chances = [F.coalesce(F.col("domain_chances")[name], F.lit(0.0)).alias(f"p_{name}") for name in QUALITY_TARGETS]
+    return rated.select("doc_id", "source", "n_tokens", *chances, "rate", "n_copies")
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, at a Jaccard similarity of 0.75 between 5-word shingles."""
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"), n_words=5, percent=75)
@@ -39,6 +55,28 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, make the archives seekable, and list every record as it reads back through the index."""
+    folder = output_dir or scratch_path(spark)
+    archives = write_archives(read_corpus_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    records = read_records(normalise_archives(archives, folder).index)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its host's template and whatever else surrounds it."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the quarter marked as held out."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", fold == HELD_OUT_FOLD)
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in 10-word quotes of the benchmark, and from which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -51,3 +89,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(item_names, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that every document is, or states in a line or paragraph of its own."""
+    return scan_licences(read_corpus_table(spark, data_dir, "documents"), known_licences(spark))
+
+
+JOBS = (
+    exact_top_k,
+    source_mixing,
+    ngram_jaccard_join,
+    fuzzy_line_dedup,
+    substring_dedup,
+    warc_round_trip,
+    html_main_text,
+    language_id,
+    benchmark_contamination,
+    licence_scan,
+)
