@@ -1,6 +1,7 @@
 """Category codes, kept as a table so that there may be any number of categories."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from fareband.functions.values import per_column, total
 from fareband.operators.counts import by_category, count_by
 from fareband.operators.lookups import look_up
 from fareband.operators.ordering import number_rows
-from fareband.operators.sizing import Measured, checkpoint, materialize, measure
+from fareband.operators.sizing import Measured, checkpoint, materialize, row_bytes
 from fareband.schemas import CATEGORY_COLUMNS, CODE_COLUMNS
 
 
@@ -24,17 +25,25 @@ def codes_by_frequency(counts: Measured) -> DataFrame:
 
 @dataclass(frozen=True)
 class CodeBook:
-    """One ``code`` per ``column_name`` and ``category``. Text matches exactly or not at all."""
+    """One ``code`` per ``column_name`` and ``category``. Text matches exactly or not at all.
+
+    Each column's entries are measured by themselves, so only a column with very many categories costs a shuffle.
+    """
 
     entries: Measured
+    column_bytes: Mapping[str, int]
 
     @classmethod
     def from_counts(cls, counts: Measured) -> "CodeBook":
-        return cls(counts.narrowed(checkpoint(codes_by_frequency(counts).drop("n"))))
+        return cls.from_table(checkpoint(codes_by_frequency(counts).drop("n")))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "CodeBook":
-        return cls(measure(table.select("column_name", "category", "code")))
+        entries = table.select("column_name", "category", "code")
+        size = row_bytes(entries)
+        own_sizes = (total(F.when(F.col("column_name") == column, size)) for column in CATEGORY_COLUMNS)
+        n_bytes, *column_bytes = entries.agg(total(size), *own_sizes).first()
+        return cls(Measured(entries, n_bytes), dict(zip(CATEGORY_COLUMNS, column_bytes)))
 
     def next_codes(self) -> dict[str, int]:
         """The first unused code above those of each category column."""
@@ -46,7 +55,7 @@ class CodeBook:
         """Add the four code columns; null where a text is null or unknown."""
         for column, code_column in CODE_COLUMNS.items():
             codes = self._entries_of(column).select("category", "code").toDF(column, code_column)
-            offers = look_up(offers, self.entries.narrowed(codes), [column])
+            offers = look_up(offers, Measured(codes, self.column_bytes[column]), [column])
         return offers
 
     def encode_with_spare_code(self, offers: DataFrame) -> DataFrame:
@@ -58,14 +67,14 @@ class CodeBook:
         """Add the four text columns. Of categories that share a code, the first in byte order stands."""
         for column, code_column in CODE_COLUMNS.items():
             texts = self._entries_of(column).groupBy("code").agg(F.min("category")).toDF(code_column, column)
-            coded = look_up(coded, self.entries.narrowed(texts), [code_column])
+            coded = look_up(coded, Measured(texts, self.column_bytes[column]), [code_column])
         return coded
 
     def renumbered(self) -> "CodeBook":
         """The same categories, with codes that have neither gaps nor repeats."""
         numbered = number_rows(self.entries, ["column_name"], ["code", "category"], "place")
         entries = numbered.select("column_name", "category", F.col("place").cast("int").alias("code"))
-        return CodeBook(self.entries.narrowed(checkpoint(entries)))
+        return replace(self, entries=self.entries.narrowed(checkpoint(entries)))
 
     def extended_by(self, offers: DataFrame) -> DataFrame:
         """The entries plus the offers' unknown categories, which take the next codes, commonest first.

@@ -6,7 +6,7 @@ and the operators that take a ``Measured`` table have a fully distributed way fo
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -49,13 +49,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def measure(frame: DataFrame) -> Measured:
     """Measure a stored table of numbers, texts and arrays of numbers, in one pass."""
-    row_bytes = F.lit(FIELD_BYTES * (1 + len(frame.columns))).cast("long")
+    return Measured(frame, frame.agg(total(row_bytes(frame))).first()[0])
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """What one row of a frame takes in memory."""
+    n_bytes = F.lit(FIELD_BYTES * (1 + len(frame.columns))).cast("long")
     for field in frame.schema:
         if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+            n_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
-            row_bytes += FIELD_BYTES * F.coalesce(F.array_size(field.name), F.lit(0))
-    return Measured(frame, frame.agg(total(row_bytes)).first()[0])
+            n_bytes += FIELD_BYTES * F.coalesce(F.array_size(field.name), F.lit(0))
+    return n_bytes
 
 
 def materialize(frame: DataFrame) -> Measured:

@@ -3,7 +3,7 @@ from pyspark.sql import SparkSession
 
 from fareband.operators.sizing import SMALL_TABLE_SETTING
 from tests.awkward_tables import write_awkward_tables
-from tests.support import given_tables, local_session, write_tables
+from tests.support import given_tables, local_session, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,8 +34,5 @@ def nothing_is_small(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, settings):
+        yield

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from fareband.functions.rules import is_clean, is_filled
 from fareband.operators.csv_lines import parse_lines, set_bad_lines_aside
+from fareband.operators.encoding import OfferProfile
+from fareband.operators.sizing import SMALL_TABLE_SETTING
 from fareband.plans.banding import approx_price_bands
 from fareband.plans.cleaning import cheapest_offers_preview, stable_offer_sample
 from fareband.plans.coding import encode_feed_with_saved_codes, label_reindex
@@ -17,8 +19,9 @@ from fareband.plans.features import one_hot_feature_vectors, stable_train_test_s
 from fareband.plans.monitoring import worst_predicted_routes
 from fareband.plans.preparation import encode_training_table
 from fareband.plans.training import naive_bayes_job
-from fareband.schemas import OFFER_COLUMNS, RAW_OFFER
+from fareband.schemas import CATEGORY_COLUMNS, OFFER_COLUMNS, RAW_OFFER
 from fareband.sources.tables import read_table
+from tests.support import session_settings
 
 # The JVM only ever interprets a method of more bytes than this.
 LARGEST_COMPILED_METHOD = 8_000
@@ -53,6 +56,18 @@ def test_large_lookup_tables_are_not_broadcast(spark, awkward_dir, job):
     assert "Broadcast" not in plan_of(job(spark, awkward_dir))
 
 
+@pytest.mark.parametrize(("n_origins", "n_shuffled_joins"), [(3, 0), (5_000, 1)])
+def test_only_a_column_with_many_categories_shuffles_the_offers(spark, n_origins, n_shuffled_joins):
+    categories = dict.fromkeys(CATEGORY_COLUMNS, F.lit("x")) | {"origin": (F.col("id") % n_origins).cast("string")}
+    offers = spark.range(5_000).withColumns(categories | {"price": F.col("id") + 0.5, "duration": F.lit(1.0)})
+    with session_settings(spark, {SMALL_TABLE_SETTING: "10000"}):
+        profile = OfferProfile.of(offers)
+        assert not profile.counts.is_small
+        plan = plan_of(profile.encoding().apply(offers), "simple")
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (4 - n_shuffled_joins, n_shuffled_joins)
+    assert bool(re.search(r"\bExchange\b", plan)) == bool(n_shuffled_joins)
+
+
 def test_each_task_keeps_only_its_worst_routes(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(worst_predicted_routes(spark, awkward_dir), "simple"))
 
