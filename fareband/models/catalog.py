@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 from fareband.functions.lots import TRAIN_SHARE, TREE_TRAIN_SHARE
 from fareband.models.linear import LINEAR_MODEL_FILE, LinearModel
 from fareband.models.logistic import fit_logistic, fit_one_vs_rest
-from fareband.models.naive_bayes import fit_naive_bayes
 from fareband.models.tally import Tally
-from fareband.models.trees import TreeModel, fit_decision_tree, fit_random_forest
+from fareband.models.trees import TREE_MODEL_FILE, TreeModel, fit_decision_tree, fit_random_forest
+from fareband.models.wide_bayes import WIDE_BAYES_FILE, WideBayes, fit_bayes_of_any_width
 from fareband.sources.files import Files
 
-Model = LinearModel | TreeModel
+Model = LinearModel | TreeModel | WideBayes
+
+_MODEL_FILES = {LINEAR_MODEL_FILE: LinearModel, TREE_MODEL_FILE: TreeModel, WIDE_BAYES_FILE: WideBayes}
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,7 @@ class Classifier:
     outputs: tuple[str, ...] = ("prediction",)
 
 
-NAIVE_BAYES = Classifier("naive_bayes", fit_naive_bayes, TRAIN_SHARE, ("prediction", "confidence"))
+NAIVE_BAYES = Classifier("naive_bayes", fit_bayes_of_any_width, TRAIN_SHARE, ("prediction", "confidence"))
 DECISION_TREE = Classifier("decision_tree", fit_decision_tree, TREE_TRAIN_SHARE)
 LOGISTIC_REGRESSION = Classifier("logistic_regression", fit_logistic, TRAIN_SHARE, ("prediction", "probability"))
 ONE_VS_REST = Classifier("one_vs_rest", fit_one_vs_rest, TRAIN_SHARE)
@@ -37,5 +39,7 @@ CLASSIFIERS = (NAIVE_BAYES, DECISION_TREE, LOGISTIC_REGRESSION, ONE_VS_REST, RAN
 
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Load what a model's ``save`` wrote."""
-    is_linear = Files(spark, folder).exists(f"{folder}/{LINEAR_MODEL_FILE}")
-    return (LinearModel if is_linear else TreeModel).load(spark, folder)
+    for name in Files(spark, folder).names_in(folder):
+        if name in _MODEL_FILES:
+            return _MODEL_FILES[name].load(spark, folder)
+    raise FileNotFoundError(f"{folder} holds no saved model.")

@@ -55,31 +55,37 @@ class LinearModel:
         Files(spark, folder).create_text(f"{folder}/{LINEAR_MODEL_FILE}", json.dumps(saved))
 
     def predict(self, coded: DataFrame) -> DataFrame:
-        """Add the model's verdict to coded rows; Spark computes only the columns that are used.
-
-        ``prediction`` is the label with the highest score, the lowest on ties. ``chances`` is the
-        softmax of the scores in the order of ``labels``, and ``confidence`` its largest entry.
-        ``probability`` lists the same chances by band from 0, with 0 for bands that training lacked.
-        """
-        places = {label: place for place, label in enumerate(self.labels)}
-        place_of_band = [places.get(band) for band in range(max(self.labels, default=-1) + 1)]
-        probability = F.transform(
-            array_constant(place_of_band, "array<int>"),
-            lambda place: F.coalesce(F.get("chances", place), F.lit(0.0)),
-        )
-
-        def odds_to_best(score: Column) -> Column:
-            return F.exp(score - F.col("_best"))
-
-        all_odds = F.aggregate("_scores", F.lit(0.0), lambda so_far, score: so_far + odds_to_best(score))
-        # Named inside a lambda, the confidence would be worked out anew for every label.
-        confidences = F.array_repeat("confidence", len(self.labels))
-        return (
-            _with_prediction(coded, [self], F.lit(0))
-            .withColumn("confidence", F.try_divide(F.lit(1), all_odds))
-            .withColumn("chances", F.zip_with("_scores", confidences, lambda score, top: odds_to_best(score) * top))
-            .select(*coded.columns, "prediction", "confidence", "chances", probability.alias("probability"))
-        )
+        """Add the columns of ``with_verdict`` to coded rows."""
+        return with_verdict(coded.withColumn("_scores", _scores([self], F.lit(0))), self.labels)
+
+
+def with_verdict(scored: DataFrame, labels: Sequence[int]) -> DataFrame:
+    """Turn ``_scores``, one per label, into a verdict; Spark computes only the columns that are used.
+
+    ``prediction`` is the label with the highest score, the lowest on ties. ``chances`` is the
+    softmax of the scores in the order of ``labels``, and ``confidence`` its largest entry.
+    ``probability`` lists the same chances by band from 0, with 0 for bands that training lacked.
+    """
+    places = {label: place for place, label in enumerate(labels)}
+    place_of_band = [places.get(band) for band in range(max(labels, default=-1) + 1)]
+    probability = F.transform(
+        array_constant(place_of_band, "array<int>"),
+        lambda place: F.coalesce(F.get("chances", place), F.lit(0.0)),
+    )
+
+    def odds_to_best(score: Column) -> Column:
+        return F.exp(score - F.col("_best"))
+
+    all_odds = F.aggregate("_scores", F.lit(0.0), lambda so_far, score: so_far + odds_to_best(score))
+    # Named inside a lambda, the confidence would be worked out anew for every label.
+    confidences = F.array_repeat("confidence", len(labels))
+    return (
+        _with_prediction(scored, array_constant(labels, "array<int>"))
+        .withColumn("confidence", F.try_divide(F.lit(1), all_odds))
+        .withColumn("chances", F.zip_with("_scores", confidences, lambda score, top: odds_to_best(score) * top))
+        .withColumn("probability", probability)
+        .drop("_scores", "_best")
+    )
 
 
 def count_correct(cases: DataFrame, models: Sequence[LinearModel], model_nos: Column | None = None) -> list[int]:
@@ -91,24 +97,27 @@ def count_correct(cases: DataFrame, models: Sequence[LinearModel], model_nos: Co
         return []
     if model_nos is None:
         model_nos = F.sequence(F.lit(0), F.lit(len(models) - 1))
-    trials = _with_prediction(cases.withColumn("model_no", F.explode(model_nos)), models, F.col("model_no"))
+    labels = array_constant([model.labels for model in models], "array<array<int>>")[F.col("model_no")]
+    scored = cases.withColumn("model_no", F.explode(model_nos)).withColumn("_scores", _scores(models, F.col("model_no")))
+    trials = _with_prediction(scored, labels)
     right = F.when(F.col("prediction") == F.col("label"), F.col("n")).otherwise(0)
     counts = dict(trials.groupBy("model_no").agg(F.sum(right)).collect())
     return [counts.get(model_no, 0) for model_no in range(len(models))]
 
 
-def _with_prediction(coded: DataFrame, models: Sequence[LinearModel], model_no: Column) -> DataFrame:
-    """Add ``_scores``, their maximum ``_best``, and ``prediction``, by the model that each row names."""
-    labels = array_constant([model.labels for model in models], "array<array<int>>")[model_no]
+def _scores(models: Sequence[LinearModel], model_no: Column) -> Column:
+    """A coded row's score for each label, by the model that the row names."""
     intercepts = array_constant([model.intercepts.tolist() for model in models], "array<array<double>>")[model_no]
     by_slot = array_constant([model.weights.T.tolist() for model in models], "array<array<array<double>>>")[model_no]
 
     def add_slot(scores: Column, slot: Column) -> Column:
         return F.zip_with(scores, by_slot[slot], lambda score, weight: score + weight)
 
+    return F.aggregate(models[0].layout.set_slots(), intercepts, add_slot)
+
+
+def _with_prediction(scored: DataFrame, labels: Column) -> DataFrame:
+    """Add the maximum ``_best`` of ``_scores``, and the label that has it as ``prediction``."""
     is_best = F.transform("_scores", lambda score: score >= F.col("_best") - _TIE)
-    return (
-        coded.withColumn("_scores", F.aggregate(models[0].layout.set_slots(), intercepts, add_slot))
-        .withColumn("_best", F.array_max("_scores"))
-        .withColumn("prediction", F.get(labels, F.array_position(is_best, True).cast("int") - 1))
-    )
+    prediction = F.get(labels, F.array_position(is_best, True).cast("int") - 1)
+    return scored.withColumn("_best", F.array_max("_scores")).withColumn("prediction", prediction)

@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 
 from fareband.models.linear import LinearModel
 from fareband.models.slots import SlotLayout
-from fareband.models.tally import MAX_PARAMETERS, Tally
+from fareband.models.tally import Tally
 from fareband.operators.sizing import collect_parameters
 from fareband.sources.tables import frame_of
 
 SMOOTHING = 1.0
 
 # A made-up slot that every row sets, so that its count is the label's number of rows.
-_EVERY_ROW = -1
+EVERY_ROW = -1
 
 
 def count_slots(cases: DataFrame, layout: SlotLayout, *keys: str) -> DataFrame:
     """Sum the weights ``n`` of coded cases into ``k``, per keys, ``label`` and ``slot``."""
-    slot = F.explode(F.array_append(layout.set_slots(), _EVERY_ROW))
+    slot = F.explode(F.array_append(layout.set_slots(), EVERY_ROW))
     return cases.withColumn("slot", slot).groupBy(*keys, "label", "slot").agg(F.sum("n").alias("k"))
 
 
@@ -41,7 +41,7 @@ class SlotCounts:
 
     @classmethod
     def from_table(cls, table: DataFrame, layout: SlotLayout) -> "SlotCounts":
-        rows = collect_parameters(table, 2 * MAX_PARAMETERS, "pairs of label and slot")
+        rows = collect_parameters(table, "pairs of label and slot")
         return cls(layout, Counter({(row.label, row.slot): row.k for row in rows}))
 
     @classmethod
@@ -53,7 +53,7 @@ class SlotCounts:
         """The counts of each part that has rows."""
         table = count_slots(tally.frame, tally.layout, "part")
         parts = defaultdict(Counter)
-        for row in collect_parameters(table, 2 * MAX_PARAMETERS, "counts of part, label and slot"):
+        for row in collect_parameters(table, "counts of part, label and slot"):
             parts[row.part][row.label, row.slot] = row.k
         return {part: cls(tally.layout, counts) for part, counts in parts.items()}
 
@@ -67,8 +67,8 @@ class SlotCounts:
         slots = [slot for name in columns or self.layout.widths for slot in self.layout.blocks[name]]
         weights = np.zeros((len(labels), self.layout.size))
         for place, label in enumerate(labels):
-            weights[place, slots] = _log_shares([self.counts[label, slot] for slot in slots], smoothing)
-        priors = _log_shares([self.counts[label, _EVERY_ROW] for label in labels], smoothing)
+            weights[place, slots] = log_shares([self.counts[label, slot] for slot in slots], smoothing)
+        priors = log_shares([self.counts[label, EVERY_ROW] for label in labels], smoothing)
         return LinearModel(self.layout, labels, priors, weights)
 
     def parameter_table(self, spark: SparkSession) -> DataFrame:
@@ -87,5 +87,5 @@ def fit_naive_bayes(train: Tally) -> LinearModel:
     return SlotCounts.of(train).fit()
 
 
-def _log_shares(counts: list[int], smoothing: float) -> np.ndarray:
+def log_shares(counts: list[int], smoothing: float) -> np.ndarray:
     return np.log((np.array(counts, dtype=float) + smoothing) / (sum(counts) + smoothing * len(counts)))

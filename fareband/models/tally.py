@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from fareband.functions.values import array_constant
 from fareband.models.slots import SlotLayout, nominal
 from fareband.operators.counts import count_by
-from fareband.operators.sizing import checkpoint, collect_parameters
+from fareband.operators.sizing import PARAMETERS_SETTING, checkpoint, collect_parameters, parameter_limit
 from fareband.schemas import FEATURE_COLUMNS
 
 CASE_COLUMNS = (*FEATURE_COLUMNS, "label")
 
-# A model, with one number per label and slot, goes to every task and has to stay small.
-MAX_PARAMETERS = 2_000_000
-
 _CASES_PER_TASK = 50_000
 
 
@@ -43,18 +40,25 @@ class Tally:
         frame = checkpoint(count_by(coded.withColumn("part", F.lit(part)), *CASE_COLUMNS, "part"))
         largest = [F.max(column).alias(column) for column in FEATURE_COLUMNS]
         summary = frame.groupBy("part", "label").agg(F.sum("n").alias("n"), F.count("*").alias("cases"), *largest)
-        groups = collect_parameters(summary, MAX_PARAMETERS, "labels")
+        groups = collect_parameters(summary, "labels")
         layout = layout or SlotLayout.below_largest(
             {column: max((group[column] or 0 for group in groups), default=0) for column in FEATURE_COLUMNS}
         )
         sizes = {(group.part, group.label): group.n for group in groups}
-        tally = cls(frame, layout, sizes, 1 + sum(group.cases for group in groups) // _CASES_PER_TASK)
-        if len(tally.labels) * layout.size > MAX_PARAMETERS:
+        return cls(frame, layout, sizes, 1 + sum(group.cases for group in groups) // _CASES_PER_TASK)
+
+    @property
+    def fits_in_memory(self) -> bool:
+        """Whether a model with one weight per label and slot may be held whole and sent to every task."""
+        return len(self.labels) * (self.layout.size + 1) <= parameter_limit(self.frame.sparkSession)
+
+    def require_room(self) -> None:
+        """Refuse what MLlib, which keeps numbers for every label and slot in each task, would run out of memory on."""
+        if not self.fits_in_memory:
             raise ValueError(
-                f"{len(tally.labels):,} labels and {layout.size:,} slots are too many for a model; "
-                "codes must be small positions, not ids."
+                f"{len(self.labels):,} labels and {self.layout.size:,} slots are more than {PARAMETERS_SETTING} "
+                "allows; codes must be small positions, not ids."
             )
-        return tally
 
     @property
     def parts(self) -> list:
@@ -93,6 +97,7 @@ class Tally:
         The index is the label's place in ``labels``: MLlib needs labels without gaps, and an empty
         price band leaves one.
         """
+        self.require_room()
         place = F.array_position(array_constant(self.labels, "array<int>"), F.col("label")) - 1
         label_index = nominal(place, "label_index", max(len(self.labels), 2))
         cases = self.layout.with_vectors(self.cases().coalesce(self.n_tasks))

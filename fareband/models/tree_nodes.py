@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from fareband.functions.values import array_constant
 from fareband.models.trees import TreeModel
+from fareband.operators.sizing import collect_parameters
 from fareband.session import scratch_path
+from fareband.sources.files import Files
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,12 @@ def tree_nodes(spark: SparkSession, model: TreeModel) -> list[Node]:
     # PySpark shows a tree's counts only in its saved form: one row per node, numbered depth first.
     folder = scratch_path(spark)
     model.trees[0].save(folder)
-    saved = sorted(spark.read.parquet(f"{folder}/data").select("nodeData.*").collect(), key=lambda row: row.id)
+    saved = collect_parameters(spark.read.parquet(f"{folder}/data").select("nodeData.*"), "tree nodes")
+    Files(spark, folder).remove_folder(folder)
 
     slot_names = model.layout.names
     paths, nodes = {0: "r"}, []
-    for row in saved:
+    for row in sorted(saved, key=lambda row: row.id):
         path, split = paths.pop(row.id), (None, None)
         if row.leftChild >= 0:
             split = slot_names[row.split.featureIndex]

@@ -16,8 +16,6 @@ from fareband.sources.tables import frame_of, read_table, table_path
 # How far a price cut moves up to get clear of an equal one: less than any step between real prices.
 PRICE_CUT_STEP = 0.0001
 
-_MAX_CUTS = 10_000
-
 
 def separate_cuts(quantiles: Sequence[float]) -> list[float]:
     """Raise repeated quantiles in tiny steps, so that every band keeps its number even if it is empty."""
@@ -47,7 +45,7 @@ class BandCuts:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BandCuts":
         """Read the saved limits, the table ``band_cuts``."""
-        rows = collect_parameters(read_table(spark, folder, "band_cuts"), _MAX_CUTS, "band limits")
+        rows = collect_parameters(read_table(spark, folder, "band_cuts"), "band limits")
         return cls({name: {row.cut_no: row.cut for row in rows if row.column_name == name} for name in BANDS})
 
     def save(self, spark: SparkSession, folder: str) -> None:

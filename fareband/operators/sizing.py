@@ -6,7 +6,7 @@ and the operators that take a ``Measured`` table have a fully distributed way fo
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -16,6 +16,10 @@ from fareband.session import shared_dir
 SMALL_TABLE_SETTING = "fareband.smallTableBytes"
 SMALL_TABLE_BYTES = 32 * 1024**2
 
+# How many numbers a model or a set of band limits may have that is held in memory and sent to every task.
+PARAMETERS_SETTING = "fareband.maxParameters"
+MAX_PARAMETERS = 2_000_000
+
 # What Spark's row format spends on each field or array element, apart from the bytes of texts.
 FIELD_BYTES = 8
 
@@ -73,9 +77,14 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_SKETCHING_TASKS)
 
 
-def collect_parameters(frame: DataFrame, at_most: int, what: str) -> list[Row]:
+def parameter_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARAMETERS_SETTING, str(MAX_PARAMETERS)))
+
+
+def collect_parameters(frame: DataFrame, what: str) -> list[Row]:
     """Bring settings or model parameters into Python: all of them, or an error if there are too many."""
+    at_most = parameter_limit(frame.sparkSession)
     rows = frame.limit(at_most + 1).collect()
     if len(rows) > at_most:
-        raise ValueError(f"Found more than {at_most:,} {what}; the input is not what this job expects.")
+        raise ValueError(f"Found more than {at_most:,} {what}. If that is right, raise {PARAMETERS_SETTING}.")
     return rows

@@ -1,17 +1,19 @@
 """The coded offers as the models see them: their split, their slots, and what the slots tell."""
 
+from decimal import Decimal
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareband.functions.lots import TRAIN_SHARE, TREE_TRAIN_SHARE, lot_of, side_name, within_share
-from fareband.functions.values import array_constant, total
+from fareband.functions.values import total
 from fareband.models.slots import SlotLayout
 from fareband.models.tally import Tally
 from fareband.operators.association import EXACT, chi_square_association, pearson
 from fareband.operators.counts import count_by
-from fareband.operators.sizing import checkpoint
+from fareband.operators.lookups import look_up
+from fareband.operators.sizing import checkpoint, materialize
 from fareband.schemas import CODE_COLUMNS, FEATURE_COLUMNS
 from fareband.sources.tables import frame_of, read_table
 
@@ -82,30 +84,26 @@ def indicator_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFram
     result has a row for every pair of features.
     """
     tally = Tally.of(read_table(spark, data_dir, "coded_offers"))
-    names = [f"{column}={code}" for column, code in tally.layout.names] + ["label"]
-    a, b = F.col("a"), F.col("b")
-
+    label_slot, a, b = tally.layout.size, F.col("a"), F.col("b")
     products = checkpoint(_summed_products(tally))
-    squares = dict(products.where(a == b).select("a", "product").collect())
-    square_sums = [int(squares.get(feature, 0)) for feature in range(len(names))]
+
+    names = tally.layout.to_table(spark).select(F.col("slot").alias("a"), F.concat_ws("=", "column_name", "code"))
+    names = names.union(frame_of(spark, [(label_slot, "label")], "a int, name string")).toDF("a", "name")
+    square = F.coalesce("product", F.lit(0))
     # An indicator equals its own square; the label does not.
-    sums = [*square_sums[:-1], sum(label * n for label, n in tally.rows_by_label.items())]
-    spreads = [tally.n_rows * square - plain**2 for square, plain in zip(square_sums, sums)]
-
-    name = array_constant(names, "array<string>")
-    summed, spread = (array_constant(values, f"array<{EXACT}>") for values in (sums, spreads))
-    covariance = F.coalesce("product", F.lit(0)) * tally.n_rows - summed[a] * summed[b]
-    return (
-        spark.range(len(names) - 1)
-        .select(F.col("id").cast("int").alias("a"))
-        .withColumn("b", F.explode(F.sequence(a + 1, F.lit(len(names) - 1))))
-        .join(products, ["a", "b"], "left")
-        .select(
-            name[a].alias("feature_a"),
-            name[b].alias("feature_b"),
-            pearson(covariance, spread[a], spread[b]).alias("r"),
-        )
-    )
+    label_sum = Decimal(sum(label * n for label, n in tally.rows_by_label.items()))
+    plain = F.when(a == label_slot, F.lit(label_sum).cast(EXACT)).otherwise(square)
+    moments = names.join(products.where(a == b), "a", "left")
+    spread = tally.n_rows * square - plain * plain
+    moments = materialize(moments.select("a", "name", plain.alias("sum"), spread.alias("spread")))
+
+    pairs = spark.range(label_slot).select(F.col("id").cast("int").alias("a"))
+    pairs = pairs.withColumn("b", F.explode(F.sequence(a + 1, F.lit(label_slot)))).join(products, ["a", "b"], "left")
+    for side in "ab":
+        own = moments.frame.toDF(side, f"feature_{side}", f"sum_{side}", f"spread_{side}")
+        pairs = look_up(pairs, moments.narrowed(own), [side])
+    covariance = F.coalesce("product", F.lit(0)) * tally.n_rows - F.col("sum_a") * F.col("sum_b")
+    return pairs.select("feature_a", "feature_b", pearson(covariance, F.col("spread_a"), F.col("spread_b")).alias("r"))
 
 
 def feature_label_association(spark: SparkSession, data_dir: str) -> DataFrame:

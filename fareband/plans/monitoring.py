@@ -4,10 +4,6 @@ Copies of a log entry count once. They are removed after the entry has been cut
 columns that a report needs, so no more than those is shuffled.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import batched, combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +11,16 @@ from fareband.functions.rules import is_filled
 from fareband.functions.values import total
 from fareband.operators.counts import count_by, share_within
 from fareband.operators.ordering import running_totals
-from fareband.operators.sizing import collect_parameters, materialize
+from fareband.operators.sizing import materialize
 from fareband.schemas import PRICE_BANDS
 from fareband.sources.outputs import OutputDir
-from fareband.sources.tables import frame_of, read_table
+from fareband.sources.tables import read_table
 
 _CONFIDENCE_BINS = 10
 
 # A chance of exactly 0 for the true band would make the log loss infinite.
 _LEAST_CHANCE = 1e-15
 
-_MAX_MODELS = 1_000
-_PAIRS_PER_PASS = 64
-
 
 def logged_model_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each model's right, wrong and unscorable log entries, and write the accuracy table."""
@@ -146,34 +139,26 @@ def majority_vote_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models pairwise on shared cases: how often they agree, and how often only one is right.
 
-    Each case becomes one row with a column per model, and each pair of models is a set of counters
-    over those columns. No row is formed per case and pair.
+    Cases on which the same models said the same are counted first, so pairs are formed once per such
+    pattern of votes. The plan is the same for any number of models.
     """
-    names = read_table(spark, data_dir, "prediction_log").select("model_name").distinct()
-    models = sorted(row.model_name for row in collect_parameters(names, _MAX_MODELS, "model names"))
-    latest = _latest_predictions(spark, data_dir)
-    columns = "model_a string, model_b string, n_cases long, n_same long, only_a_right long, only_b_right long"
-    passes = (_compare(latest, pairs) for pairs in batched(combinations(models, 2), _PAIRS_PER_PASS))
-    return reduce(DataFrame.union, passes, frame_of(spark, [], columns)).where(F.col("n_cases") > 0)
-
-
-def _compare(latest: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    places = {model: place for place, model in enumerate(sorted({model for pair in pairs for model in pair}))}
-    cases = latest.groupBy("case_id").agg(
-        *(
-            F.max(F.when(F.col("model_name") == model, value)).alias(f"{name}_{place}")
-            for model, place in places.items()
-            for name, value in (("said", F.col("prediction")), ("right", _is_right()))
-        )
+    vote = F.struct("model_name", "prediction", _is_right().alias("is_right"))
+    cases = _latest_predictions(spark, data_dir).groupBy("case_id").agg(F.sort_array(F.collect_list(vote)).alias("votes"))
+    pairs = (
+        count_by(cases, "votes")
+        .select("n", "votes", F.posexplode("votes").alias("place", "b"))
+        .withColumn("a", F.explode(F.slice("votes", 1, F.col("place"))))
     )
 
-    def counters(a: str, b: str) -> Column:
-        same = F.col(f"said_{places[a]}") == F.col(f"said_{places[b]}")
-        a_right, b_right = F.col(f"right_{places[a]}"), F.col(f"right_{places[b]}")
-        only_one_right = (F.count_if(a_right & ~b_right), F.count_if(b_right & ~a_right))
-        return F.struct(F.lit(a), F.lit(b), F.count(same), F.count_if(same), *only_one_right)
+    def cases_where(condition: Column) -> Column:
+        return total(F.when(condition, F.col("n")))
 
-    return cases.agg(F.array(*(counters(*pair) for pair in pairs)).alias("pairs")).select(F.inline("pairs"))
+    return pairs.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
+        F.sum("n").alias("n_cases"),
+        cases_where(F.col("a.prediction") == F.col("b.prediction")).alias("n_same"),
+        cases_where(F.col("a.is_right") & ~F.col("b.is_right")).alias("only_a_right"),
+        cases_where(F.col("b.is_right") & ~F.col("a.is_right")).alias("only_b_right"),
+    )
 
 
 def _is_right() -> Column:

@@ -6,15 +6,21 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import functions as F
 
+from fareband.models.catalog import load_model
 from fareband.models.linear import LinearModel
 from fareband.models.logistic import fit_logistic_with_losses
 from fareband.models.naive_bayes import fit_naive_bayes
 from fareband.models.slots import SlotLayout
 from fareband.models.tally import CASE_COLUMNS, Tally
 from fareband.models.trees import bootstrap_draws, fit_decision_tree, fit_random_forest
+from fareband.models.wide_bayes import WideBayes
+from fareband.plans.training import naive_bayes_job
+from fareband.plans.validation import baseline_accuracy
+from fareband.plans.validation_sql import BASELINE_ACCURACY
 from fareband.schemas import FEATURE_COLUMNS
 from fareband.sources.tables import frame_of, read_table
-from tests.support import assert_same_rows, given_tables
+from tests.coded_rows import coded_offer
+from tests.support import assert_same_rows, given_tables, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +89,20 @@ def test_lowest_label_wins_a_tie_that_rounding_would_break(spark):
     assert (verdict.prediction, verdict.confidence) == (4, pytest.approx(0.5))
 
 
-def test_ids_mistaken_for_codes_are_refused(coded):
+@pytest.mark.parametrize("fit", [fit_logistic_with_losses, fit_decision_tree])
+def test_ids_mistaken_for_codes_are_refused(coded, fit):
     with pytest.raises(ValueError, match="codes must be small positions"):
-        Tally.of(coded.withColumn("origin_id", F.col("origin_id") * 10_000_000))
+        fit(Tally.of(coded.withColumn("origin_id", F.col("origin_id") * 10_000_000)))
+
+
+def test_naive_bayes_as_a_table_is_the_same_model(spark, coded, tmp_path):
+    train = Tally.of(coded.where("origin_id <> 3"), layout=SlotLayout.of(coded))
+    WideBayes.fit(train).save(spark, str(tmp_path))
+    assert_same_rows(load_model(spark, str(tmp_path)).predict(coded), fit_naive_bayes(train).predict(coded))
+
+
+def test_a_huge_code_stops_neither_the_baselines_nor_naive_bayes(spark, tmp_path):
+    rows = [coded_offer(row_id, label=row_id % 15, origin_id=row_id % 15) for row_id in range(300)]
+    tables = write_tables(tmp_path, coded_offers=[*rows, coded_offer(300, label=0, origin_id=150_000)])
+    assert_same_rows(baseline_accuracy(spark, tables), run_sql(tables, BASELINE_ACCURACY))
+    assert all(row.prediction == row.label for row in naive_bayes_job(spark, tables).where("row_id < 300").collect())

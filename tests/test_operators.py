@@ -17,11 +17,11 @@ from fareband.operators.encoding import OfferProfile
 from fareband.operators.lookups import look_up
 from fareband.operators.ordering import running_totals, with_sort_position
 from fareband.operators.quantiles import column_quantiles
-from fareband.operators.sizing import collect_parameters, materialize, measure
+from fareband.operators.sizing import PARAMETERS_SETTING, collect_parameters, materialize, measure
 from fareband.plans.features import indicator_correlation_matrix
 from fareband.sources.tables import frame_of
 from tests.coded_rows import Split
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 
 def largest_partition(frame) -> int:
@@ -90,9 +90,10 @@ def test_few_long_texts_make_a_table_large(spark):
 
 
 def test_parameters_are_never_cut_short(spark):
-    assert len(collect_parameters(spark.range(5), 5, "numbers")) == 5
-    with pytest.raises(ValueError, match="more than 4 numbers"):
-        collect_parameters(spark.range(5), 4, "numbers")
+    with session_settings(spark, {PARAMETERS_SETTING: "4"}):
+        assert len(collect_parameters(spark.range(4), "numbers")) == 4
+        with pytest.raises(ValueError, match="more than 4 numbers"):
+            collect_parameters(spark.range(5), "numbers")
 
 
 def test_shares_at_the_ends(spark):

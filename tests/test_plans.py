@@ -16,12 +16,12 @@ from fareband.plans.banding import approx_price_bands
 from fareband.plans.cleaning import cheapest_offers_preview, stable_offer_sample
 from fareband.plans.coding import encode_feed_with_saved_codes, label_reindex
 from fareband.plans.features import one_hot_feature_vectors, stable_train_test_split
-from fareband.plans.monitoring import worst_predicted_routes
+from fareband.plans.monitoring import model_agreement, worst_predicted_routes
 from fareband.plans.preparation import encode_training_table
 from fareband.plans.training import naive_bayes_job
 from fareband.schemas import CATEGORY_COLUMNS, OFFER_COLUMNS, RAW_OFFER
 from fareband.sources.tables import read_table
-from tests.support import session_settings
+from tests.support import session_settings, write_tables
 
 # The JVM only ever interprets a method of more bytes than this.
 LARGEST_COMPILED_METHOD = 8_000
@@ -68,6 +68,16 @@ def test_only_a_column_with_many_categories_shuffles_the_offers(spark, n_origins
     assert bool(re.search(r"\bExchange\b", plan)) == bool(n_shuffled_joins)
 
 
+def test_agreement_has_one_plan_for_any_number_of_models(spark, tmp_path):
+    shapes = []
+    for n_models in (5, 1_200):
+        log = [{"log_id": n, "case_id": n // 5, "model_name": f"model {n}", "prediction": 1} for n in range(n_models)]
+        pairs = model_agreement(spark, write_tables(tmp_path / str(n_models), prediction_log=log))
+        shapes.append(plan_of(pairs).partition("\n\n")[0])
+        assert pairs.count() == 2 * n_models
+    assert shapes[0] == shapes[1]
+
+
 def test_each_task_keeps_only_its_worst_routes(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(worst_predicted_routes(spark, awkward_dir), "simple"))
 
