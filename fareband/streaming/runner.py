@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from fareband.schemas import TABLES
+from fareband.session import unless_set
 from fareband.sources.outputs import OutputDir
 from fareband.sources.tables import table_path
 
 # Enough files to occupy a large cluster, while a backlog is still worked off in restartable steps.
 FILES_PER_BATCH = 10_000
 
+# Without watermarks, state only grows. RocksDB keeps it off the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that also takes up files with old dates, which Spark would pass over after a week."""
@@ -63,7 +72,8 @@ class Sink:
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{self.out.path}/stream_progress/{self.name}"
-        query = writer.trigger(**trigger).option("checkpointLocation", progress).start()
+        with unless_set(self.out.spark, _STATE_STORE):
+            query = writer.trigger(**trigger).option("checkpointLocation", progress).start()
         try:
             query.awaitTermination()
         finally:

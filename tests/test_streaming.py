@@ -54,6 +54,14 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_pa
     assert_same_rows(job(spark, str(tables), output_dir), run_sql(awkward_dir, statement))
 
 
+def test_state_goes_to_rocksdb_although_the_session_names_no_store(spark, awkward_dir, tmp_path):
+    first = models.stream_weekly_model_accuracy(spark, awkward_dir, tmp_path).toArrow()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    suffixes = {path.suffix for path in tmp_path.glob("stream_progress/*/state/*/*/*")}
+    assert ".changelog" in suffixes and ".delta" not in suffixes
+    assert_same_rows(models.stream_weekly_model_accuracy(spark, awkward_dir, tmp_path), first)
+
+
 @pytest.mark.parametrize("job", TABLE_STREAMS)
 def test_the_result_is_empty_until_a_file_arrives(spark, awkward_dir, tmp_path, job):
     streamed, statement = TABLE_STREAMS[job]
