@@ -50,7 +50,8 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str, *, source: LineSo
 def export_offers_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all raw offers as CSV files, and return what a recipient gets on reading them.
 
-    Every value comes back unchanged, except that a usual CSV reader takes empty text for null.
+    Every value comes back unchanged, except that a usual CSV reader takes empty text for null. The
+    files are always in the folder ``offers_csv``, whose rows a rerun replaces.
     """
     out = OutputDir(spark, output_dir)
     out.write_csv("offers_csv", read_offers(spark, data_dir))

@@ -138,7 +138,7 @@ def write_column_counts(out: OutputDir, offers: DataFrame, **notes: str) -> Data
         values = counts.where(F.col("column_name") == column)
         return values.select("id", value_column(offers.schema[column].dataType), "n").toDF("id", column, "count")
 
-    with out.new_version(COLUMN_COUNTS, **notes) as folder:
+    with out.publishing(COLUMN_COUNTS, **notes) as folder:
         map_concurrently(out.spark, lambda name: write_csv(counts_of(name), f"{folder}/{name}"), OFFER_COLUMNS)
     return counts
 

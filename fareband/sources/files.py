@@ -38,6 +38,12 @@ class Files:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"Could not create {path}.")
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder to a path at which there is nothing yet."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
     def remove_folder(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)
 

@@ -1,9 +1,13 @@
 """The output directory of a run.
 
-Every output is a folder of numbered versions, such as ``sample/v000002``. Writing an output again
-replaces it by adding the next version, whose manifest is written last; the output *is* its newest
-version with a manifest. So a run that dies leaves the earlier result in force, a half-written
-result is never read, and a job can read the table that it is replacing.
+Every write makes a numbered version of an output, whose manifest is written last; the output *is*
+its newest version with a manifest. So a run that dies leaves the earlier result in force, and a
+half-written result is never read.
+
+What is handed over to people and other programs, CSV files and charts, is *published*: the version
+in force lies at the fixed path ``<name>``, and the others under ``_history/<name>``. Tables that the
+jobs keep for themselves stay where they were written, as in ``offers/v000002``, so that a job can
+read the table that it is replacing. Nothing that another run wrote is ever deleted.
 """
 
 import json
@@ -22,6 +26,7 @@ from fareband.sources.csv_files import read_csv, write_csv
 from fareband.sources.files import Files
 
 _MANIFEST = "_manifest.json"
+_HISTORY = "_history"
 _VERSION_NAME = re.compile(r"v[0-9]+")
 
 # Readers are lazy, so a stream leaves them this many of its recent versions to finish with.
@@ -55,15 +60,12 @@ class OutputDir:
 
     def version(self, name: str, version: str) -> Version | None:
         """A given version of an output, if it was finished."""
-        folder = f"{self.path}/{name}/{version}"
-        if not self._files.exists(f"{folder}/{_MANIFEST}"):
-            return None
-        return Version(version, folder, json.loads(self._files.read_text(f"{folder}/{_MANIFEST}")))
+        return self._finished(f"{self.path}/{name}/{version}")
 
     def latest(self, name: str) -> Version | None:
         """The version of an output that is in force, if any was finished."""
-        newest_first = (self.version(name, version) for version in reversed(self._version_names(name)))
-        return next(filter(None, newest_first), None)
+        # The history counts only if a run died between taking one version down and putting the next one up.
+        return self._finished(f"{self.path}/{name}") or self._newest(name) or self._newest(f"{_HISTORY}/{name}")
 
     def require(self, name: str) -> Version:
         """Like ``latest``, for an output that the caller cannot do without."""
@@ -75,12 +77,24 @@ class OutputDir:
     @contextmanager
     def new_version(self, name: str, **notes: Any) -> Iterator[str]:
         """Give a path to write to. It replaces the output if the block ends without an error."""
-        number = 1 + max((int(version[1:]) for version in self._version_names(name)), default=0)
-        version = f"v{number:06d}"
+        version = self._next_version(name)
         folder = f"{self.path}/{name}/{version}"
         yield folder
-        self._files.create_text(f"{folder}/{_MANIFEST}", json.dumps(notes))
-        self._written[name].append(Version(version, folder, notes))
+        self._written[name].append(self._finish(folder, version, notes))
+
+    @contextmanager
+    def publishing(self, name: str, **notes: Any) -> Iterator[str]:
+        """Give a path to write to. It moves to the output's fixed path if the block ends without an error."""
+        fixed, history = f"{self.path}/{name}", f"{self.path}/{_HISTORY}/{name}"
+        current = self._finished(fixed)
+        if current is None and self._files.exists(fixed):
+            raise FileExistsError(f"{fixed} is not a published output, and is left alone. Choose another directory.")
+        version = self._next_version(f"{_HISTORY}/{name}", after=current)
+        yield f"{history}/{version}"
+        self._finish(f"{history}/{version}", version, notes)
+        if current:
+            self._files.move(fixed, f"{history}/{current.name}")
+        self._files.move(f"{history}/{version}", fixed)
 
     def write(self, name: str, frame: DataFrame, *, partition_by: str | None = None, **notes: Any) -> None:
         """Replace an output by the frame, as Parquet."""
@@ -88,13 +102,13 @@ class OutputDir:
             frame.write.parquet(folder, partitionBy=partition_by)
 
     def write_csv(self, name: str, frame: DataFrame, **notes: Any) -> None:
-        """Replace an output by the frame, as UTF-8 CSV files with a header."""
-        with self.new_version(name, format="csv", schema=frame.schema.jsonValue(), **notes) as folder:
+        """Publish the frame as UTF-8 CSV files with a header."""
+        with self.publishing(name, format="csv", schema=frame.schema.jsonValue(), **notes) as folder:
             write_csv(frame, folder)
 
     def write_text(self, name: str, file_name: str, text: str, **notes: Any) -> None:
-        """Replace an output by one small text file."""
-        with self.new_version(name, **notes) as folder:
+        """Publish one small text file."""
+        with self.publishing(name, **notes) as folder:
             self._files.create_text(f"{folder}/{file_name}", text)
 
     def read(self, name: str) -> DataFrame:
@@ -121,6 +135,24 @@ class OutputDir:
                 self._files.remove_folder(version.path)
         self._written[name] = [version for version in written if version.name in needed]
 
+    def _finish(self, folder: str, version: str, notes: dict[str, Any]) -> Version:
+        self._files.create_text(f"{folder}/{_MANIFEST}", json.dumps({**notes, "version": version}))
+        return Version(version, folder, notes)
+
+    def _finished(self, folder: str) -> Version | None:
+        if not self._files.exists(f"{folder}/{_MANIFEST}"):
+            return None
+        notes = json.loads(self._files.read_text(f"{folder}/{_MANIFEST}"))
+        return Version(notes.pop("version", folder.rpartition("/")[2]), folder, notes)
+
+    def _newest(self, name: str) -> Version | None:
+        newest_first = (self.version(name, version) for version in reversed(self._version_names(name)))
+        return next(filter(None, newest_first), None)
+
+    def _next_version(self, name: str, after: Version | None = None) -> str:
+        taken = [*self._version_names(name), after.name if after else "v0"]
+        return f"v{1 + max(int(version[1:]) for version in taken):06d}"
+
     def _version_names(self, name: str) -> list[str]:
         found = filter(_VERSION_NAME.fullmatch, self._files.names_in(f"{self.path}/{name}"))
         return sorted(found, key=lambda version: int(version[1:]))

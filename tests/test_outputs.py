@@ -1,5 +1,6 @@
 """The output directory, the shared folder and the command line."""
 
+import csv
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,9 +8,11 @@ import pytest
 
 from fareband.cli import all_jobs, main
 from fareband.models.catalog import load_model
+from fareband.plans.csv_exchange import export_offers_csv
 from fareband.session import shared_dir
 from fareband.sources.outputs import OutputDir
 from tests.awkward_tables import HEADER, csv_line
+from tests.support import offer, write_tables
 
 
 def session_stub(master: str, setting: str | None) -> Mock:
@@ -31,6 +34,30 @@ def test_failed_write_leaves_the_earlier_output_in_force(spark, tmp_path):
     assert out.read("numbers").count() == 4
 
 
+def test_a_rerun_replaces_the_export_at_one_fixed_path(spark, tmp_path):
+    for ids in (range(5), range(3), range(7, 9)):
+        export_offers_csv(spark, write_tables(tmp_path / "in", ticket_offers=map(offer, ids)), tmp_path)
+        files = (tmp_path / "offers_csv").rglob("*.csv")
+        assert sorted(int(row["id"]) for path in files for row in csv.DictReader(path.read_text().split("\n"))) == [*ids]
+    assert sorted(path.name for path in (tmp_path / "_history" / "offers_csv").iterdir()) == ["v000001", "v000002"]
+
+
+def test_publishing_that_died_half_way_still_counts(spark, tmp_path):
+    out = OutputDir(spark, tmp_path)
+    for n_rows in (1, 2):
+        out.write_csv("numbers", spark.range(n_rows))
+    (tmp_path / "numbers").rename(tmp_path / "_history" / "numbers" / "v000002")
+    assert out.read("numbers").count() == 2
+    out.write_csv("numbers", spark.range(3))
+    assert (out.require("numbers").name, out.require("numbers").path) == ("v000003", f"{tmp_path}/numbers")
+
+
+def test_a_foreign_folder_is_never_replaced(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    with pytest.raises(FileExistsError, match="left alone"):
+        OutputDir(spark, tmp_path).write_csv("numbers", spark.range(1))
+
+
 def test_only_versions_of_the_same_run_are_discarded(spark, tmp_path):
     (tmp_path / "totals").mkdir()
     (tmp_path / "totals" / "notes.txt").write_text("not ours")

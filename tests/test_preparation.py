@@ -85,7 +85,8 @@ def test_stopped_run_is_resumed_where_it_stopped(spark, data_dir, finished, tmp_
     # What a run leaves behind that dies while writing the training table.
     for name in (SAMPLE, COLUMN_COUNTS, PRICE_MARKS):
         shutil.copytree(Path(finished.path, name), tmp_path / name)
-    shutil.copytree(Path(finished.path, TRAINING_TABLE), tmp_path / TRAINING_TABLE, ignore=shutil.ignore_patterns("_*"))
+    half_written = tmp_path / "_history" / TRAINING_TABLE / "v000001"
+    shutil.copytree(Path(finished.path, TRAINING_TABLE), half_written, ignore=shutil.ignore_patterns("_*"))
 
     report = resume_preparation(spark, data_dir, tmp_path)
 
