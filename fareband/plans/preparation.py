@@ -152,12 +152,14 @@ def read_column_counts(out: OutputDir, column: str) -> DataFrame:
 def write_training_table(out: OutputDir, offers: DataFrame, **notes: str) -> DataFrame:
     """Fit an encoding to the clean offers that can be encoded, and write and return them encoded.
 
-    That takes two scans and never shuffles the offers themselves.
+    That takes two scans, and shuffles the offers only for a column with too many categories to
+    broadcast. Offers without an ``id`` are stored with a ``row_id``, on which their splits then rest.
     """
     usable = with_timestamps(offers).where(has_usable_price() & has_features())
     profile = OfferProfile.of(usable)
     encoding = profile.encoding()
     encoded = encoding.apply(usable).select(*offers.columns, *ENCODED_COLUMNS)
+    stored = encoded if "id" in offers.columns else encoded.withColumn("row_id", F.monotonically_increasing_id())
 
     def write_encoding() -> None:
         with out.new_version(ENCODING, **notes) as folder:
@@ -169,13 +171,13 @@ def write_training_table(out: OutputDir, offers: DataFrame, **notes: str) -> Dat
         out.write_text(PRICE_CHART, CHART_FILE, chart, **notes)
 
     writes = (
-        lambda: out.write_csv(TRAINING_TABLE, encoded, **notes),
+        lambda: out.write_csv(TRAINING_TABLE, stored, **notes),
         lambda: out.write_csv(PRICE_MARKS, profile.price_marks(), **notes),
         write_histogram,
         write_encoding,
     )
     map_concurrently(out.spark, call, writes)
-    return encoded
+    return out.read(TRAINING_TABLE).select(encoded.columns)
 
 
 def write_correlation(out: OutputDir, coded: DataFrame, **notes: str) -> None:

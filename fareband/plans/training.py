@@ -137,11 +137,8 @@ def read_coded_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_coded(out: OutputDir, data_dir: str | None) -> DataFrame:
     if data_dir:
         return read_coded_offers(out.spark, data_dir)
-    table = out.read(TRAINING_TABLE)
-    # A random sample has no ids; a row's place in the stored files then stands in for one.
-    row_id = F.col("id") if "id" in table.columns else F.monotonically_increasing_id()
     # Ids that were sampled all drew a low first lot, so the split takes their second.
-    return table.withColumn("row_id", row_id).withColumn("lot", lot_of("row_id", draw=1))
+    return out.read(TRAINING_TABLE).withColumnRenamed("id", "row_id").withColumn("lot", lot_of("row_id", draw=1))
 
 
 def _train_one(

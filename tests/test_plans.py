@@ -14,10 +14,9 @@ from fareband.operators.encoding import OfferProfile
 from fareband.operators.sizing import SMALL_TABLE_SETTING
 from fareband.plans.banding import approx_price_bands
 from fareband.plans.cleaning import cheapest_offers_preview, stable_offer_sample
-from fareband.plans.coding import encode_feed_with_saved_codes, label_reindex
+from fareband.plans.coding import encode_feed_with_saved_codes, encode_test_rows_from_training, label_reindex
 from fareband.plans.features import one_hot_feature_vectors, stable_train_test_split
 from fareband.plans.monitoring import model_agreement, worst_predicted_routes
-from fareband.plans.preparation import encode_training_table
 from fareband.plans.training import naive_bayes_job
 from fareband.schemas import CATEGORY_COLUMNS, OFFER_COLUMNS, RAW_OFFER
 from fareband.sources.tables import read_table
@@ -26,7 +25,7 @@ from tests.support import session_settings, write_tables
 # The JVM only ever interprets a method of more bytes than this.
 LARGEST_COMPILED_METHOD = 8_000
 
-JOBS_WITH_LOOKUPS = [encode_training_table, encode_feed_with_saved_codes, label_reindex, naive_bayes_job]
+JOBS_WITH_LOOKUPS = [encode_test_rows_from_training, encode_feed_with_saved_codes, label_reindex, naive_bayes_job]
 
 
 def plan_of(frame: DataFrame, mode: str = "formatted") -> str:

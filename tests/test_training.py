@@ -6,12 +6,19 @@ from pyspark.sql import functions as F
 
 from fareband.models.catalog import load_model
 from fareband.plans import training
-from fareband.plans.preparation import STAGES, clean_and_sample_offers, encode_training_table
+from fareband.plans.cleaning import clean
+from fareband.plans.preparation import (
+    STAGES,
+    TRAINING_TABLE,
+    clean_and_sample_offers,
+    encode_training_table,
+    write_training_table,
+)
 from fareband.plans.shared_sql import IS_ENCODABLE, IS_SAMPLED, encoded
 from fareband.sources.outputs import MissingOutput, OutputDir
-from fareband.sources.tables import read_table
+from fareband.sources.tables import read_offers, read_table
 from tests.coded_rows import FEATURES, Split, coded_offer, commonest, md5_of
-from tests.support import assert_same_rows, given_tables, run_sql, write_tables
+from tests.support import assert_same_rows, given_tables, run_sql, session_settings, write_tables
 
 # Per model: the hash at which its test rows begin, and its least share of the lookup rule's accuracy.
 DEMANDS = {
@@ -91,6 +98,18 @@ def test_job_goes_on_from_a_training_table_without_ids(spark, data_dir, tmp_path
     assert predictions.where(F.col("label") == F.col("prediction")).count() == score.n_correct
 
 
+def test_split_of_a_stored_table_does_not_move_with_the_cluster(spark, data_dir, tmp_path):
+    write_training_table(OutputDir(spark, tmp_path), clean(read_offers(spark, data_dir)).repartition(4))
+    results = []
+    for n_tasks in ("1", "4"):
+        with session_settings(spark, {"spark.sql.files.minPartitionNum": n_tasks}):
+            results.append(training.naive_bayes_job(spark, output_dir=tmp_path, save_predictions=True).toArrow())
+    assert_same_rows(*results)
+    out = OutputDir(spark, tmp_path)
+    joined = out.read("predictions/naive_bayes").join(out.read(TRAINING_TABLE), ["row_id", "label"])
+    assert joined.count() == joined.select("row_id").distinct().count() == results[0].num_rows
+
+
 def test_a_rerun_replaces_the_accuracy(spark, data_dir, awkward_dir, tmp_path):
     training.naive_bayes_job(spark, data_dir, tmp_path)
     n_test = training.naive_bayes_job(spark, awkward_dir, tmp_path).count()
