@@ -1,6 +1,7 @@
 """Joining many rows to a lookup table, when one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,3 +23,8 @@ def look_up(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def rows_by_key(rows: DataFrame, keys: Measured, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """The rows whose key is, or is not, in a table of keys. Only a large table makes the rows shuffle."""
+    return rows.join(F.broadcast(keys.frame) if keys.is_small else keys.frame.hint("merge"), keys.frame.columns, how)

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareband.operators.sizing import measure
+from fareband.operators.counts import count_by
+from fareband.operators.lookups import rows_by_key
+from fareband.operators.sizing import materialize, measure
 
 
 def recency() -> Column:
@@ -34,13 +36,25 @@ def upsert(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return winners.select(*stored.columns, outcome.alias("outcome"))
 
 
-def upsert_into_unique(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """``upsert`` for a table that holds each id once. A small delivery shuffles only the offers that it hits."""
-    ids = measure(delivery.select("id"))
-    if not ids.is_small:
-        return upsert(stored, delivery)
-    hit, untouched = (stored.join(F.broadcast(ids.frame), "id", how) for how in ("left_semi", "left_anti"))
-    return upsert(hit, delivery).unionByName(untouched.withColumn("outcome", F.lit("kept")))
+def winners_of(delivery: DataFrame, known: DataFrame) -> DataFrame:
+    """The delivered rows that beat all ``known`` versions of their id, with ``outcome`` ``inserted`` or ``updated``.
+
+    Of the known versions only id, date and number are read, and only those of delivered ids go on.
+    """
+    rivals = rows_by_key(known.select("id", "insert_date", "feed_seq"), measure(delivery.select("id")), "left_semi")
+    contest = delivery.unionByName(rivals.select("id", recency().alias("_rival")), allowMissingColumns=True)
+    newest = newest_versions(contest, _best_rival=F.max("_rival"))
+    is_new = F.isnull("_best_rival")
+    outcome = F.when(is_new, "inserted").otherwise("updated")
+    return newest.where(is_new | (recency() > F.col("_best_rival"))).select(*delivery.columns, outcome.alias("outcome"))
+
+
+def without_copies(offers: DataFrame) -> DataFrame:
+    """Each id once, where rows of one id are equal. If few ids repeat, only their rows are shuffled."""
+    repeated = materialize(count_by(offers, "id").where(F.col("n") > 1).select("id"))
+    if not repeated.is_small:
+        return offers.distinct()
+    return rows_by_key(offers, repeated, "left_anti").union(rows_by_key(offers, repeated, "left_semi").distinct())
 
 
 def delivery_name(delivery: DataFrame) -> str:

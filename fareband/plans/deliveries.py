@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from fareband.functions.rules import is_clean
 from fareband.operators.codes import CodeBook
 from fareband.operators.counts import by_category, count_by
-from fareband.operators.versions import delivery_name, newest_versions, recency, upsert, upsert_into_unique
+from fareband.operators.layers import LayeredTable
+from fareband.operators.lookups import rows_by_key
+from fareband.operators.sizing import checkpoint, measure
+from fareband.operators.versions import delivery_name, newest_versions, recency, winners_of, without_copies
 from fareband.schemas import CATEGORY_COLUMNS, RAW_OFFER
 from fareband.sources.outputs import OutputDir
 from fareband.sources.tables import read_offers, read_table
@@ -26,40 +29,49 @@ CODE_BOOK = "code_book"
 def merge_offer_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert a delivery, with its corrections, repeats and stale versions, into the job's table of offers.
 
-    The first run fills that table from ``ticket_offers`` in the same write. ``outcome`` tells what
-    the last delivery did to each offer.
+    The first run fills that table from ``ticket_offers``. A delivery then adds only its winning rows,
+    as a layer. ``outcome`` tells what the last delivery did to each offer.
     """
-    out = OutputDir(spark, output_dir)
+    table = LayeredTable.latest(OutputDir(spark, output_dir), OFFERS)
+    if table.top is None:
+        stored = read_offers(spark, data_dir)
+        origin = {"feed_seq": F.lit(None).cast("long"), "outcome": F.lit("kept"), "delivery_no": F.lit(0)}
+        table = table.with_layer(without_copies(stored).withColumns(origin), stored.count(), deliveries=[])
+
     feed = read_table(spark, data_dir, "offer_feed")
-    delivery, current = delivery_name(feed), out.latest(OFFERS)
-    if current is None:
-        out.write(OFFERS, upsert(read_offers(spark, data_dir), feed), deliveries=[delivery])
-    elif delivery not in current.notes["deliveries"]:
-        stored = out.read_version(current).select(*RAW_OFFER.names)
-        out.write(OFFERS, upsert_into_unique(stored, feed), deliveries=[*current.notes["deliveries"], delivery])
-    return out.read(OFFERS)
+    delivery, applied = delivery_name(feed), table.top.notes["deliveries"]
+    if delivery not in applied:
+        applied = [*applied, delivery]
+        winners = winners_of(feed, reduce(DataFrame.unionByName, table.layers()))
+        table = table.with_layer(winners.withColumn("delivery_no", F.lit(len(applied))), feed.count(), deliveries=applied)
+    outcome = F.when(F.col("delivery_no") == len(applied), F.col("outcome")).otherwise("kept")
+    return table.current().select(*RAW_OFFER.names, outcome.alias("outcome"))
 
 
 def merge_column_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored category counts of the clean offers from a delivery, without counting afresh.
 
     For each delivered id, the version that was current is subtracted and the one that is current
-    now is added. The delivered versions are kept, since a later delivery may correct them in turn.
+    now is added. The delivered versions are kept, in a few narrow layers, since a later delivery may
+    correct them in turn.
     """
     out = OutputDir(spark, output_dir)
     stored = _countable(read_offers(spark, data_dir).withColumn("feed_seq", F.lit(None).cast("long")))
     if out.latest(CATEGORY_COUNTS) is None:
         each_once = stored.where("is_clean").select("id", *CATEGORY_COLUMNS).distinct()
         first = count_by(by_category(each_once), "column_name", "category").withColumnRenamed("n", "n_before")
-        out.write(CATEGORY_COUNTS, first.withColumn("n_after", F.col("n_before")), deliveries=[])
+        out.write(CATEGORY_COUNTS, first.withColumn("n_after", F.col("n_before")), deliveries=[], top=None)
 
     feed = read_table(spark, data_dir, "offer_feed")
-    delivery, applied = delivery_name(feed), out.require(CATEGORY_COUNTS).notes["deliveries"]
-    if delivery not in applied:
-        out.write(f"{COUNTED_DELIVERIES}/{delivery}", newest_versions(_countable(feed)))
-        *earlier, delivered = (out.read(f"{COUNTED_DELIVERIES}/{name}") for name in (*applied, delivery))
-        changes = _count_changes(reduce(DataFrame.union, earlier, stored), delivered)
-        out.write(CATEGORY_COUNTS, _add_changes(out.read(CATEGORY_COUNTS), changes), deliveries=[*applied, delivery])
+    delivery, counted = delivery_name(feed), out.require(CATEGORY_COUNTS).notes
+    if delivery not in counted["deliveries"]:
+        # The counts name the layers that they include, so one left behind by a run that died is ignored.
+        earlier = LayeredTable(out, COUNTED_DELIVERIES, counted["top"] and out.version(COUNTED_DELIVERIES, counted["top"]))
+        delivered = checkpoint(newest_versions(_countable(feed)))
+        top = earlier.with_layer(delivered, feed.count()).top
+        changes = _count_changes(reduce(DataFrame.unionByName, earlier.layers(), stored), delivered)
+        counts = _add_changes(out.read(CATEGORY_COUNTS), changes)
+        out.write(CATEGORY_COUNTS, counts, deliveries=[*counted["deliveries"], delivery], top=top.name)
     return out.read(CATEGORY_COUNTS)
 
 
@@ -80,7 +92,7 @@ def _count_changes(known: DataFrame, delivered: DataFrame) -> DataFrame:
     """The categories of the delivered ids, with a ``change`` of -1 as they were and +1 as they are now."""
     state = F.struct("is_clean", *CATEGORY_COLUMNS)
     # Adaptive execution splits a flood of one id in the join, and the aggregation shrinks it in each task.
-    affected = known.join(delivered, "id", "left_semi").withColumn("known_since", recency())
+    affected = rows_by_key(known, measure(delivered.select("id")), "left_semi").withColumn("known_since", recency())
     return (
         affected.unionByName(delivered, allowMissingColumns=True)
         .groupBy("id")

@@ -1,26 +1,20 @@
-"""A table of the current version of each offer, kept up to date at the cost of the changes.
-
-Corrections hit ids all over the table, so rewriting it for every batch would cost its full size
-each time. A batch is instead stored as a layer of its own, and the newest version of an id in any
-layer counts. Layers of like age are folded together, as in counting in binary: after n batches
-there are at most log2(n) + 1 layers, and no row has been rewritten more often than that.
-"""
+"""A table of the clean offers in their current versions, kept up to date batch by batch."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareband.functions.rules import is_clean
+from fareband.operators.layers import LayeredTable
 from fareband.operators.versions import newest_versions
 from fareband.schemas import OFFER_COLUMNS
-from fareband.sources.outputs import OutputDir, Version
+from fareband.sources.outputs import OutputDir
 
 
 @dataclass(frozen=True)
 class CurrentOffers:
-    """The output ``name``. Each of its versions is one layer, and names the layers that it builds on."""
+    """The output ``name``, with one layer per batch."""
 
     out: OutputDir
     name: str
@@ -33,21 +27,9 @@ class CurrentOffers:
         """
         offer = F.when(is_clean(), F.struct(*OFFER_COLUMNS))
         rows = feed.select("id", "insert_date", "feed_seq", offer.alias("offer"))
-        layers, n_batches = self._layers(), 1
-        while layers and layers[-1].notes["n_batches"] <= n_batches:
-            folded = layers.pop()
-            rows = rows.unionByName(self.out.read_version(folded))
-            n_batches += folded.notes["n_batches"]
-        builds_on = [layer.name for layer in layers]
-        self.out.write(self.name, newest_versions(rows), builds_on=builds_on, n_batches=n_batches)
+        LayeredTable.latest(self.out, self.name).with_layer(newest_versions(rows), weight=1)
 
     def read(self) -> DataFrame:
         """One row per id whose current version is clean."""
-        self.out.require(self.name)
-        layers = [self.out.read_version(layer) for layer in self._layers()]
-        current = newest_versions(reduce(DataFrame.union, layers)) if len(layers) > 1 else layers[0]
+        current = LayeredTable(self.out, self.name, self.out.require(self.name)).current()
         return current.where(F.col("offer").isNotNull()).select("id", "feed_seq", "offer.*")
-
-    def _layers(self) -> list[Version]:
-        top = self.out.latest(self.name)
-        return [*(self.out.version(self.name, below) for below in top.notes["builds_on"]), top] if top else []

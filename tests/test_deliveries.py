@@ -2,11 +2,13 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from fareband.operators.layers import LayeredTable
 from fareband.plans import deliveries_sql
-from fareband.plans.deliveries import CATEGORY_COUNTS, extend_code_book, merge_column_counts, merge_offer_feed
+from fareband.plans.deliveries import CATEGORY_COUNTS, OFFERS, extend_code_book, merge_column_counts, merge_offer_feed
 from fareband.sources.outputs import OutputDir
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, offer, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +62,24 @@ def test_update_that_died_before_publishing_is_redone(spark, awkward_dir, tmp_pa
     assert_same_rows(merge_column_counts(spark, awkward_dir, tmp_path), expected)
 
 
+def test_a_delivery_writes_no_more_rows_than_it_brings(spark, tmp_path):
+    stored = [offer(id) for id in range(2_000)]
+    for number in range(2):
+        feed = [offer(id, price=7.0) | {"feed_seq": 10 * number + place} for place, id in enumerate([number, 5_000])]
+        merge_offer_feed(spark, write_tables(tmp_path / str(number), ticket_offers=stored, offer_feed=feed), tmp_path)
+    sizes = [pq.read_table(layer).num_rows for layer in sorted((tmp_path / OFFERS).iterdir())]
+    assert sizes == [2_000, 2, 3]
+
+
+def test_twenty_deliveries_leave_a_few_layers(spark, tmp_path):
+    table = LayeredTable.latest(OutputDir(spark, tmp_path), "versions")
+    for number in range(20):
+        rows = spark.range(number, 30, numPartitions=1).withColumns({"insert_date": F.lit(0), "feed_seq": F.lit(number)})
+        table = table.with_layer(rows, weight=30 - number)
+        assert len(table.layers()) <= 5
+    assert rows_of(table.current().select("id", "feed_seq")) == [(id, min(id, 19)) for id in range(30)]
+
+
 def test_code_book_only_ever_grows(spark, instalments, tmp_path):
     books = [rows_of(extend_code_book(spark, tables, tmp_path)) for tables in (*instalments, instalments[-1])]
     for earlier, later in zip(books, books[1:]):
