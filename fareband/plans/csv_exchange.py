@@ -1,50 +1,88 @@
 """Taking offers in from CSV files of doubtful quality, and handing them out as CSV without loss."""
 
+import logging
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareband.functions.csv_fields import Spellings
 from fareband.operators.csv_lines import infer_types, parse_lines, set_bad_lines_aside
+from fareband.operators.csv_records import LINE_COLUMNS, find_header, join_quoted_lines, read_numbered_lines
 from fareband.schemas import RAW_OFFER
 from fareband.sources.csv_files import read_csv, read_lines
 from fareband.sources.outputs import OutputDir
-from fareband.sources.tables import LineSource, read_offers, read_table
+from fareband.sources.tables import OfferSource, read_offers, read_table
+
+log = logging.getLogger(__name__)
 
 INGESTED = "ingested_offers"
 
 
 def ingest_offer_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: LineSource = "table"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: OfferSource = "table",
+    spellings: Spellings = "collector",
 ) -> DataFrame:
     """Read raw CSV files against the offer schema into a typed table, and quarantine the bad lines.
 
     Every line is parsed once. Good rows and bad lines become the partitions ``status=good`` and
-    ``status=quarantined`` of one output, so neither is ever published without the other.
+    ``status=quarantined`` of one output, so neither is ever published without the other. This
+    library's own exports need the source ``multiline_csv`` and the spellings ``any``.
     """
-    lines = _read_csv_lines(spark, data_dir, source)
     out = OutputDir(spark, output_dir)
-    out.write(INGESTED, set_bad_lines_aside(parse_lines(lines, RAW_OFFER)), partition_by="status")
+    out.write(INGESTED, set_bad_lines_aside(read_records(spark, data_dir, source, spellings)), partition_by="status")
+    counts = dict(out.read(INGESTED).groupBy("status").count().collect())
+    n_good, n_bad = counts.get("good", 0), counts.get("quarantined", 0)
+    log.log(logging.WARNING if n_bad else logging.INFO, "%d records ingested, %d quarantined", n_good, n_bad)
     return read_ingested(out)
 
 
 def read_ingested(out: OutputDir) -> DataFrame:
     """The typed offers that ``ingest_offer_csv`` stored, each with the name of its file."""
-    return out.read(INGESTED).where(F.col("status") == "good").select("file_name", *RAW_OFFER.names)
+    good = out.read(INGESTED).where(F.col("status") == "good")
+    return good.select("file_name", *(name for name in RAW_OFFER.names if name in good.columns))
+
+
+def read_records(spark: SparkSession, data_dir: str, source: OfferSource, spellings: Spellings) -> DataFrame:
+    """The one way in from CSV: every record with its place, text and typed values, and a ``reason`` if it is bad.
+
+    The source ``table`` is ``offer_csv_lines``. In files, columns are found by the names in their header.
+    """
+    if source == "table":
+        return parse_lines(read_table(spark, data_dir, "offer_csv_lines"), RAW_OFFER, spellings)
+    if source not in ("csv", "multiline_csv"):
+        raise ValueError(f"Unknown source of offers: {source!r}.")
+    lines = read_numbered_lines(spark, data_dir)
+    schema, header = find_header(lines, RAW_OFFER)
+    if source == "multiline_csv":
+        lines = join_quoted_lines(lines, schema, spellings)
+    records = parse_lines(lines.where(F.col("line_text") != header), schema, spellings)
+    return records.select(*LINE_COLUMNS, *(name for name in RAW_OFFER.names if name in schema.names), "reason")
 
 
 def quarantine_offer_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: LineSource = "table"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: OfferSource = "table",
+    spellings: Spellings = "collector",
 ) -> DataFrame:
     """Write the raw CSV lines that break the offer schema, with their place and the reason."""
-    lines = _read_csv_lines(spark, data_dir, source)
-    bad = parse_lines(lines, RAW_OFFER).where(F.col("reason").isNotNull())
+    bad = read_records(spark, data_dir, source, spellings).where(F.col("reason").isNotNull())
     out = OutputDir(spark, output_dir)
-    out.write("bad_csv_lines", bad.select(*lines.columns, "reason"))
+    out.write("bad_csv_lines", bad.select(*LINE_COLUMNS, "reason"))
     return out.read("bad_csv_lines")
 
 
-def infer_csv_column_types(spark: SparkSession, data_dir: str, *, source: LineSource = "table") -> DataFrame:
+def infer_csv_column_types(spark: SparkSession, data_dir: str, *, source: Literal["table", "csv"] = "table") -> DataFrame:
     """Infer each CSV file's column types from all its lines, to find files that stray from the schema."""
-    return infer_types(_read_csv_lines(spark, data_dir, source), RAW_OFFER)
+    lines = read_lines(spark.read, data_dir) if source == "csv" else read_table(spark, data_dir, "offer_csv_lines")
+    return infer_types(lines, RAW_OFFER)
 
 
 def export_offers_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,10 +96,4 @@ def export_offers_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_csv(spark, out.require("offers_csv").path, RAW_OFFER, empty_as_null=True)
 
 
-def _read_csv_lines(spark: SparkSession, data_dir: str, source: LineSource) -> DataFrame:
-    if source == "csv":
-        return read_lines(spark.read, data_dir)
-    return read_table(spark, data_dir, "offer_csv_lines")
-
-
 JOBS = (ingest_offer_csv, quarantine_offer_csv, infer_csv_column_types, export_offers_csv)

@@ -15,13 +15,14 @@ from pyspark.sql.types import StructType
 
 from fareband.charts import heat_map_svg, histogram_svg
 from fareband.functions.lots import SAMPLE_SHARE
-from fareband.functions.rules import has_features, has_usable_price
+from fareband.functions.rules import has_features, has_usable_price, is_clean
 from fareband.operators.association import correlation_matrix
 from fareband.operators.counts import numbered_value_counts, value_column
+from fareband.operators.csv_lines import set_bad_lines_aside
 from fareband.operators.encoding import OfferProfile, with_timestamps
 from fareband.operators.sizing import checkpoint
 from fareband.plans.cleaning import clean, stable_sample
-from fareband.plans.csv_exchange import read_ingested
+from fareband.plans.csv_exchange import INGESTED, ingest_offer_csv, read_ingested, read_records
 from fareband.schemas import ENCODED_COLUMNS, OFFER_COLUMNS, RAW_OFFER
 from fareband.session import map_concurrently
 from fareband.sources.csv_files import read_csv, write_csv
@@ -30,6 +31,7 @@ from fareband.sources.outputs import OutputDir
 from fareband.sources.tables import OfferSource, offers_path, read_offers, read_table
 
 SAMPLE = "sample"
+RECORD_COUNTS = "record_counts"
 COLUMN_COUNTS = "column_counts"
 TRAINING_TABLE = "training_table"
 ENCODING = "encoding"
@@ -53,14 +55,43 @@ def clean_and_sample_offers(
 ) -> DataFrame:
     """Stage 1: keep the valid Flexible offers and their eight useful columns, and write a random sample.
 
-    Without a ``data_dir``, the raw offers are those that ``ingest_offer_csv`` stored.
+    CSV files go through ``ingest_offer_csv`` first, which stores and counts their bad records. Without
+    a ``data_dir``, the raw offers are those that it stored before.
     """
     out = OutputDir(spark, output_dir)
-    raw_offers = read_offers(spark, data_dir, source) if data_dir else read_ingested(out)
+    raw_offers = _raw_offers(out, data_dir, source) if data_dir else read_ingested(out)
     write_sample(out, clean(raw_offers).sample(share, seed))
     return out.read(SAMPLE)
 
 
+def raw_csv_to_clean_sample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, share: float = SAMPLE_SHARE, seed: int = 1
+) -> DataFrame:
+    """Stage 1 from raw CSV files of any origin, with every record accounted for.
+
+    ``data_dir`` holds a folder of files for each source, and all are read by the same rules: quoted
+    line breaks and the spellings of exports are taken, and whatever is no good record is one bad
+    record per line. The result tells of each record whether it was ``bad``, ``dropped`` by the
+    cleaning rules or ``clean``, and whether it is in the sample. The records with their places and
+    reasons go to ``ingested_offers``, and their numbers to ``record_counts``.
+    """
+    outcome = F.when(F.isnotnull("reason"), "bad").when(is_clean(), "clean").otherwise("dropped")
+    records = read_records(spark, data_dir, "multiline_csv", "any").withColumn("outcome", outcome)
+    # Drawn by a record's place, the sample is the same on any cluster, and repeated records draw separately.
+    is_drawn = F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(2**32)) < share * 2**32
+    records = records.withColumn("in_sample", (F.col("outcome") == "clean") & is_drawn)
+    out = OutputDir(spark, output_dir)
+    out.write(INGESTED, set_bad_lines_aside(records), partition_by="status")
+
+    stored = out.read(INGESTED).withColumn("source", F.substring_index("file_name", "/", 1))
+    counts = (F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in ("bad", "dropped", "clean"))
+    out.write_csv(RECORD_COUNTS, stored.groupBy("source").agg(*counts, F.count_if("in_sample").alias("n_sampled")))
+    write_sample(out, stored.where("in_sample").select(*OFFER_COLUMNS))
+    names = (name for name in ("id", *OFFER_COLUMNS) if name in stored.columns)
+    values = (F.when(F.isnull("reason"), F.col(name)).alias(name) for name in names)
+    return stored.select("source", *values, "outcome", "in_sample")
+
+
 def profile_column_counts(
     spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -230,24 +261,33 @@ def run_stages(
     With ``resume``, a finished stage is skipped, unless the raw files, the share or the output that
     it reads have changed since.
     """
-    sample = stable_sample(clean(read_offers(out.spark, data_dir, source), "id"), share)
     raw_files = f"{share} of {fingerprint(out.spark, offers_path(data_dir, source))}"
     reused = set()
     for stage in STAGES:
         made_from = f"{stage.reads}/{out.require(stage.reads).name}" if stage.reads else raw_files
         if resume and stage.is_finished(out, made_from):
             reused.add(stage.name)
+        elif stage.reads:
+            stage.write(out, out.read(stage.reads), made_from=made_from)
         else:
-            stage.write(out, out.read(stage.reads) if stage.reads else sample, made_from=made_from)
+            sample = stable_sample(clean(_raw_offers(out, data_dir, source), "id"), share)
+            stage.write(out, sample, made_from=made_from)
     return reused
 
 
+def _raw_offers(out: OutputDir, data_dir: str, source: OfferSource) -> DataFrame:
+    if source == "table":
+        return read_offers(out.spark, data_dir)
+    return ingest_offer_csv(out.spark, data_dir, out.path, source=source, spellings="any")
+
+
 def _clean_offers_or_sample(out: OutputDir, data_dir: str | None) -> DataFrame:
     return clean(read_offers(out.spark, data_dir)) if data_dir else out.read(SAMPLE)
 
 
 JOBS = (
     clean_and_sample_offers,
+    raw_csv_to_clean_sample,
     profile_column_counts,
     encode_training_table,
     feature_correlation_matrix,

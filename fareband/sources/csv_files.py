@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from fareband.sources.files import Files
+
 # RFC 4180 quoting. By default Spark escapes quotes with a backslash, and drops NUL from quoted fields.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "timeZone": "UTC"}
 
@@ -42,22 +44,36 @@ def read_csv(
     )
 
 
-def read_foreign_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool) -> DataFrame:
-    """Read somebody else's CSV files, which share one header. Columns are found by name, in any order.
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Text files as ``file_name`` and ``line_text``. Large files are split among tasks."""
+    return reader.text(path, lineSep="\n").select(_decoded("_metadata.file_name").alias("file_name"), _line_text())
 
-    Those that the schema knows get its types; empty fields and fields that don't fit become null. With
-    ``multiline``, quoted fields may hold line breaks, at the price that each file is read by one task.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    # Without inference, Spark reads only the first line and takes every column for text.
-    header = reader.csv(path).schema
-    typed = StructType([schema[field.name] if field.name in schema.names else field for field in header])
-    return reader.schema(typed).csv(path)
 
+def read_line_splits(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files at or below a path, with what it takes to put them in order again.
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Text files as ``file_name`` and ``line_text``. Large files are split among tasks."""
-    return reader.text(path, lineSep="\n").select(
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    ``split`` is the offset at which a task began to read a file, and ``place`` rises by one from line
+    to line within it.
+    """
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        _line_text(),
+        F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
     )
+
+
+def name_below(spark: SparkSession, path: str) -> Column:
+    """What is left of a ``file_path`` below the path that was read; at least the file's own name."""
+    parts = F.split(F.regexp_replace(_decoded("file_path"), r"\A[^/]*:(//[^/]*)?/", ""), "/")
+    n_below = F.greatest(F.size(parts) - Files(spark, path).depth(path), F.lit(1))
+    return F.array_join(F.slice(parts, -n_below, n_below), "/")
+
+
+def _line_text() -> Column:
+    return F.regexp_replace("value", r"\r\z", "").alias("line_text")
+
+
+def _decoded(uri_part: str) -> Column:
+    return F.url_decode(F.replace(F.col(uri_part), F.lit("+"), F.lit("%2B")))

@@ -14,6 +14,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def depth(self, path: str) -> int:
+        """The number of names between the file system's root and the end of a path."""
+        return self._system.makeQualified(self._path(path)).depth()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):

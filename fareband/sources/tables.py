@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fareband.schemas import RAW_OFFER, TABLES
-from fareband.sources.csv_files import read_foreign_csv
+from fareband.schemas import TABLES
 
-# What a job's ``data_dir`` names: the folder of tables, or CSV files with a header.
+# What a job's ``data_dir`` names: the folder of tables, or CSV files with a header. In ``csv`` each line is
+# a record; in ``multiline_csv`` quoted fields may hold line breaks.
 OfferSource = Literal["table", "csv", "multiline_csv"]
-LineSource = Literal["table", "csv"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,17 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def offers_path(data_dir: str, source: OfferSource) -> str:
-    """Where ``read_offers`` finds its files."""
+    """Where the files of the raw offers are."""
     return table_path(data_dir, "ticket_offers") if source == "table" else data_dir
 
 
-def read_offers(spark: SparkSession, data_dir: str, source: OfferSource = "table") -> DataFrame:
-    """The raw offers: the table ``ticket_offers`` in ``data_dir``, or the CSV files at that path."""
-    if source == "table":
-        return read_table(spark, data_dir, "ticket_offers")
-    if source in ("csv", "multiline_csv"):
-        return read_foreign_csv(spark, data_dir, RAW_OFFER, multiline=source == "multiline_csv")
-    raise ValueError(f"Unknown source of offers: {source!r}.")
+def read_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw offers, the table ``ticket_offers``."""
+    return read_table(spark, data_dir, "ticket_offers")
 
 
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -6,14 +6,15 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from fareband.plans.csv_exchange import INGESTED, ingest_offer_csv, quarantine_offer_csv
-from fareband.plans.preparation import clean_and_sample_offers
-from fareband.schemas import RAW_OFFER
+from fareband.plans.csv_exchange import INGESTED, export_offers_csv, ingest_offer_csv, quarantine_offer_csv, read_records
+from fareband.plans.preparation import RECORD_COUNTS, SAMPLE, clean_and_sample_offers, raw_csv_to_clean_sample
+from fareband.schemas import OFFER_COLUMNS, RAW_OFFER
 from fareband.sources.outputs import OutputDir
-from fareband.sources.tables import frame_of, read_offers
+from fareband.sources.tables import frame_of
 from tests.awkward_tables import BAD_LINES, GOOD_LINES, HEADER, csv_line
-from tests.support import assert_same_rows, rows_of, utc
+from tests.support import assert_same_rows, rows_of, session_settings, utc
 
 TEXT_COLUMNS = [field.name for field in RAW_OFFER if field.dataType.typeName() == "string"]
 
@@ -27,6 +28,12 @@ def files(request, tmp_path) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        yield
+
+
 def test_good_lines_are_read_as_the_standard_library_reads_them(spark, files, tmp_path):
     ingested = ingest_offer_csv(spark, files, tmp_path / "out", source="csv")
     records = csv.DictReader([HEADER, *GOOD_LINES])
@@ -43,11 +50,71 @@ def test_bad_lines_get_their_reason(spark, files):
     assert rows_of(bad.select("line_text", "reason")) == sorted(BAD_LINES.items())
 
 
-def test_raw_offers_from_a_plain_csv_file(spark, tmp_path):
-    path = tmp_path / "raw data.csv"
-    path.write_text("\n".join([HEADER, csv_line(insert_date="2024-02-01 00:00:00.25"), csv_line(price="free")]))
-    offers = read_offers(spark, str(path), "csv").select("price", "insert_date")
-    assert rows_of(offers) == [(None, utc(2024, 2, 1)), (20.5, utc(2024, 2, 1, 0, 0, 0, 250_000))]
+@pytest.mark.usefixtures("tiny_splits")
+def test_bad_lines_know_their_place_in_files_of_many_splits(spark, tmp_path):
+    lines = [HEADER, *(csv_line(price="free" if number % 7 == 0 else "5") for number in range(2, 61))]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join(lines))
+    places = quarantine_offer_csv(spark, str(tmp_path), source="csv").select("line_id", "file_name", "line_no")
+    starts = {"a.csv": 0, "b.csv": 60}
+    assert rows_of(places) == [(start + no - 1, name, no) for name, start in starts.items() for no in range(7, 61, 7)]
+
+
+def test_first_stage_stores_and_counts_bad_records(spark, tmp_path, caplog):
+    path, bad = tmp_path / "raw data.csv", csv_line(price="free")
+    path.write_text("\n".join([HEADER, csv_line(departure="2024-02-01T00:00:00.25Z", price="2.05E1"), bad]))
+    sample = clean_and_sample_offers(spark, str(path), tmp_path / "out", source="csv", share=1.0)
+    assert rows_of(sample.select("price", "departure")) == [(20.5, utc(2024, 2, 1, 0, 0, 0, 250_000))]
+    quarantine = OutputDir(spark, tmp_path / "out").read(INGESTED).where("status = 'quarantined'")
+    assert rows_of(quarantine.select("file_name", "line_no", "line_text", "reason")) == [(path.name, 3, bad, "price")]
+    assert "1 records ingested, 1 quarantined" in caplog.text
+
+
+@pytest.mark.usefixtures("tiny_splits")
+@pytest.mark.parametrize("tables", ["small", "large"])
+def test_only_good_records_span_lines(spark, request, tmp_path, tables):
+    if tables == "large":
+        request.getfixturevalue("nothing_is_small")
+    # Deliberately broken and ambiguous records, made up for the test. Each tells whether it is good.
+    closes_and_opens = '",'
+    records = [
+        (csv_line(origin='"two\r\nlines"', meta=f'"\n\n{HEADER}\n""quoted""\n"'), True),
+        (csv_line(origin='"never closed'), False),
+        *[(csv_line(), True)] * 3,
+        (csv_line(meta='"a\nb"'), True),
+        *((line, False) for line in csv_line(price="free", meta='"a\nb"').split("\n")),
+        ("," * 12 + f'"\n{closes_and_opens}', True),
+        ('"' + "," * 13, False),
+        ("," * 12 + '"open at the end', False),
+    ]
+    (tmp_path / "one.csv").write_text("\r\n".join([HEADER, *(text for text, _ in records)]), newline="")
+    (tmp_path / "other.csv").write_text(closes_and_opens)
+    found = read_records(spark, str(tmp_path), "multiline_csv", "collector")
+    verdicts = rows_of(found.select("line_id", "line_text", F.isnull("reason")))
+    assert [verdict[1:] for verdict in verdicts] == [*records, (closes_and_opens, False)]
+
+
+def test_an_export_is_ingested_whole(spark, awkward_dir, tmp_path):
+    exported = export_offers_csv(spark, awkward_dir, tmp_path)
+    ingested = ingest_offer_csv(spark, f"{tmp_path}/offers_csv", source="multiline_csv", spellings="any")
+    assert_same_rows(ingested.drop("file_name"), exported)
+
+
+def test_every_record_of_every_source_is_accounted_for(spark, tmp_path):
+    sources = {
+        "north": [csv_line(price="free"), csv_line(fare="Promo"), "", HEADER, csv_line(price="NaN", meta='"a\nb"')],
+        "south/2024": [csv_line()] * 2_000,
+    }
+    for folder, lines in sources.items():
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "offers.csv").write_text("\n".join([HEADER, *lines]))
+    records, out = raw_csv_to_clean_sample(spark, f"{tmp_path}/in", tmp_path), OutputDir(spark, tmp_path)
+
+    assert rows_of(records.where("source = 'north'").select("outcome", "id")) == [("bad", None), ("clean", 1), ("dropped", 1)]
+    counts = rows_of(out.read(RECORD_COUNTS))
+    assert [row[:4] for row in counts] == [("north", 1, 1, 1), ("south", 0, 0, 2_000)]
+    assert counts[0][4] + counts[1][4] == out.read(SAMPLE).count() == pytest.approx(100, abs=40)
+    assert_same_rows(out.read(SAMPLE), records.where("in_sample").select(*OFFER_COLUMNS))
 
 
 def test_raw_columns_are_found_by_name_and_unused_ones_may_be_missing(spark, tmp_path):
@@ -61,8 +128,8 @@ def test_raw_files_with_different_headers_are_refused(spark, tmp_path):
     headers = {"usual.csv": HEADER, "swapped.csv": HEADER.replace("origin,destination", "destination,origin")}
     for name, header in headers.items():
         (tmp_path / name).write_text("\n".join([header, csv_line()]))
-    with pytest.raises(Exception, match="header does not conform"):
-        read_offers(spark, str(tmp_path), "csv").collect()
+    with pytest.raises(ValueError, match="different headers"):
+        clean_and_sample_offers(spark, str(tmp_path), source="csv")
 
 
 def test_any_text_survives_being_stored_as_csv(spark, tmp_path):
