@@ -5,6 +5,7 @@ is the keys with the lowest lots. Unlike a seeded random number, the lot does no
 layout, cluster size or other rows, so a row stays on its side as the table grows.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -17,6 +18,8 @@ TREE_TRAIN_SHARE = 0.70
 _DIGITS = 4
 _LOTS = 16**_DIGITS
 
+_LARGEST_EXACT_MEAN = 100
+
 
 def lot_of(key: str, draw: int = 0) -> Column:
     """A key's lot. Each ``draw`` takes the next four digits and is independent of the earlier ones."""
@@ -41,6 +44,26 @@ def fold_of(lot: Column, folds: int) -> Column:
     return F.floor(F.conv(lot, 16, 10).cast("long") * folds / _LOTS).cast("int")
 
 
+def poisson(mean: Column, key: Column) -> Column:
+    """A Poisson count that depends only on its mean and on a 64-bit hash.
+
+    Small means invert the distribution exactly. Large ones take the normal approximation with its
+    correction for skew, whose chances are then right to about one part in ten thousand.
+    """
+    chance, other_chance = ((F.shiftrightunsigned(F.xxhash64(key, F.lit(n)), 12) + 0.5) / 2**52 for n in range(2))
+
+    def add_term(state: Column, count: Column) -> Column:
+        left = state["left"] - state["term"]
+        drawn = F.when(left > 0, count).otherwise(state["drawn"])
+        return F.struct(left.alias("left"), (state["term"] * mean / count).alias("term"), drawn.alias("drawn"))
+
+    start = F.struct(chance.alias("left"), F.exp(-mean).alias("term"), F.lit(0).cast("long").alias("drawn"))
+    exact = F.aggregate(F.sequence(F.lit(1), F.ceil(mean + 8 * F.sqrt(mean)) + 8), start, add_term)["drawn"]
+    normal = F.sqrt(-2 * F.log(chance)) * F.cos(math.tau * other_chance)
+    approximate = F.floor(mean + F.sqrt(mean) * normal + (F.pow(normal, 2) + 2) / 6)
+    return F.when(mean <= _LARGEST_EXACT_MEAN, exact).otherwise(approximate)
+
+
 def side_name(is_training_row: Column) -> Column:
     """``train`` or ``test``."""
     return F.when(is_training_row, "train").otherwise("test")

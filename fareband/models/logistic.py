@@ -5,7 +5,7 @@ from pyspark.ml.classification import LogisticRegression, OneVsRest
 
 from fareband.models.linear import LinearModel
 from fareband.models.tally import Tally
-from fareband.session import CONCURRENT_JOBS
+from fareband.session import concurrent_jobs
 
 LOGISTIC_ITERATIONS = 100
 ONE_VS_REST_ITERATIONS = 10
@@ -33,7 +33,8 @@ def fit_one_vs_rest(train: Tally) -> LinearModel:
     if _nothing_to_learn(train):
         return LinearModel.from_label_shares(train)
     binary = LogisticRegression(maxIter=ONE_VS_REST_ITERATIONS, tol=TOLERANCE)
-    fitted = OneVsRest(classifier=binary, parallelism=CONCURRENT_JOBS, **_COLUMNS).fit(train.for_mllib())
+    cases = train.for_mllib()
+    fitted = OneVsRest(classifier=binary, parallelism=concurrent_jobs(cases.sparkSession), **_COLUMNS).fit(cases)
     intercepts = np.array([model.intercept for model in fitted.models])
     weights = np.array([model.coefficients.toArray() for model in fitted.models])
     return LinearModel(train.layout, train.labels, intercepts, weights)

@@ -28,12 +28,12 @@ class Node:
 
 
 def tree_nodes(spark: SparkSession, model: TreeModel) -> list[Node]:
-    """The nodes of a model's first tree, parents before children and in MLlib's order of leaves."""
-    if not model.trees:
+    """The nodes of a model of one tree, parents before children and in MLlib's order of leaves."""
+    if not model.forest:
         return []
     # PySpark shows a tree's counts only in its saved form: one row per node, numbered depth first.
     folder = scratch_path(spark)
-    model.trees[0].save(folder)
+    model.forest.save(folder)
     saved = collect_parameters(spark.read.parquet(f"{folder}/data").select("nodeData.*"), "tree nodes")
     Files(spark, folder).remove_folder(folder)
 
@@ -63,7 +63,6 @@ def predict_by_depth(model: TreeModel, coded: DataFrame, depths: Sequence[int])
     leaves = [node for node in nodes if node.split_column is None]
     by_leaf = [[predictions[leaf.path[: 1 + depth]] for depth in depths] for leaf in leaves]
 
-    tree = model.trees[0]
-    placed = tree.transform(model.layout.with_vectors(coded), {tree.leafCol: "_leaves"})
+    placed = model.forest.transform(model.layout.with_vectors(coded), {model.forest.leafCol: "_leaves"})
     leaf_no = vector_to_array("_leaves")[0].cast("int")
     return placed.select(*coded.columns, array_constant(by_leaf, "array<array<int>>")[leaf_no].alias("predictions"))

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareband.functions.lots import poisson
 from fareband.functions.values import array_constant
 from fareband.models.slots import SlotLayout
 from fareband.models.tally import CASE_COLUMNS, Tally
@@ -23,54 +22,48 @@ FOREST_SEED = 1
 
 TREE_MODEL_FILE = "tree_model.json"
 
+_WINNER = "_winner"
+
 
 @dataclass(frozen=True)
 class TreeModel:
     """One or many trees that vote with the label shares of their leaves.
 
-    Each tree is an MLlib forest of one, and knows a label by its place in ``labels``.
+    The trees know a label by its place in ``labels``. Without training rows there is no ``forest``.
     """
 
     layout: SlotLayout
     labels: list[int]
-    trees: Sequence[RandomForestClassificationModel]
+    forest: RandomForestClassificationModel | None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
         saved = json.loads(Files(spark, folder).read_text(f"{folder}/{TREE_MODEL_FILE}"))
-        folders = [f"{folder}/tree_{number}" for number in range(saved["n_trees"])]
-        trees = map_concurrently(spark, RandomForestClassificationModel.load, folders)
-        return cls(SlotLayout(saved["widths"]), saved["labels"], trees)
+        forest = RandomForestClassificationModel.load(f"{folder}/forest") if saved["has_forest"] else None
+        return cls(SlotLayout(saved["widths"]), saved["labels"], forest)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        numbers = range(len(self.trees))
-        map_concurrently(spark, lambda number: self.trees[number].save(f"{folder}/tree_{number}"), numbers)
-        saved = {"widths": dict(self.layout.widths), "labels": self.labels, "n_trees": len(self.trees)}
+        if self.forest:
+            self.forest.save(f"{folder}/forest")
+        saved = {"widths": dict(self.layout.widths), "labels": self.labels, "has_forest": bool(self.forest)}
         Files(spark, folder).create_text(f"{folder}/{TREE_MODEL_FILE}", json.dumps(saved))
 
     def predict(self, coded: DataFrame) -> DataFrame:
         """Add ``prediction``: the label with the most votes, the lowest on ties."""
-        rows = self.layout.with_vectors(coded)
-        votes = F.array_repeat(F.lit(0.0), len(self.labels))
-        for tree in self.trees:
-            rows = tree.transform(rows)
-            shares = vector_to_array(tree.getRawPredictionCol())
-            votes = F.zip_with(votes, shares, lambda so_far, share: so_far + share)
-        winner = F.array_position("_votes", F.array_max("_votes")).cast("int") - 1
-        prediction = F.get(array_constant(self.labels, "array<int>"), winner)
-        return rows.withColumn("_votes", votes).select(*coded.columns, prediction.alias("prediction"))
+        voted = self.forest.transform(self.layout.with_vectors(coded)) if self.forest else coded
+        winner = F.col(_WINNER).cast("int") if self.forest else F.lit(0)
+        return voted.select(*coded.columns, F.get(array_constant(self.labels, "array<int>"), winner).alias("prediction"))
 
     def slot_importances(self) -> np.ndarray:
         """Each slot's share of a tree's total decrease in impurity, averaged over the trees."""
-        summed = sum((tree.featureImportances.toArray() for tree in self.trees), np.zeros(self.layout.size))
-        return summed / (summed.sum() or 1.0)
+        return self.forest.featureImportances.toArray()[: self.layout.size] if self.forest else np.zeros(self.layout.size)
 
 
 def fit_decision_tree(train: Tally, max_depth: int = MAX_DEPTH) -> TreeModel:
     """A Gini tree on all rows that considers every slot at every split."""
     cases = train.for_mllib()
-    trees = [_grow(cases, cases.count(), 0, max_depth, "all", seed=0)] if train.n_rows else []
-    return TreeModel(train.layout, train.labels, trees)
+    forest = _grow(cases, cases.count(), max_depth, "all", seed=0) if train.n_rows else None
+    return TreeModel(train.layout, train.labels, forest)
 
 
 def fit_random_forest(
@@ -86,29 +79,25 @@ def fit_random_forest(
     n_cases = dict(drawn.groupBy("number").count().collect())
 
     def grow(number: int) -> RandomForestClassificationModel:
-        bootstrap = cases.withColumn("n", F.col("draws")[number]).where(F.col("n") > 0)
-        return _grow(bootstrap, n_cases[number], number, max_depth, "sqrt", seed=seed * n_trees + number)
+        bootstrap = cases.selectExpr("features", "label_index", f"draws[{number}] AS n").where("n > 0")
+        return _grow(bootstrap, n_cases[number], max_depth, "sqrt", seed=seed * n_trees + number)
 
-    return TreeModel(train.layout, train.labels, map_concurrently(cases.sparkSession, grow, sorted(n_cases)))
+    trees = map_concurrently(cases.sparkSession, grow, sorted(n_cases))
+    return TreeModel(train.layout, train.labels, _as_one_forest(cases.sparkSession, trees) if trees else None)
 
 
 def bootstrap_draws(n_trees: int, seed: int) -> Column:
     """``draws``: for every tree, how often the ``n`` rows of a case are drawn altogether.
 
-    A bootstrap draws each row Poisson(1) times, hence a case Poisson(n) times. The generator is
-    seeded by the case, so the draws don't depend on partitioning or on retries.
+    A bootstrap draws each row Poisson(1) times, hence a case Poisson(n) times. Chance comes from a
+    hash of the case, so the draws don't depend on partitioning or on retries.
     """
-
-    @F.pandas_udf("array<bigint>")
-    def draw(case_hashes: pd.Series, sizes: pd.Series) -> pd.Series:
-        generators = (np.random.default_rng([seed, case_hash % 2**64]) for case_hash in case_hashes)
-        return pd.Series([generator.poisson(n, n_trees) for generator, n in zip(generators, sizes)])
-
-    return draw(F.xxhash64(*CASE_COLUMNS), "n").alias("draws")
+    trees = F.sequence(F.lit(1), F.lit(n_trees))
+    return F.transform(trees, lambda tree: poisson(F.col("n"), F.xxhash64(*CASE_COLUMNS, F.lit(seed), tree))).alias("draws")
 
 
 def _grow(
-    cases: DataFrame, n_cases: int, number: int, max_depth: int, slots_per_split: str, seed: int
+    cases: DataFrame, n_cases: int, max_depth: int, slots_per_split: str, seed: int
 ) -> RandomForestClassificationModel:
     if n_cases == 1:
         # MLlib demands as many cases as a slot has values. A copy without weight changes nothing.
@@ -122,7 +111,21 @@ def _grow(
         seed=seed,
         labelCol="label_index",
         weightCol="n",
-        rawPredictionCol=f"_shares_{number}",
+        rawPredictionCol="",
         probabilityCol="",
-        predictionCol="",
+        predictionCol=_WINNER,
     ).fit(cases)
+
+
+def _as_one_forest(
+    spark: SparkSession, forests: Sequence[RandomForestClassificationModel]
+) -> RandomForestClassificationModel:
+    """Gather forests of one tree, so that predicting and saving are one step each. Only the JVM's API can do that."""
+    classes, first = spark._jvm.org.apache.spark.ml.classification, forests[0]
+    trees = spark.sparkContext._gateway.new_array(classes.DecisionTreeClassificationModel, len(forests))
+    for place, forest in enumerate(forests):
+        trees[place] = forest._java_obj.trees()[0]
+    gathered = classes.RandomForestClassificationModel(first.uid, trees, first.numFeatures, first.numClasses)
+    forest = RandomForestClassificationModel(gathered)
+    forest.set(forest.numTrees, len(forests))
+    return forest.setRawPredictionCol("").setProbabilityCol("").setPredictionCol(_WINNER)

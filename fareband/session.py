@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENT_JOBS = 8
+# More jobs at once than this only queue up in Spark's scheduler.
+_MOST_CONCURRENT_JOBS = 64
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -73,11 +74,16 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_dir(spark).rstrip('/')}/fareband-{uuid.uuid4().hex}"
 
 
+def concurrent_jobs(spark: SparkSession) -> int:
+    """How many small jobs to run at once: two per core, since each spends as long being planned as being run."""
+    return min(2 * spark.sparkContext.defaultParallelism, _MOST_CONCURRENT_JOBS)
+
+
 def map_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply an action that runs Spark jobs to several items at once, under the caller's job group."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(concurrent_jobs(spark)) as pool:
         # Wrapping once per item gives each thread its own copy of Spark's local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -116,9 +116,9 @@ def test_stages_run_one_by_one_from_a_csv_file(spark, command_line, tmp_path, ca
 
 def test_options_shape_the_forest(spark, command_line, awkward_dir, tmp_path):
     command_line("random_forest_job", "--data", awkward_dir, "--trees", "3", "--max-depth", "1", "--save-model")
-    forest = load_model(spark, OutputDir(spark, tmp_path).require("models/random_forest").path)
+    forest = load_model(spark, OutputDir(spark, tmp_path).require("models/random_forest").path).forest
     assert len(forest.trees) == 3
-    assert max(tree.totalNumNodes for tree in forest.trees) == 3
+    assert max(tree.numNodes for tree in forest.trees) == 3
 
 
 def test_report_is_stored_under_its_name(spark, command_line, awkward_dir, tmp_path, capsys):
