@@ -29,6 +29,7 @@ _TOLERATED_MISFITS = 0.05
 # Small enough for the sums of a host with billions of pages to fit 64 bits.
 _PAGE_HASH_RANGE = 2**24
 
+_CLASS = ("class_id", "n_pages", "repeats")
 _TOKEN = pa.struct({"token": pa.int64(), "n": pa.int32(), "size": pa.int32(), "is_markup": pa.bool_()})
 _OUTLINE = pa.schema({"host": pa.string(), "sequence": pa.list_(pa.int64()), "tokens": pa.list_(_TOKEN)})
 _SLOT_VALUE = pa.struct({"slot": pa.string(), "text": pa.string()})
@@ -89,11 +90,12 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """``(host, class_id, n_pages, tokens, sizes)``, with tokens in the order in which they first occur on average."""
+    """Each host's classes, with their ``tokens`` in the order in which they first occur on average."""
     on_pages = outlines.select("host", "page", F.posexplode("tokens").alias("rank", "on_page"))
     projections = [F.pmod(F.xxhash64("page", F.lit(seed)), F.lit(_PAGE_HASH_RANGE)) for seed in range(2)]
     tokens = on_pages.groupBy("host", F.col("on_page.token").alias("token")).agg(
         F.count("*").alias("n_pages"),
+        (F.max("on_page.n") > 1).alias("repeats"),
         F.xxhash64("host", *(F.sum(F.col("on_page.n") * projection) for projection in projections)).alias("class_id"),
         F.sum("rank").alias("rank"),
         F.avg("on_page.size").alias("size"),
@@ -101,17 +103,15 @@ def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float)
     )
     hosts = store(outlines.groupBy("host").count().where(F.col("count") >= min_pages))
     frequent = attach(tokens.where(F.col("n_pages") >= min_pages), hosts, ["host"])
-    classes = frequent.where(F.col("n_pages") >= min_share * F.col("count")).groupBy("host", "class_id", "n_pages")
+    classes = frequent.where(F.col("n_pages") >= min_share * F.col("count")).groupBy("host", *_CLASS)
     members = F.sort_array(F.collect_list(F.struct("rank", "token", "size")))
     # Texts that go together without any markup of their own are an article that several pages carry.
     anchored = classes.agg(members.alias("members"), F.max("is_markup").alias("has_markup")).where("has_markup")
-    return anchored.select(
-        "host", "class_id", "n_pages", F.col("members.token").alias("tokens"), F.col("members.size").alias("sizes")
-    )
+    return anchored.select("host", *_CLASS, F.col("members.token").alias("tokens"), F.col("members.size").alias("sizes"))
 
 
 def _by_host(classes: Measured) -> Measured:
-    together = F.collect_list(F.struct("class_id", "n_pages", "tokens", "sizes"))
+    together = F.collect_list(F.struct(*_CLASS, "tokens", "sizes"))
     return classes.narrowed(classes.frame.groupBy("host").agg(together.alias("classes")))
 
 

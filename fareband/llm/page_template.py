@@ -7,6 +7,7 @@ from typing import NamedTuple
 from fareband.llm.markup import Block, Element, Page
 
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+_RECORD_TAGS = frozenset("article div li".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The share of the text that lets an element stand for its parent; less will do if it is marked or has the title.
 _DOMINANT_SHARE, _MARKED_SHARE = 0.6, 0.25
@@ -22,7 +23,7 @@ class Slot(NamedTuple):
 
 
 class Template:
-    """Equivalence classes, each with its ``class_id``, ``n_pages``, and ``tokens`` in order with their ``sizes``."""
+    """Equivalence classes, each with ``class_id``, ``n_pages``, whether it ``repeats``, ``tokens`` and their ``sizes``."""
 
     def __init__(self, classes: Iterable[Mapping] | None):
         self.classes = {known["class_id"]: known for known in classes or ()}
@@ -35,14 +36,14 @@ class Template:
         """The innermost slot of each token outside the template, by position, and the classes that do not fit.
 
         A class fits if it always runs through its tokens in order, within one gap of the class around it. Of two
-        classes that cross, the one on fewer pages is to blame.
+        classes that cross, the one on fewer pages is to blame, or else the smaller one.
         """
         slots, misfits, stack = {}, set(), []
         for position, token in enumerate(tokens):
             place = self.places.get(token)
             if place and place.gap and place.class_id not in misfits:
                 expected = Slot(place.class_id, place.gap - 1)
-                while stack and stack[-1] != expected and self._yields(stack[-1].class_id, place.class_id):
+                while stack and stack[-1] != expected and self._standing(stack[-1]) < self._standing(place):
                     misfits.add(stack.pop().class_id)
                 if stack and stack[-1] == expected:
                     stack.pop()
@@ -58,8 +59,9 @@ class Template:
     def class_of(self, token: int) -> int | None:
         return self.places[token].class_id if token in self.places else None
 
-    def _yields(self, class_id: int, other_id: int) -> bool:
-        return (self.classes[class_id]["n_pages"], class_id) < (self.classes[other_id]["n_pages"], other_id)
+    def _standing(self, slot: Slot) -> tuple[int, int, int]:
+        known = self.classes[slot.class_id]
+        return known["n_pages"], len(known["tokens"]), slot.class_id
 
 
 def candidate_blocks(page: Page) -> list[Block]:
@@ -104,23 +106,32 @@ def split_page(page: Page, template: Template) -> tuple[list[Block], list[tuple[
     own, fixed = text_sizes(page, candidates), text_sizes(page, (b for b in candidates if b.position not in slots))
     # What a role usually holds on this host tells more than what it holds on one page.
     weights = Counter({e.role: max(template.sizes.get(e.role, own[e.role]) - fixed[e.role], 0) for e in page.elements})
-    if weights[page.elements[0].role] > _MARKED_SHARE * fixed[page.elements[0].role]:
-        data = [block for block in candidates if block.position in slots]
-    else:
+    body, data = page.elements[0], [block for block in candidates if block.position in slots]
+    if not _title(data) and weights[body.role] <= _MARKED_SHARE * fixed[body.role]:
         # Pages that hardly differ are versions of one article, whose words only look like a template.
         data, weights = candidates, own
 
-    title = next((block for block in data if block.element.tag == "h1"), None)
-    inside = set(_article_elements(page, template, weights, title))
-    is_bounded = page.elements[0] not in inside
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    article = [b for b in data if b is title or (b.element in inside and (is_bounded or not b.is_link))]
+    title = _title(data)
+    inside = _with_descendants(page, _article_elements(page, template, weights, title))
+    article = [b for b in data if b is title or (b.element in inside and not (b.is_link and body in inside))]
+    records = _with_descendants(page, _labelled_records(page, template))
+    while len(article) > 1 and article[-1].element in records and article[title is not None].element not in records:
+        article.pop()
     taken = set(article)
     return article, [(slots[b.position], b) for b in page.blocks if b.position in slots and b not in taken]
 
 
+def _title(blocks: Iterable[Block]) -> Block | None:
+    return next((block for block in blocks if block.element.tag == "h1"), None)
+
+
+def _labelled_records(page: Page, template: Template) -> list[Element]:
+    """The elements that start a repeating class with fixed words in it. After an article, those are comments."""
+    labelled = (template.classes.get(template.class_of(block.token)) for block in page.blocks)
+    starts = {known["tokens"][0] for known in labelled if known and known["repeats"]}
+    return [element for element in page.elements if element.role in starts and element.tag in _RECORD_TAGS]
+
+
 def _article_elements(page: Page, template: Template, weights: Counter, title: Block | None) -> list[Element]:
     """Go down from the body for as long as the elements of one role hold most of the data."""
     around_title = _with_ancestors([title.element] if title else [])
@@ -161,6 +172,14 @@ def _near_children(element: Element) -> list[Element]:
     return [near for child in element.children for near in (child, *child.children)]
 
 
+def _with_descendants(page: Page, elements: Iterable[Element]) -> set[Element]:
+    found = set(elements)
+    for element in page.elements if found else ():
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
 def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     found = set()
     for element in elements:
