@@ -79,10 +79,10 @@ class Ftrl:
     the summed squared gradients.
     """
 
-    alpha: float = 0.5
-    beta: float = 0.05
-    l1: float = 0.01
-    l2: float = 0.05
+    alpha: float = 2.0
+    beta: float = 0.1
+    l1: float = 0.3
+    l2: float = 0.01
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights that minimise the loss so far. The L1 penalty leaves most of them exactly 0."""
