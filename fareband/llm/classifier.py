@@ -35,10 +35,11 @@ class TextClassifier:
     idf: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
+    log_priors: np.ndarray | float = 0.0
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         batches = (self.grams.tf_idf(texts[rows], self.idf) for rows in text_slices(texts, _BATCH_BYTES))
-        return np.concatenate([batch.times(self.weights) for batch in batches]) / self.temperature
+        return np.concatenate([batch.times(self.weights) for batch in batches]) / self.temperature + self.log_priors
 
     def posterior(self, text: Column) -> Column:
         """The chance of each label for a whole text, in the order of ``labels``. Null counts as the empty text."""
@@ -54,12 +55,14 @@ def fit_classifier(
     *,
     rows_per_label: int = 2500,
     max_labels: int = 200,
+    restore_priors: bool = False,
 ) -> TextClassifier:
     """Learn the string ``label`` from the ``text`` of the examples in which neither is null.
 
     The weights are fitted to at most ``rows_per_label`` distinct texts, drawn by their hash, of each of the
     ``max_labels`` commonest labels. The model does not depend on how the examples are ordered or partitioned.
-    Without examples it has no labels.
+    Without examples it has no labels. Sampling evens out the labels, which is kind to rare ones; with
+    ``restore_priors`` the chances are corrected to the labels' true shares instead.
     """
     examples = examples.select("text", F.col("label").cast("string")).dropna()
     label_counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
@@ -71,7 +74,11 @@ def fit_classifier(
     sample = _sample(examples, counts, rows_per_label)
     is_aside = F.col("rank") % _CALIBRATE_ON_EVERY == 0
     model = replace(model, weights=_fit_weights(sample.where(~is_aside), model, learner))
-    return replace(model, temperature=_best_temperature(sample.where(is_aside), model))
+    model = replace(model, temperature=_best_temperature(sample.where(is_aside), model))
+    if not restore_priors:
+        return model
+    n_sampled = dict(sample.groupBy("label_no").count().collect())
+    return replace(model, log_priors=np.log([n / n_sampled.get(number, 1) for number, n in enumerate(counts.values())]))
 
 
 def _inverse_frequencies(examples: DataFrame, grams: CharGrams) -> np.ndarray:

@@ -21,12 +21,13 @@ from fareband.llm.ftrl import CharGrams
 from fareband.llm.staging import attach, settle, store
 from fareband.llm.words import count_words
 
-# The share of the tokens that each domain of ``quality_domains`` is to have.
-QUALITY_TARGETS = {"good": 0.92, "poor": 0.06, "toxic": 0.02}
+# The share of the tokens that each domain of ``quality_domains`` is to have. Even good documents have a small
+# chance of being toxic, so a share near 0 could be had only by leaving most of them out.
+QUALITY_TARGETS = {"good": 0.88, "poor": 0.07, "toxic": 0.05}
 
 _MAX_STEPS = 100
-# Fitting ends when a step moves no domain's total by this share of the corpus.
-_TOLERANCE = 1e-5
+# Fitting ends when no domain's total is off by this share of the corpus, or none moves by a tenth of that.
+_TOLERANCE = 1e-4
 # Keeps a domain that hardly any document has from outweighing the misses of all others.
 _RIDGE = 0.01
 
@@ -59,7 +60,8 @@ def quality_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def fit_domain_model(examples: DataFrame, *, rows_per_domain: int = 2500) -> TextClassifier:
     """Learn the domain ``label`` from the character trigrams of at most ``rows_per_domain`` texts of each."""
-    return fit_classifier(settle(examples), CharGrams(orders=(3,), fold_case=False), rows_per_label=rows_per_domain)
+    grams = CharGrams(orders=(3,), fold_case=False)
+    return fit_classifier(settle(examples), grams, rows_per_label=rows_per_domain, restore_priors=True)
 
 
 def mixing_rates(
@@ -133,7 +135,8 @@ def fit_rates(members: DataFrame, weights: np.ndarray, rates: Rates) -> Rates:
         rates = replace(rates, steps=(*rates.steps, metric @ misses))
         totals = _summed(members.frame, lambda tokens, chances, rates=rates: (tokens * rates.of(chances)) @ chances)
         shares, previous = totals / n_tokens, shares
-        if np.abs(shares - previous).max() < _TOLERANCE and np.abs(shares - wanted - misses).max() < _TOLERANCE:
+        movement = np.abs([shares - previous, shares - wanted - misses]).max()
+        if np.abs(shares - wanted).max() < _TOLERANCE or movement < _TOLERANCE / 10:
             break
     return rates
 
