@@ -18,10 +18,13 @@ from fareband.plans import (
     csv_exchange,
     deliveries,
     features,
+    importance,
     inspection,
     monitoring,
     preparation,
+    pricing,
     profiling,
+    promotion,
     quality,
     scoring,
     timing,
@@ -50,7 +53,10 @@ _JOB_MODULES = (
     features,
     inspection,
     validation,
+    importance,
+    pricing,
     scoring,
+    promotion,
     monitoring,
     deliveries,
     streamed_offers,

@@ -1,17 +1,19 @@
 """Fitting a classifier on one side of a split and testing it on the other."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareband.functions.lots import shares_missed, within_share
 from fareband.functions.values import total
-from fareband.models.catalog import Classifier, Model
+from fareband.models.catalog import CLASSIFIERS, Classifier, Model
 from fareband.models.tally import CASE_COLUMNS, Tally
 from fareband.operators.lookups import look_up
 from fareband.operators.sizing import checkpoint, measure
+from fareband.session import map_concurrently
 
 
 def accuracy(n_correct: int, n_rows: int) -> float | None:
@@ -68,8 +70,19 @@ class Trial:
     def count_correct(self) -> int:
         return self.scored_cases.where(F.col("prediction") == F.col("label")).agg(total("n")).first()[0]
 
-    def predictions(self) -> DataFrame:
-        """One row per held-out row. The model ran once per case; the rows only look its answer up."""
+    def answered_rows(self) -> DataFrame:
+        """The held-out rows with the model's outputs. It ran once per case; the rows only look its answer up."""
         rows = self.holdout.test_rows(self.classifier.train_share)
-        answers = measure(self.scored_cases.drop("n"))
-        return look_up(rows, answers, CASE_COLUMNS).select("row_id", "label", *self.classifier.outputs)
+        return look_up(rows, measure(self.scored_cases.drop("n")), CASE_COLUMNS)
+
+    def predictions(self) -> DataFrame:
+        return self.answered_rows().select("row_id", "label", *self.classifier.outputs)
+
+
+def report_on_trials(
+    rows: DataFrame, report: Callable[[Trial], DataFrame], classifiers: Sequence[Classifier] = CLASSIFIERS
+) -> DataFrame:
+    """Try classifiers side by side on one tally of coded rows with a ``lot``, and stack a report on each."""
+    holdout = HoldOut.of(rows, (classifier.train_share for classifier in classifiers))
+    reports = map_concurrently(rows.sparkSession, lambda tried: report(Trial.run(tried, holdout)), classifiers)
+    return reduce(DataFrame.union, reports)

@@ -98,7 +98,8 @@ def count_correct(cases: DataFrame, models: Sequence[LinearModel], model_nos: Co
     if model_nos is None:
         model_nos = F.sequence(F.lit(0), F.lit(len(models) - 1))
     labels = array_constant([model.labels for model in models], "array<array<int>>")[F.col("model_no")]
-    scored = cases.withColumn("model_no", F.explode(model_nos)).withColumn("_scores", _scores(models, F.col("model_no")))
+    cases = cases.withColumn("model_no", F.explode(model_nos))
+    scored = cases.withColumn("_scores", _scores(models, F.col("model_no")))
     trials = _with_prediction(scored, labels)
     right = F.when(F.col("prediction") == F.col("label"), F.col("n")).otherwise(0)
     counts = dict(trials.groupBy("model_no").agg(F.sum(right)).collect())

@@ -63,8 +63,15 @@ class SlotCounts:
 
     def fit(self, smoothing: float = SMOOTHING, columns: Collection[str] | None = None) -> LinearModel:
         """The model over the labels that were counted; with ``columns``, as if only those had slots."""
-        labels = sorted({label for label, _ in self.counts})
         slots = [slot for name in columns or self.layout.widths for slot in self.layout.blocks[name]]
+        return self._fit_slots(slots, smoothing)
+
+    def fit_seen_slots(self) -> LinearModel:
+        """The model that knows only the slots that were counted; the others have no say."""
+        return self._fit_slots(sorted({slot for _, slot in self.counts} - {EVERY_ROW}), SMOOTHING)
+
+    def _fit_slots(self, slots: list[int], smoothing: float) -> LinearModel:
+        labels = sorted({label for label, _ in self.counts})
         weights = np.zeros((len(labels), self.layout.size))
         for place, label in enumerate(labels):
             weights[place, slots] = log_shares([self.counts[label, slot] for slot in slots], smoothing)

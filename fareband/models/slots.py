@@ -9,7 +9,8 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareband.schemas import FEATURE_COLUMNS
+from fareband.operators.encoding import Encoding
+from fareband.schemas import CODE_COLUMNS, FEATURE_COLUMNS
 
 
 def nominal(values: Column, name: str, n_values: int) -> Column:
@@ -36,6 +37,12 @@ class SlotLayout:
         largest = coded.agg(*(F.max(column).alias(column) for column in FEATURE_COLUMNS)).first()
         return cls.below_largest(largest.asDict())
 
+    @classmethod
+    def for_all_codes(cls, encoding: Encoding) -> "SlotLayout":
+        """Give every code and duration bucket of an encoding a slot, so that only unknown values set none."""
+        widths = {CODE_COLUMNS[column]: n_codes for column, n_codes in encoding.codes.next_codes().items()}
+        return cls({**widths, "duration_buckets": encoding.cuts.n_bands("duration")})
+
     @property
     def size(self) -> int:
         return sum(self.widths.values())

@@ -52,11 +52,14 @@ class TreeModel:
         """Add ``prediction``: the label with the most votes, the lowest on ties."""
         voted = self.forest.transform(self.layout.with_vectors(coded)) if self.forest else coded
         winner = F.col(_WINNER).cast("int") if self.forest else F.lit(0)
-        return voted.select(*coded.columns, F.get(array_constant(self.labels, "array<int>"), winner).alias("prediction"))
+        prediction = F.get(array_constant(self.labels, "array<int>"), winner)
+        return voted.select(*coded.columns, prediction.alias("prediction"))
 
     def slot_importances(self) -> np.ndarray:
         """Each slot's share of a tree's total decrease in impurity, averaged over the trees."""
-        return self.forest.featureImportances.toArray()[: self.layout.size] if self.forest else np.zeros(self.layout.size)
+        if not self.forest:
+            return np.zeros(self.layout.size)
+        return self.forest.featureImportances.toArray()[: self.layout.size]
 
 
 def fit_decision_tree(train: Tally, max_depth: int = MAX_DEPTH) -> TreeModel:
@@ -93,7 +96,8 @@ def bootstrap_draws(n_trees: int, seed: int) -> Column:
     hash of the case, so the draws don't depend on partitioning or on retries.
     """
     trees = F.sequence(F.lit(1), F.lit(n_trees))
-    return F.transform(trees, lambda tree: poisson(F.col("n"), F.xxhash64(*CASE_COLUMNS, F.lit(seed), tree))).alias("draws")
+    draws = F.transform(trees, lambda tree: poisson(F.col("n"), F.xxhash64(*CASE_COLUMNS, F.lit(seed), tree)))
+    return draws.alias("draws")
 
 
 def _grow(

@@ -57,7 +57,12 @@ class WideBayes:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.gains.frame.write.parquet(f"{folder}/gains")
-        saved = {"widths": dict(self.layout.widths), "labels": self.labels, "priors": self.priors, "unseen": self.unseen}
+        saved = {
+            "widths": dict(self.layout.widths),
+            "labels": self.labels,
+            "priors": self.priors,
+            "unseen": self.unseen,
+        }
         Files(spark, folder).create_text(f"{folder}/{WIDE_BAYES_FILE}", json.dumps(saved))
 
     def predict(self, coded: DataFrame) -> DataFrame:

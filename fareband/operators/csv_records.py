@@ -34,7 +34,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     starts = materialize(running_totals(in_all, ["file_path"], ["split"], ["n_in_file"]))
 
     in_split = F.col("place") - F.col("first_place")
-    numbers = {"line_id": F.col("n_before") + in_split, "line_no": (F.col("n_in_file_before") + in_split + 1).cast("int")}
+    line_no = F.col("n_in_file_before") + in_split + 1
+    numbers = {"line_id": F.col("n_before") + in_split, "line_no": line_no.cast("int")}
     return look_up(lines, starts, ["file_path", "split"]).withColumns(numbers).select(*LINE_COLUMNS, "line_end")
 
 
@@ -88,7 +89,7 @@ def _lines_between_quotes(lines: DataFrame) -> DataFrame:
     )
     ends = checkpoint(number_rows(materialize(ends), [], ["line_id"], "span"))
     firsts = ends.where("opens").select("span", "file_name", F.col("line_id").alias("first_id"))
-    lasts = ends.where("closes").select((F.col("span") - 1).alias("span"), "file_name", F.col("line_id").alias("last_id"))
+    lasts = ends.where("closes").select(F.col("span") - 1, "file_name", "line_id").toDF("span", "file_name", "last_id")
     spans = firsts.join(lasts, ["span", "file_name"]).drop("file_name")
     # Two stray quotes can lie very far apart, so the ids between them are listed a stretch at a time.
     stretches = spans.withColumn("start", F.explode(F.sequence("first_id", "last_id", F.lit(_STRETCH))))

@@ -79,7 +79,9 @@ def quarantine_offer_csv(
     return out.read("bad_csv_lines")
 
 
-def infer_csv_column_types(spark: SparkSession, data_dir: str, *, source: Literal["table", "csv"] = "table") -> DataFrame:
+def infer_csv_column_types(
+    spark: SparkSession, data_dir: str, *, source: Literal["table", "csv"] = "table"
+) -> DataFrame:
     """Infer each CSV file's column types from all its lines, to find files that stray from the schema."""
     lines = read_lines(spark.read, data_dir) if source == "csv" else read_table(spark, data_dir, "offer_csv_lines")
     return infer_types(lines, RAW_OFFER)

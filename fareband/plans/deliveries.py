@@ -43,7 +43,8 @@ def merge_offer_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     if delivery not in applied:
         applied = [*applied, delivery]
         winners = winners_of(feed, reduce(DataFrame.unionByName, table.layers()))
-        table = table.with_layer(winners.withColumn("delivery_no", F.lit(len(applied))), feed.count(), deliveries=applied)
+        layer = winners.withColumn("delivery_no", F.lit(len(applied)))
+        table = table.with_layer(layer, feed.count(), deliveries=applied)
     outcome = F.when(F.col("delivery_no") == len(applied), F.col("outcome")).otherwise("kept")
     return table.current().select(*RAW_OFFER.names, outcome.alias("outcome"))
 
@@ -66,7 +67,8 @@ def merge_column_counts(spark: SparkSession, data_dir: str, output_dir: str | No
     delivery, counted = delivery_name(feed), out.require(CATEGORY_COUNTS).notes
     if delivery not in counted["deliveries"]:
         # The counts name the layers that they include, so one left behind by a run that died is ignored.
-        earlier = LayeredTable(out, COUNTED_DELIVERIES, counted["top"] and out.version(COUNTED_DELIVERIES, counted["top"]))
+        included = counted["top"] and out.version(COUNTED_DELIVERIES, counted["top"])
+        earlier = LayeredTable(out, COUNTED_DELIVERIES, included)
         delivered = checkpoint(newest_versions(_countable(feed)))
         top = earlier.with_layer(delivered, feed.count()).top
         changes = _count_changes(reduce(DataFrame.unionByName, earlier.layers(), stored), delivered)

@@ -143,7 +143,8 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     pattern of votes. The plan is the same for any number of models.
     """
     vote = F.struct("model_name", "prediction", _is_right().alias("is_right"))
-    cases = _latest_predictions(spark, data_dir).groupBy("case_id").agg(F.sort_array(F.collect_list(vote)).alias("votes"))
+    votes = F.sort_array(F.collect_list(vote)).alias("votes")
+    cases = _latest_predictions(spark, data_dir).groupBy("case_id").agg(votes)
     pairs = (
         count_by(cases, "votes")
         .select("n", "votes", F.posexplode("votes").alias("place", "b"))

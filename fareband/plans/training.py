@@ -2,12 +2,13 @@
 
 Given a ``data_dir``, a job learns from the table ``coded_offers``; given none, from the training
 table in its output directory. It writes its accuracy to ``accuracy/<model>`` and, on request, the
-model to ``models/<model>`` and the test predictions to ``predictions/<model>``.
+model to ``models/<model>`` and the test predictions, as Parquet or CSV, to ``predictions/<model>``.
 """
 
 import logging
-from dataclasses import replace
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +16,16 @@ from pyspark.sql import functions as F
 from fareband.functions.lots import SAMPLE_SHARE, lot_of
 from fareband.models import catalog
 from fareband.models.catalog import CLASSIFIERS, Classifier
-from fareband.models.holdout import HoldOut, Trial, accuracy
-from fareband.models.trees import FOREST_SEED, FOREST_TREES, MAX_DEPTH, fit_decision_tree, fit_random_forest
+from fareband.models.holdout import HoldOut, Trial, accuracy, report_on_trials
+from fareband.models.trees import FOREST_SEED, FOREST_TREES, MAX_DEPTH, TreeModel, fit_decision_tree, fit_random_forest
 from fareband.plans.preparation import TRAINING_TABLE, run_stages
-from fareband.session import map_concurrently
 from fareband.sources.outputs import OutputDir
 from fareband.sources.tables import OfferSource, frame_of, read_table
 
 log = logging.getLogger(__name__)
 
+Format = Literal["parquet", "csv"]
+
 _SCORE_COLUMNS = "model_name string, n_train bigint, n_test bigint, n_correct bigint, accuracy double"
 
 
@@ -34,10 +36,11 @@ def naive_bayes_job(
     *,
     save_model: bool = False,
     save_predictions: bool = False,
+    prediction_format: Format = "parquet",
 ) -> DataFrame:
     """Train multinomial naive Bayes on 75% of the coded offers; predict the rest, with a confidence."""
-    out = OutputDir(spark, output_dir)
-    return _train_one(catalog.NAIVE_BAYES, out, data_dir, save_model, save_predictions)
+    recorder = _Recorder(OutputDir(spark, output_dir), save_model, save_predictions, prediction_format)
+    return _train_one(catalog.NAIVE_BAYES, data_dir, recorder)
 
 
 def decision_tree_job(
@@ -47,11 +50,13 @@ def decision_tree_job(
     *,
     save_model: bool = False,
     save_predictions: bool = False,
+    prediction_format: Format = "parquet",
     max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """Train a decision tree, by default of depth 30, on 70% of the coded offers; predict the rest."""
     tree = replace(catalog.DECISION_TREE, fit=partial(fit_decision_tree, max_depth=max_depth))
-    return _train_one(tree, OutputDir(spark, output_dir), data_dir, save_model, save_predictions)
+    recorder = _Recorder(OutputDir(spark, output_dir), save_model, save_predictions, prediction_format)
+    return _train_one(tree, data_dir, recorder)
 
 
 def logistic_regression_job(
@@ -61,10 +66,11 @@ def logistic_regression_job(
     *,
     save_model: bool = False,
     save_predictions: bool = False,
+    prediction_format: Format = "parquet",
 ) -> DataFrame:
     """Train multinomial logistic regression on 75% of the coded offers; predict the rest, with chances."""
-    out = OutputDir(spark, output_dir)
-    return _train_one(catalog.LOGISTIC_REGRESSION, out, data_dir, save_model, save_predictions)
+    recorder = _Recorder(OutputDir(spark, output_dir), save_model, save_predictions, prediction_format)
+    return _train_one(catalog.LOGISTIC_REGRESSION, data_dir, recorder)
 
 
 def one_vs_rest_job(
@@ -74,10 +80,11 @@ def one_vs_rest_job(
     *,
     save_model: bool = False,
     save_predictions: bool = False,
+    prediction_format: Format = "parquet",
 ) -> DataFrame:
     """Train one logistic model per price band on 75% of the coded offers; predict the rest."""
-    out = OutputDir(spark, output_dir)
-    return _train_one(catalog.ONE_VS_REST, out, data_dir, save_model, save_predictions)
+    recorder = _Recorder(OutputDir(spark, output_dir), save_model, save_predictions, prediction_format)
+    return _train_one(catalog.ONE_VS_REST, data_dir, recorder)
 
 
 def random_forest_job(
@@ -87,14 +94,15 @@ def random_forest_job(
     *,
     save_model: bool = False,
     save_predictions: bool = False,
+    prediction_format: Format = "parquet",
     trees: int = FOREST_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = FOREST_SEED,
 ) -> DataFrame:
     """Train a forest, by default 50 trees of depth 30, on 70% of the coded offers; predict the rest."""
     fit = partial(fit_random_forest, n_trees=trees, max_depth=max_depth, seed=seed)
-    forest = replace(catalog.RANDOM_FOREST, fit=fit)
-    return _train_one(forest, OutputDir(spark, output_dir), data_dir, save_model, save_predictions)
+    recorder = _Recorder(OutputDir(spark, output_dir), save_model, save_predictions, prediction_format)
+    return _train_one(replace(catalog.RANDOM_FOREST, fit=fit), data_dir, recorder)
 
 
 def train_all_models(
@@ -104,15 +112,37 @@ def train_all_models(
     *,
     save_model: bool = False,
     save_predictions: bool = False,
+    prediction_format: Format = "parquet",
 ) -> DataFrame:
     """Train all five classifiers side by side, from one scan of the offers, and compare their accuracy."""
+    recorder = _Recorder(OutputDir(spark, output_dir), save_model, save_predictions, prediction_format)
+    return report_on_trials(_read_coded(recorder.out, data_dir), recorder.record)
+
+
+def export_model_predictions(
+    spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Hand over all five classifiers' held-out predictions as CSV files, and return what those hold.
+
+    Naive Bayes and logistic regression come with the chance of each band, and the trees with the
+    slots that each row sets. Lists are written as JSON.
+    """
     out = OutputDir(spark, output_dir)
-    holdout = HoldOut.of(_read_coded(out, data_dir), (classifier.train_share for classifier in CLASSIFIERS))
+    with_chances = (catalog.NAIVE_BAYES, catalog.LOGISTIC_REGRESSION)
+    classifiers = [
+        replace(classifier, outputs=("prediction", "probability")) if classifier in with_chances else classifier
+        for classifier in CLASSIFIERS
+    ]
 
-    def train(classifier: Classifier) -> DataFrame:
-        return _record(Trial.run(classifier, holdout), out, save_model, save_predictions)
+    def export(trial: Trial) -> DataFrame:
+        name, rows = trial.classifier.name, trial.answered_rows()
+        probability = F.col("probability") if "probability" in rows.columns else F.lit(None).cast("array<double>")
+        set_slots = F.when(F.lit(isinstance(trial.model, TreeModel)), trial.model.layout.set_slots())
+        lists = probability.alias("probability"), set_slots.alias("set_slots")
+        out.write_csv(f"prediction_exports/{name}", rows.select("row_id", "label", "prediction", *lists))
+        return out.read(f"prediction_exports/{name}").select(F.lit(name).alias("model_name"), "*")
 
-    return reduce(DataFrame.union, map_concurrently(spark, train, CLASSIFIERS))
+    return report_on_trials(_read_coded(out, data_dir), export, classifiers)
 
 
 def raw_offers_to_model_scores(
@@ -141,29 +171,37 @@ def _read_coded(out: OutputDir, data_dir: str | None) -> DataFrame:
     return out.read(TRAINING_TABLE).withColumnRenamed("id", "row_id").withColumn("lot", lot_of("row_id", draw=1))
 
 
-def _train_one(
-    classifier: Classifier, out: OutputDir, data_dir: str | None, save_model: bool, save_predictions: bool
-) -> DataFrame:
-    trial = Trial.run(classifier, HoldOut.of(_read_coded(out, data_dir), [classifier.train_share]))
-    _record(trial, out, save_model, save_predictions)
+@dataclass(frozen=True)
+class _Recorder:
+    """What to keep of a trial, and where."""
+
+    out: OutputDir
+    save_model: bool
+    save_predictions: bool
+    prediction_format: Format
+
+    def record(self, trial: Trial) -> DataFrame:
+        """Store what a trial found, and return its line of the accuracy table."""
+        name, n_correct = trial.classifier.name, trial.count_correct()
+        score = (name, trial.n_train, trial.n_test, n_correct, accuracy(n_correct, trial.n_test))
+        log.info("%s: %d training rows, %d test rows, %d right, accuracy %s", *score)
+        line = frame_of(self.out.spark, [score], _SCORE_COLUMNS)
+        self.out.write_csv(f"accuracy/{name}", line)
+        if self.save_model:
+            with self.out.new_version(f"models/{name}") as folder:
+                trial.model.save(self.out.spark, folder)
+        if self.save_predictions:
+            publish = self.out.write_csv if self.prediction_format == "csv" else self.out.publish_parquet
+            publish(f"predictions/{name}", trial.predictions())
+        return line
+
+
+def _train_one(classifier: Classifier, data_dir: str | None, recorder: _Recorder) -> DataFrame:
+    trial = Trial.run(classifier, HoldOut.of(_read_coded(recorder.out, data_dir), [classifier.train_share]))
+    recorder.record(trial)
     return trial.predictions()
 
 
-def _record(trial: Trial, out: OutputDir, save_model: bool, save_predictions: bool) -> DataFrame:
-    """Store what a trial found, and return its line of the accuracy table."""
-    name, n_correct = trial.classifier.name, trial.count_correct()
-    score = (name, trial.n_train, trial.n_test, n_correct, accuracy(n_correct, trial.n_test))
-    log.info("%s: %d training rows, %d test rows, %d right, accuracy %s", *score)
-    line = frame_of(out.spark, [score], _SCORE_COLUMNS)
-    out.write_csv(f"accuracy/{name}", line)
-    if save_model:
-        with out.new_version(f"models/{name}") as folder:
-            trial.model.save(out.spark, folder)
-    if save_predictions:
-        out.write(f"predictions/{name}", trial.predictions())
-    return line
-
-
 JOBS = (
     naive_bayes_job,
     decision_tree_job,
@@ -171,5 +209,6 @@ JOBS = (
     one_vs_rest_job,
     random_forest_job,
     train_all_models,
+    export_model_predictions,
     raw_offers_to_model_scores,
 )

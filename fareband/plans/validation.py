@@ -21,7 +21,7 @@ from fareband.models.tree_nodes import predict_by_depth
 from fareband.models.trees import fit_decision_tree
 from fareband.operators.encoding import Encoding
 from fareband.plans.training import read_coded_offers
-from fareband.schemas import CODE_COLUMNS, FEATURE_COLUMNS
+from fareband.schemas import FEATURE_COLUMNS
 from fareband.sources.tables import frame_of, read_offers
 
 # Each guessing rule, and the columns in which training rows must match a test row to have a say.
@@ -99,8 +99,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     saved = Encoding.load(spark, data_dir)
     encoding = Encoding(saved.codes.renumbered(), saved.cuts)
-    widths = {CODE_COLUMNS[column]: n_codes for column, n_codes in encoding.codes.next_codes().items()}
-    layout = SlotLayout({**widths, "duration_buckets": saved.cuts.n_bands("duration")})
+    layout = SlotLayout.for_all_codes(encoding)
     offers = read_offers(spark, data_dir).where(is_priced() & is_finite("duration") & is_filled("insert_date"))
     tally = Tally.of(encoding.apply(offers), F.unix_date(F.trunc(utc_date("insert_date"), "month")), layout)
 

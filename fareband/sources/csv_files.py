@@ -2,10 +2,10 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from fareband.sources.files import Files
 
@@ -21,8 +21,8 @@ _UNUSED_TEXT = uuid.uuid4().hex
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files. Null is an empty field and empty text is ``""``."""
-    frame.write.options(
+    """Write a new folder of CSV files. Null is an empty field, empty text is ``""``, and a list is JSON."""
+    frame.withColumns({field.name: F.to_json(field.name) for field in _lists(frame.schema)}).write.options(
         **_DIALECT,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
@@ -36,11 +36,14 @@ def read_csv(
     spark: SparkSession, folder: str, schema: StructType, *, empty_as_null: bool = False
 ) -> DataFrame:
     """Read what ``write_csv`` wrote. A damaged record fails the job."""
+    lists = _lists(schema)
+    flat = StructType([StructField(field.name, StringType()) if field in lists else field for field in schema])
     return (
-        spark.read.schema(schema)
+        spark.read.schema(flat)
         .options(**_DIALECT, lineSep="\n", multiLine=True, mode="FAILFAST")
         .option("nullValue", "" if empty_as_null else _UNUSED_TEXT)
         .csv(folder)
+        .withColumns({field.name: F.from_json(field.name, field.dataType) for field in lists})
     )
 
 
@@ -71,6 +74,10 @@ def name_below(spark: SparkSession, path: str) -> Column:
     return F.array_join(F.slice(parts, -n_below, n_below), "/")
 
 
+def _lists(schema: StructType) -> list[StructField]:
+    return [field for field in schema if isinstance(field.dataType, ArrayType)]
+
+
 def _line_text() -> Column:
     return F.regexp_replace("value", r"\r\z", "").alias("line_text")
 

@@ -4,8 +4,8 @@ Every write makes a numbered version of an output, whose manifest is written las
 its newest version with a manifest. So a run that dies leaves the earlier result in force, and a
 half-written result is never read.
 
-What is handed over to people and other programs, CSV files and charts, is *published*: the version
-in force lies at the fixed path ``<name>``, and the others under ``_history/<name>``. Tables that the
+What is handed over to people and other programs, such as CSV files, is *published*: the version in
+force lies at the fixed path ``<name>``, and the others under ``_history/<name>``. Tables that the
 jobs keep for themselves stay where they were written, as in ``offers/v000002``, so that a job can
 read the table that it is replacing. Nothing that another run wrote is ever deleted.
 """
@@ -106,6 +106,10 @@ class OutputDir:
         with self.publishing(name, format="csv", schema=frame.schema.jsonValue(), **notes) as folder:
             write_csv(frame, folder)
 
+    def publish_parquet(self, name: str, frame: DataFrame) -> None:
+        with self.publishing(name, format="parquet", schema=frame.schema.jsonValue()) as folder:
+            frame.write.parquet(folder)
+
     def write_text(self, name: str, file_name: str, text: str, **notes: Any) -> None:
         """Publish one small text file."""
         with self.publishing(name, **notes) as folder:

@@ -8,7 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fareband.plans.csv_exchange import INGESTED, export_offers_csv, ingest_offer_csv, quarantine_offer_csv, read_records
+from fareband.plans.csv_exchange import (
+    INGESTED,
+    export_offers_csv,
+    ingest_offer_csv,
+    quarantine_offer_csv,
+    read_records,
+)
 from fareband.plans.preparation import RECORD_COUNTS, SAMPLE, clean_and_sample_offers, raw_csv_to_clean_sample
 from fareband.schemas import OFFER_COLUMNS, RAW_OFFER
 from fareband.sources.outputs import OutputDir
@@ -110,7 +116,8 @@ def test_every_record_of_every_source_is_accounted_for(spark, tmp_path):
         (tmp_path / "in" / folder / "offers.csv").write_text("\n".join([HEADER, *lines]))
     records, out = raw_csv_to_clean_sample(spark, f"{tmp_path}/in", tmp_path), OutputDir(spark, tmp_path)
 
-    assert rows_of(records.where("source = 'north'").select("outcome", "id")) == [("bad", None), ("clean", 1), ("dropped", 1)]
+    north = records.where("source = 'north'").select("outcome", "id")
+    assert rows_of(north) == [("bad", None), ("clean", 1), ("dropped", 1)]
     counts = rows_of(out.read(RECORD_COUNTS))
     assert [row[:4] for row in counts] == [("north", 1, 1, 1), ("south", 0, 0, 2_000)]
     assert counts[0][4] + counts[1][4] == out.read(SAMPLE).count() == pytest.approx(100, abs=40)

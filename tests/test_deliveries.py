@@ -74,7 +74,7 @@ def test_a_delivery_writes_no_more_rows_than_it_brings(spark, tmp_path):
 def test_twenty_deliveries_leave_a_few_layers(spark, tmp_path):
     table = LayeredTable.latest(OutputDir(spark, tmp_path), "versions")
     for number in range(20):
-        rows = spark.range(number, 30, numPartitions=1).withColumns({"insert_date": F.lit(0), "feed_seq": F.lit(number)})
+        rows = spark.range(number, 30, 1, 1).withColumns({"insert_date": F.lit(0), "feed_seq": F.lit(number)})
         table = table.with_layer(rows, weight=30 - number)
         assert len(table.layers()) <= 5
     assert rows_of(table.current().select("id", "feed_seq")) == [(id, min(id, 19)) for id in range(30)]

@@ -38,7 +38,8 @@ def test_a_rerun_replaces_the_export_at_one_fixed_path(spark, tmp_path):
     for ids in (range(5), range(3), range(7, 9)):
         export_offers_csv(spark, write_tables(tmp_path / "in", ticket_offers=map(offer, ids)), tmp_path)
         files = (tmp_path / "offers_csv").rglob("*.csv")
-        assert sorted(int(row["id"]) for path in files for row in csv.DictReader(path.read_text().split("\n"))) == [*ids]
+        records = (record for path in files for record in csv.DictReader(path.read_text().splitlines()))
+        assert sorted(int(record["id"]) for record in records) == list(ids)
     assert sorted(path.name for path in (tmp_path / "_history" / "offers_csv").iterdir()) == ["v000001", "v000002"]
 
 
