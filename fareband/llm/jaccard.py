@@ -1,18 +1,15 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by prefix trees.
 
-1. All shingles are counted. One that only a single set holds can add to no overlap, and is dropped. Shingles that
-   the very same sets hold, such as those of a quoted passage, merge into one *token*, weighted by their number.
-2. A set's *profile* is its size and its tokens, rarest first. Sets of one profile are interchangeable, so copies,
-   and pages that differ only in words of their own, are joined once.
-3. Similar profiles meet in a token of both their prefixes. Profiles go to the *groups* that own their prefix
-   tokens, large groups are cut into blocks, and each pair of blocks is joined through a prefix tree.
+1. Sets are reduced to profiles of globally ordered, weighted tokens; see ``shingle_profiles``.
+2. Similar profiles meet in a token of both their prefixes. Profiles go to the *groups* that own their prefix
+   tokens, and a task joins a group with itself through a prefix tree.
+3. A group too large for one task is a *crowd*. Those of its profiles that are known to be linked, by a pass that
+   takes linear time, get one *label* and are not compared with each other. All other pairs meet, block by block.
 4. A task reports one link per profile and how many it found, never the pairs, and components are contracted.
-
-Shingles and sets are told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,28 +17,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareband.functions.values import total
-from fareband.llm.arrays import mixed, offsets_of, parcels, runs, text_slices, unpacked
 from fareband.llm.components import connected_components
 from fareband.llm.prefix_tree import TokenSets, is_similar, similar_sets
-from fareband.llm.staging import attach, bucket_count, store
-from fareband.llm.words import LOWER_CASE, Words
+from fareband.llm.shingle_profiles import profile_sets
+from fareband.llm.staging import attach, store
 from fareband.operators.sizing import Measured
 
-_BATCH_BYTES = 4 * 1024**2
-_SHINGLES_PER_BUCKET = 1_500_000
 _PROFILES_PER_GROUP = 256
 # A profile with more tokens than this fills more than one place in a block.
 _TOKENS_PER_PLACE = 256
 
 
-def jaccard_join(docs: DataFrame, n_words: int = 5, percent: int = 75, *, block_size: int = 2048) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, n_words: int = 5, percent: int = 75, *, count_links: bool = True, block_size: int = 1024
+) -> DataFrame:
     """One row per row of ``docs``: ``(doc_id, n_shingles, component_id, n_links)``.
 
     ``docs`` needs an integer ``doc_id`` and a ``text``; other columns are ignored. Words lie between ASCII white
     space, with A-Z in lower case. A document's set holds its distinct runs of ``n_words`` words, or all its words
     as one element if it has fewer. Two documents link when their sets' Jaccard similarity is at least ``percent``.
     ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the rows linked directly.
-    ``block_size`` bounds the profiles on each side of a task and never changes the result.
+
+    In a crowd of texts whose similarities lie around the threshold, counting means comparing them all. Without
+    ``count_links`` that is spared, and the last column left out. ``block_size`` bounds the profiles on each side of
+    a task and never changes the result.
 
     A null or blank text has an empty set and links with nothing. Texts of any length are read whole. Every row is
     a document of its own, so repeated rows link with each other. A row with a null id links like any other but
@@ -49,18 +48,15 @@ def jaccard_join(docs: DataFrame, n_words: int = 5, percent: int = 75, *, block_
     """
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("n_words must be at least 1, and percent between 1 and 100.")
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    members = store(_name_sets(texts, n_words)).frame
-    n_buckets = bucket_count(docs, members.agg(total("n_shingles")).first()[0], _SHINGLES_PER_BUCKET)
-    sets = _profiled_sets(members, _shared_tokens(texts, n_words, n_buckets), percent).frame
-    profiles = _distinct_profiles(sets)
-    matches = store(_join_profiles(profiles, percent, block_size)).frame
-    return attach(members, _outcomes(sets, profiles, matches, percent), ["set_key"], "left").select(
+    members, sets, profiles = profile_sets(docs, n_words, percent)
+    matches = store(_matches(profiles, percent, block_size, count_links)).frame
+    joined = attach(members, _outcomes(sets, profiles, matches, percent), ["set_key"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 75) -> DataFrame:
@@ -69,145 +65,39 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 75) -
     The id decides: rows that share one all stay if any of them leads a component, and rows without one stay.
     """
     leads = (F.col("component_id") == F.col("doc_id")).alias("leads")
-    verdicts = jaccard_join(docs, n_words, percent).select("doc_id", leads).groupBy("doc_id")
+    verdicts = jaccard_join(docs, n_words, percent, count_links=False).select("doc_id", leads).groupBy("doc_id")
     followers = store(verdicts.agg(F.max("leads").alias("leads")).where(~F.col("leads")).select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return attach(rows, followers, ["doc_id"], "left_anti").select("row.*")
 
 
-def _shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' sets end to end, their sizes, and a key for each that equal sets share."""
-    words = Words.of(texts, LOWER_CASE)
-    n_windows = np.maximum(words.counts - n_words + 1, 0)
-    short = np.flatnonzero((words.counts > 0) & (n_windows == 0))
-    shingles = np.insert(words.windows(n_words)[1], offsets_of(n_windows)[short], words.sequence_hashes(short))
-    n_windows[short] = 1
-    for own in np.split(shingles, offsets_of(n_windows)[1:-1]):
-        own.sort()
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), n_windows)
-    distinct, _ = runs(owners, shingles)
-    shingles, sizes = shingles[distinct], np.bincount(owners[distinct], minlength=len(texts))
-    keys = np.zeros(len(texts), np.uint64)
-    keys[sizes > 0] = mixed(np.add.reduceat(shingles, offsets_of(sizes)[:-1][sizes > 0]))
-    return shingles, sizes, keys.view(np.int64)
-
-
-def _name_sets(texts: DataFrame, n_words: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_key)``, without a key for the empty set."""
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], _BATCH_BYTES):
-                _, sizes, keys = _shingle_sets(batch["text"][rows], n_words)
-                set_keys = pa.array(keys, mask=sizes == 0)
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "n_shingles": sizes, "set_key": set_keys})
-
-    return texts.mapInArrow(name, "doc_id bigint, n_shingles bigint, set_key bigint")
-
+def _matches(profiles: Measured, percent: int, block_size: int, count_links: bool) -> DataFrame:
+    """Rows of ``(profile, root, n_links)``: a profile of the same component, and a part of the profile's links."""
+    visits = _visits(profiles, percent)
+    sizes = visits.groupBy("group").agg(F.count("*").alias("n_profiles"), F.sum("places").alias("n_places"))
+    crowds = store(sizes.where(F.col("n_places") > block_size))
+    if not crowds.n_bytes:
+        return _join_blocks(_in_blocks(visits, F.lit(0), F.lit(1), F.lit(1)), profiles, percent)
 
-def _shared_tokens(texts: DataFrame, n_words: int, n_buckets: int) -> DataFrame:
-    """``(set_key, token, frequency, weight)`` for the tokens that several sets hold, possibly repeated.
-
-    A batch posts each of its shingles once, for a *holder*: the sum of the keys of its sets that have it. However
-    common a shingle is, its bucket thus gets one posting per batch. Who belongs to a holder travels alongside.
-    """
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], _BATCH_BYTES):
-                yield _postings(*_shingle_sets(batch["text"][rows], n_words), n_buckets)
-
-    postings = texts.select("text").mapInArrow(post, "address bigint, holders binary, items binary, n_sets binary")
-    fields = "holder bigint, item bigint, frequency bigint, weight bigint"
-    partial = postings.groupBy("address").applyInArrow(_merge_postings, fields)
-    facts = store(partial.groupBy("holder", "item", "frequency").agg(F.sum("weight").alias("weight")))
-    is_membership = F.col("frequency") == 0
-    memberships = facts.narrowed(facts.frame.where(is_membership).select("holder", F.col("item").alias("member")))
-    held = attach(facts.frame.where(~is_membership), memberships, ["holder"], "left")
-    set_key = F.coalesce("member", "holder")
-    return held.select(set_key.alias("set_key"), F.col("item").alias("token"), "frequency", "weight")
-
-
-def _postings(shingles: np.ndarray, sizes: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """Parcels of ``(holder, shingle, number of sets)``, and of ``(holder, set key, 0)`` for holders of several."""
-    is_first_copy = np.zeros(len(keys), bool)
-    is_first_copy[np.unique(keys, return_index=True)[1]] = True
-    shingles, owners = shingles[np.repeat(is_first_copy, sizes)], np.repeat(keys, sizes * is_first_copy)
-
-    order = np.argsort(shingles)
-    starts, lengths = runs(shingles[order])
-    sums = np.add.reduceat(owners[order], starts)
-    # Left in the order of the texts, equal holders lie together and the shuffle compresses them away.
-    holders, n_sets = np.zeros_like(owners), np.zeros(len(owners), np.uint16)
-    holders[order[starts]], n_sets[order[starts]] = sums, lengths
-    posted = n_sets > 0
-
-    shared = np.flatnonzero(lengths > 1)
-    is_listed = np.zeros(len(starts), bool)
-    is_listed[shared[np.unique(sums[shared], return_index=True)[1]]] = True
-    listed, members = np.repeat(sums, lengths * is_listed), owners[order[np.repeat(is_listed, lengths)]]
-    packed = parcels(
-        np.concatenate([shingles[posted], listed.view(np.uint64)]) % np.uint64(n_buckets),
-        holders=np.concatenate([holders[posted], listed]),
-        items=np.concatenate([shingles[posted].view(np.int64), members]),
-        n_sets=np.concatenate([n_sets[posted], np.zeros(len(members), np.uint16)]),
-    )
-    return pa.record_batch(packed)
-
-
-def _merge_postings(bucket: pa.Table) -> pa.Table:
-    """``(holder, token, frequency, weight)`` for a bucket's shared shingles. Memberships pass with frequency 0."""
-    holders, items = unpacked(bucket["holders"], np.int64), unpacked(bucket["items"], np.int64)
-    n_sets = unpacked(bucket["n_sets"], np.uint16)
-    memberships, postings = np.flatnonzero(n_sets == 0), np.flatnonzero(n_sets)
-
-    postings = postings[np.argsort(items[postings])]
-    _, lengths = runs(items[postings])
-    postings = postings[np.repeat(lengths > 1, lengths) | (n_sets[postings] > 1)]
-    # Copies of a text in several batches post the same holder, which must count once.
-    postings = postings[np.unique(items[postings] ^ holders[postings], return_index=True)[1]]
-    postings = postings[np.argsort(items[postings])]
-    starts, lengths = runs(items[postings])
-    frequencies = np.repeat(np.add.reduceat(n_sets[postings], starts, dtype=np.int64), lengths)
-    tokens = np.repeat(np.add.reduceat(holders[postings], starts), lengths)
-
-    is_shared = frequencies > 1
-    facts = {
-        "holder": np.concatenate([holders[postings[is_shared]], holders[memberships]]),
-        "item": np.concatenate([tokens[is_shared], items[memberships]]),
-        "frequency": np.concatenate([frequencies[is_shared], np.zeros_like(memberships)]),
-    }
-    counted = pa.table(facts).group_by(list(facts), use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "weight"})
-
-
-def _profiled_sets(members: DataFrame, tokens: DataFrame, percent: int) -> Measured:
-    """The sets that may have links: those of several rows, and those with enough shared weight for a profile."""
-    tokens = tokens.select("set_key", F.struct("frequency", "token", "weight").alias("entry"))
-    rows = members.where(F.col("set_key").isNotNull()).unionByName(tokens, allowMissingColumns=True)
-    sets = rows.groupBy("set_key").agg(
-        F.max("n_shingles").alias("size"),
-        F.count("n_shingles").alias("n_copies"),
-        F.min("doc_id").alias("first_id"),
-        F.sort_array(F.collect_set("entry")).alias("entries"),
-    )
-    sets = sets.withColumn("shared", F.aggregate("entries.weight", F.lit(0).cast("bigint"), lambda a, b: a + b))
-    has_profile = 100 * F.col("shared") >= percent * F.col("size")
-    profiled = sets.where(has_profile | (F.col("n_copies") > 1)).withColumns(
-        {
-            "profile": F.when(has_profile, F.xxhash64("size", "entries.token")),
-            "tokens": F.col("entries.token"),
-            "frequencies": F.col("entries.frequency"),
-            "weights": F.col("entries.weight").cast("array<int>"),
-        }
-    )
-    return store(profiled.drop("entries"))
+    crowded = attach(visits, crowds, ["group"])
+    find_linked = _cliques if count_links else partial(_linked_to_first_block, block_size=block_size)
+    linked = store(find_linked(crowded, profiles, percent))
+    labelled = attach(visits, linked, ["profile"], "left").withColumn("label", F.coalesce("root", "profile"))
+    return _join_blocks(_around_main_labels(labelled, crowds, block_size), profiles, percent).unionByName(linked.frame)
 
 
-def _distinct_profiles(sets: DataFrame) -> Measured:
-    alike = [F.first(name).alias(name) for name in ("size", "shared", "tokens", "frequencies", "weights")]
-    profiles = sets.where(F.col("profile").isNotNull()).groupBy("profile")
-    return store(profiles.agg(F.sum("n_copies").alias("n_rows"), *alike))
+def _visits(profiles: Measured, percent: int) -> DataFrame:
+    """``(group, profile, label, places, owned)``: where each profile goes, and its prefix tokens at home there."""
+    n_bundles = math.ceil(profiles.frame.count() / _PROFILES_PER_GROUP) or 1
+    places = F.ceil(F.size("tokens") / _TOKENS_PER_PLACE).alias("places")
+    prefixes = profiles.frame.select("profile", places, F.explode(_prefix(percent)).alias("token"))
+    tokens = prefixes.groupBy("token").agg(F.min("profile").alias("first"), F.count("*").alias("n"))
+    # A token is at home with its first profile, so near copies meet in a few groups and not in one per token.
+    # Rare tokens share their groups, so that no task is spent on two profiles.
+    group = F.when(F.col("n") > _PROFILES_PER_GROUP, F.col("first")).otherwise(F.pmod("first", F.lit(n_bundles)))
+    homes = store(tokens.where(F.col("n") > 1).select("token", group.alias("group")))
+    visits = attach(prefixes, homes, ["token"]).groupBy("group", "profile", "places")
+    return store(visits.agg(F.collect_list("token").alias("owned"))).frame.withColumn("label", F.col("profile"))
 
 
 def _prefix(percent: int) -> Column:
@@ -221,34 +111,69 @@ def _prefix(percent: int) -> Column:
     return F.slice("tokens", 1, F.aggregate("weights", start, advance)["length"])
 
 
-def _join_profiles(profiles: Measured, percent: int, block_size: int) -> DataFrame:
-    """``(profile, root, n_links)`` from every task in which a profile found links."""
-    n_groups = math.ceil(profiles.frame.count() / _PROFILES_PER_GROUP) or 1
-    places = F.ceil(F.size("tokens") / _TOKENS_PER_PLACE).alias("places")
-    prefixes = profiles.frame.select("profile", places, F.explode(_prefix(percent)).alias("token"))
-    # Tokens belong to the group of their first profile. Near copies thus meet in a few groups, not in one per token.
-    homes = prefixes.groupBy("token").agg(F.pmod(F.min("profile"), F.lit(n_groups)).alias("group"), F.count("*"))
-    homes = store(homes.toDF("token", "group", "n").where(F.col("n") > 1).drop("n"))
-    visits = attach(prefixes, homes, ["token"]).groupBy("group", "profile", "places")
-    visits = store(visits.agg(F.collect_list("token").alias("owned"))).frame
-    groups = store(visits.groupBy("group").agg(F.ceil(F.sum("places") / block_size).alias("n_blocks")))
-
-    cells = (
-        attach(attach(visits, groups, ["group"]), profiles, ["profile"])
-        .withColumn("block", F.pmod(F.xxhash64("profile"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+def _cliques(crowded: DataFrame, profiles: Measured, percent: int) -> DataFrame:
+    """Matches of the profiles that hold so much of their crowd's common tokens that any two of them must link."""
+    members = attach(crowded.select("group", "profile", "n_profiles"), profiles, ["profile"])
+    member = ("group", "n_profiles", "profile", "size", "n_rows")
+    held = members.select(*member, F.inline(F.arrays_zip("tokens", "weights")).alias("token", "weight"))
+    counts = held.groupBy("group", "n_profiles", "token", "weight").count()
+    common = store(counts.where(2 * F.col("count") > F.col("n_profiles")).select("group", "token", "weight"))
+    wholes = store(common.frame.groupBy("group").agg(F.sum("weight").alias("whole")))
+
+    parts = attach(held, common, ["group", "token"], "left_semi").groupBy(*member).agg(F.sum("weight").alias("part"))
+    least_overlap = 2 * F.col("part") - F.col("whole")
+    close = attach(parts, wholes, ["group"]).where(is_similar(least_overlap, F.col("size"), F.col("size"), percent))
+    # Links must be counted once, so a profile joins only the clique of its largest crowd.
+    largest = F.max_by("group", F.struct("n_profiles", "group")).alias("group")
+    joined = store(close.groupBy("profile", "n_rows").agg(largest)).frame
+    cliques = store(joined.groupBy("group").agg(F.min("profile").alias("root"), F.sum("n_rows").alias("n_all")))
+    n_links = (F.col("n_all") - F.col("n_rows")).alias("n_links")
+    return attach(joined, cliques, ["group"]).select("profile", "root", n_links)
+
+
+def _linked_to_first_block(crowded: DataFrame, profiles: Measured, percent: int, block_size: int) -> DataFrame:
+    """The components that emerge when each crowd is joined with just one of its blocks, as matches without counts."""
+    n_blocks = F.ceil(F.col("n_places") / block_size)
+    found = _join_blocks(_in_blocks(crowded, _one_of(n_blocks), F.lit(1), n_blocks), profiles, percent)
+    return _components(found).select("profile", F.col("component").alias("root"), F.lit(0).alias("n_links"))
+
+
+def _around_main_labels(visits: DataFrame, crowds: Measured, block_size: int) -> DataFrame:
+    """Blocks in which the profiles of each crowd's commonest label meet all others, but not one another."""
+    labels = attach(visits, crowds, ["group"]).groupBy("group", "label").agg(F.sum("places").alias("places"))
+    layouts = labels.groupBy("group").agg(
+        F.max_by("label", "places").alias("main"),
+        F.ceil(F.max("places") / block_size).alias("n_closed"),
+        F.ceil((F.sum("places") - F.max("places")) / block_size).alias("n_open"),
     )
+    laid_out = attach(visits, store(layouts), ["group"], "left").fillna({"n_closed": 0, "n_open": 1})
+    n_open, n_closed = F.col("n_open"), F.col("n_closed")
+    block = F.when(F.col("label") == F.col("main"), n_open + _one_of(n_closed)).otherwise(_one_of(n_open))
+    return _in_blocks(laid_out.where(n_open > 0), block, n_open, n_open + n_closed)
+
 
+def _one_of(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("profile", "group"), F.greatest(n_blocks, F.lit(1)))
+
+
+def _in_blocks(visits: DataFrame, block: Column, n_open: Column, n_blocks: Column) -> DataFrame:
+    """Repeat visits for each pair ``(low, high)`` of their group's blocks with ``low`` below ``n_open``."""
+    others = F.sequence(F.lit(0), F.when(block < n_open, n_blocks).otherwise(n_open) - 1)
+    paired = visits.select("group", "profile", "label", "owned", block.alias("block"), F.explode(others).alias("other"))
+    return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
+def _join_blocks(paired: DataFrame, profiles: Measured, percent: int) -> DataFrame:
     def join(cell: pa.Table) -> pa.Table:
         return _join_cell(cell, percent)
 
-    return cells.groupBy("group", "low", "high").applyInArrow(join, "profile bigint, root bigint, n_links bigint")
+    cells = attach(paired, profiles, ["profile"]).groupBy("group", "low", "high")
+    return cells.applyInArrow(join, "profile bigint, root bigint, n_links bigint")
 
 
 def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
-    """Join the profiles of a group's block ``low`` with those of its block ``high``."""
-    profiles, n_rows, blocks = (cell[name].to_numpy() for name in ("profile", "n_rows", "block"))
+    """Join the profiles of a group's block ``low`` with those of its block ``high`` that have another label."""
+    profiles, labels, n_rows, blocks = (cell[name].to_numpy() for name in ("profile", "label", "n_rows", "block"))
     low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
     indexed, probes = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     roots, n_links = np.arange(len(cell)), np.zeros(len(cell), np.int64)
@@ -256,6 +181,7 @@ def _join_cell(cell: pa.Table, percent: int) -> pa.Table:
         sets, weights, owned = _numbered_tokens(cell)
         for found, similar in similar_sets(sets.take(indexed), sets.take(probes), weights, owned, percent):
             row, partners = indexed[found], probes[similar[similar > found] if low == high else similar]
+            partners = partners[labels[partners] != labels[row]]
             n_links[row] += n_rows[partners].sum()
             n_links[partners] += n_rows[row]
             if (roots[partners] != roots[row]).any():
@@ -275,12 +201,15 @@ def _numbered_tokens(cell: pa.Table) -> tuple[TokenSets, np.ndarray, np.ndarray]
     return sets, weights[examples[order]], np.isin(distinct[order], owned)
 
 
+def _components(matches: DataFrame) -> DataFrame:
+    return connected_components(matches.select("profile", "root").toDF("a", "b")).toDF("profile", "component")
+
+
 def _outcomes(sets: DataFrame, profiles: Measured, matches: DataFrame, percent: int) -> Measured:
     """``(set_key, component_id, n_links)`` from links between profiles, within a profile, and between copies."""
-    components = connected_components(matches.select(F.col("profile").alias("a"), F.col("root").alias("b")))
     closed = profiles.frame.where(is_similar(F.col("shared"), F.col("size"), F.col("size"), percent))
     findings = (
-        components.withColumnRenamed("node", "profile")
+        _components(matches)
         .unionByName(matches.drop("root"), allowMissingColumns=True)
         .unionByName(closed.select("profile", F.col("n_rows").alias("n_alike")), allowMissingColumns=True)
         .groupBy("profile")
