@@ -6,7 +6,7 @@ A job's keyword-only parameters become its options, and its docstring its help.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -69,10 +69,11 @@ def all_jobs() -> dict[str, Job]:
     return {job.__name__: job for module in _JOB_MODULES for job in module.JOBS}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job and preview its result. A job that stores nothing itself has its result stored by name."""
-    options = vars(_build_parser().parse_args(arguments))
-    job, preview_rows = all_jobs()[options.pop("job")], options.pop("show")
+    jobs = jobs or all_jobs()
+    options = vars(_build_parser(jobs).parse_args(arguments))
+    job, preview_rows = jobs[options.pop("job")], options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fareband").setLevel(logging.INFO)
 
@@ -87,10 +88,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(preview_rows)
 
 
-def _build_parser() -> argparse.ArgumentParser:
+def _build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fareband", description="Run one of the jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
