@@ -66,7 +66,8 @@ def deduce_templates(pages: DataFrame, *, min_pages: int = 4, min_share: float =
     classes = store(_equivalence_classes(outlines, min_pages, min_share))
 
     tried = attach(outlines.select("host", "sequence"), _by_host(classes), ["host"])
-    misfits = tried.mapInArrow(_count_misfits, "class_id bigint, n bigint").groupBy("class_id").agg(F.sum("n").alias("n"))
+    reports = tried.mapInArrow(_count_misfits, "class_id bigint, n bigint")
+    misfits = reports.groupBy("class_id").agg(F.sum("n").alias("n"))
     judged = classes.frame.join(misfits, "class_id", "left").fillna({"n": 0})
     return _by_host(store(judged.where(F.col("n") <= _TOLERATED_MISFITS * F.col("n_pages")).drop("n")))
 
@@ -107,7 +108,7 @@ def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float)
     members = F.sort_array(F.collect_list(F.struct("rank", "token", "size")))
     # Texts that go together without any markup of their own are an article that several pages carry.
     anchored = classes.agg(members.alias("members"), F.max("is_markup").alias("has_markup")).where("has_markup")
-    return anchored.select("host", *_CLASS, F.col("members.token").alias("tokens"), F.col("members.size").alias("sizes"))
+    return anchored.withColumns({"tokens": F.col("members.token"), "sizes": F.col("members.size")}).drop("members")
 
 
 def _by_host(classes: Measured) -> Measured:

@@ -92,9 +92,10 @@ def _units() -> Column:
     """``(unit, number, words)`` for all that is looked up. A text's only paragraph is the text itself."""
 
     def numbered(unit: str, texts: Column) -> Column:
-        return F.transform(
-            texts, lambda words, number: F.struct(F.lit(unit).alias("unit"), number.alias("number"), words.alias("words"))
-        )
+        def describe(words: Column, number: Column) -> Column:
+            return F.struct(F.lit(unit).alias("unit"), number.alias("number"), words.alias("words"))
+
+        return F.transform(texts, describe)
 
     paragraphs = F.when(F.size("paragraphs") > 1, F.col("paragraphs")).otherwise(F.array())
     return F.concat(

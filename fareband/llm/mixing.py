@@ -53,7 +53,8 @@ def quality_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Rows of ``labels`` that are not toxic and have no quality say nothing, and repeated ones count once.
     """
-    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    by_quality = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    domain = F.when(F.col("toxic") == 1, "toxic").otherwise(by_quality)
     known = store(labels.select("doc_id", domain.alias("label")).dropna().distinct())
     return attach(docs.select("doc_id", "text"), known, ["doc_id"]).drop("doc_id")
 

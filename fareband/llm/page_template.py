@@ -23,7 +23,7 @@ class Slot(NamedTuple):
 
 
 class Template:
-    """Equivalence classes, each with ``class_id``, ``n_pages``, whether it ``repeats``, ``tokens`` and their ``sizes``."""
+    """Equivalence classes, each with ``class_id``, ``n_pages``, ``repeats``, ``tokens`` and their ``sizes``."""
 
     def __init__(self, classes: Iterable[Mapping] | None):
         self.classes = {known["class_id"]: known for known in classes or ()}

@@ -129,7 +129,8 @@ def _postings(shard: int, words: Words, window: int, n_buckets: int) -> pa.Recor
     order = np.argsort(prints)
     firsts, counts = runs(prints[order])
     distinct, sums = prints[order[firsts]], np.add.reduceat(marks[starts[order]], firsts) % _MARK_PRIME
-    packed = parcels(distinct >> 32, prints=distinct.astype(np.uint32), marks=sums.astype(np.uint32), repeats=counts > 1)
+    low_bits, sums = distinct.astype(np.uint32), sums.astype(np.uint32)
+    packed = parcels(distinct >> 32, prints=low_bits, marks=sums, repeats=counts > 1)
     return pa.record_batch(packed | {"shard": np.full(len(packed["address"]), shard)})
 
 
