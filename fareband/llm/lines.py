@@ -1,7 +1,7 @@
 """Removing repeated and nearly repeated lines from a corpus, in DataFrame operations alone.
 
 1. Every line is normalised, and known from then on by its *form*, a 64-bit hash of its words, and by the SimHash
-   of those words, each weighted by its length. All further search is on distinct forms, so a hot line is one row.
+   of its distinct words, weighted by length. All further search is on distinct forms, so a hot line is one row.
 2. Forms whose signatures agree on enough pigeonhole blocks share a *bucket*.
 3. Each form is compared with its bucket's commonest one. Only forms that are then still apart from the bucket's
    largest group are compared with the rest, so a crowd of similar lines costs no more than its size.
@@ -116,7 +116,7 @@ def _signed_lines(texts: DataFrame) -> DataFrame:
     can_vote = (F.octet_length("line") <= MAX_WEIGHT).cast("int")
     lines = lines.select(*_PLACE, can_vote.alias("can_vote"), normalised_words(F.col("line")).alias("words"))
     lines = lines.withColumns({"form": F.xxhash64("words"), "n_words": F.size("words")})
-    words = lines.select(*_PLACE, "form", "n_words", "can_vote", F.explode_outer("words").alias("word"))
+    words = lines.select(*_PLACE, "form", "n_words", "can_vote", F.explode_outer(F.array_distinct("words")).alias("word"))
     weight = F.shiftright(F.octet_length("word") + 1, 1) * F.col("can_vote")
     features = words.where(F.col("word").isNotNull()).withColumns({"hash": F.xxhash64("word"), "weight": weight})
     return with_simhash(features, *_PLACE, "form", "n_words")
