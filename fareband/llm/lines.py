@@ -26,7 +26,7 @@ from fareband.llm.simhash import (
     with_simhash,
     word_symbols,
 )
-from fareband.llm.staging import attach, renamed, store
+from fareband.llm.staging import attach, renamed, select_once, store
 from fareband.operators.sizing import Measured
 
 _DOC = ("doc", "text_hash")
@@ -97,28 +97,29 @@ def _trimmed(docs: DataFrame, likeness: Likeness) -> DataFrame:
     forms = store(occurrences.groupBy("form").agg(F.count("*").alias("n"), *examples)).frame
     removals = _removals(occurrences, forms, _groups_of_like_forms(texts, forms, likeness))
 
-    split = attach(rows, removals, _DOC, "left").select("row", "removed_lines", F.split("row.text", "\n").alias("lines"))
+    split = attach(rows, removals, _DOC, "left").withColumn("lines", F.split("row.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     rejoined = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
-    result = F.struct(
+    return select_once(
+        split,
+        "row",
         F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(rejoined).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
         F.coalesce("removed_lines", F.array()).alias("removed_lines"),
     )
-    # A generator keeps filters on the new text from being pushed down, where they would compute it once more.
-    return split.select("row", F.inline(F.array(result)))
 
 
 def _signed_lines(texts: DataFrame) -> DataFrame:
     """``(*place, form, n_words, simhash)`` for every line that has words."""
-    lines = texts.select(*_DOC, F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    # Lower case can take half as many bytes again, so half a word's bytes are its weight.
+    lines = select_once(texts, "*").select(*_DOC, F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
     can_vote = (F.octet_length("line") <= MAX_WEIGHT).cast("int")
     lines = lines.select(*_PLACE, can_vote.alias("can_vote"), normalised_words(F.col("line")).alias("words"))
-    lines = lines.withColumns({"form": F.xxhash64("words"), "n_words": F.size("words")})
-    words = lines.select(*_PLACE, "form", "n_words", "can_vote", F.explode_outer(F.array_distinct("words")).alias("word"))
+    lines = select_once(lines, "*", F.xxhash64("words").alias("form"), F.size("words").alias("n_words"))
+    # A word votes once, or all lines that repeat the same separator or stop word would hash alike.
+    words = lines.withColumn("word", F.explode(F.array_distinct("words")))
+    # Lower case can take half as many bytes again, so half a word's bytes are its weight.
     weight = F.shiftright(F.octet_length("word") + 1, 1) * F.col("can_vote")
-    features = words.where(F.col("word").isNotNull()).withColumns({"hash": F.xxhash64("word"), "weight": weight})
+    features = words.withColumns({"hash": F.xxhash64("word"), "weight": weight})
     return with_simhash(features, *_PLACE, "form", "n_words")
 
 
@@ -167,7 +168,7 @@ def _regrouped(rows: DataFrame, groups: Measured) -> DataFrame:
 def _spellings(texts: DataFrame, members: DataFrame) -> Measured:
     """``(form, symbols)``: the words of each form in ``members``, fetched from one of its occurrences."""
     wanted = store(members.groupBy(*_DOC).agg(F.collect_set("line_no").alias("line_nos")))
-    split = attach(texts, wanted, _DOC).select("line_nos", F.split("text", "\n").alias("lines"))
+    split = select_once(attach(texts, wanted, _DOC), "line_nos", F.split("text", "\n").alias("lines"))
     lines = split.select("lines", F.explode("line_nos").alias("line_no"))
     words = lines.select(normalised_words(F.get("lines", "line_no")).alias("words"))
     spelled = words.select(F.xxhash64("words").alias("form"), word_symbols(F.col("words")).alias("symbols"))

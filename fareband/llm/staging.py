@@ -4,7 +4,7 @@ import math
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareband.operators.sizing import Measured, checkpoint, measure
@@ -41,6 +41,15 @@ def store(frame: DataFrame) -> Measured:
     return stored.narrowed(stored.frame.coalesce(max(n_cores, math.ceil(stored.n_bytes / _PARTITION_BYTES))))
 
 
+def select_once(frame: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like ``select``, but Spark computes each column once per row here.
+
+    It would otherwise put that off until the column is used, which may be in every later filter, or once per
+    element of a later ``explode``.
+    """
+    return frame.select(F.inline(F.array(F.struct(*columns))))
+
+
 def attach(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which one key may hold any share, to a stored table.
 
