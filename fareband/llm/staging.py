@@ -36,9 +36,9 @@ def settle(frame: DataFrame) -> DataFrame:
 
 def store(frame: DataFrame) -> Measured:
     """Settle and measure a frame. It comes back in no more partitions than its size and the cluster call for."""
-    stored = measure(settle(frame))
-    n_cores = frame.sparkSession.sparkContext.defaultParallelism
-    return stored.narrowed(stored.frame.coalesce(max(n_cores, math.ceil(stored.n_bytes / _PARTITION_BYTES))))
+    settled, n_cores = settle(frame), frame.sparkSession.sparkContext.defaultParallelism
+    n_bytes = measure(settled.coalesce(n_cores)).n_bytes
+    return Measured(settled.coalesce(max(n_cores, math.ceil(n_bytes / _PARTITION_BYTES))), n_bytes)
 
 
 def select_once(frame: DataFrame, *columns: Column | str) -> DataFrame:
