@@ -57,7 +57,8 @@ def test_large_lookup_tables_are_not_broadcast(spark, awkward_dir, job):
 
 @pytest.mark.parametrize(("n_origins", "n_shuffled_joins"), [(3, 0), (5_000, 1)])
 def test_only_a_column_with_many_categories_shuffles_the_offers(spark, n_origins, n_shuffled_joins):
-    categories = dict.fromkeys(CATEGORY_COLUMNS, F.lit("x")) | {"origin": (F.col("id") % n_origins).cast("string")}
+    varieties = dict.fromkeys(CATEGORY_COLUMNS, 3) | {"origin": n_origins}
+    categories = {column: (F.col("id") % variety).cast("string") for column, variety in varieties.items()}
     offers = spark.range(5_000).withColumns(categories | {"price": F.col("id") + 0.5, "duration": F.lit(1.0)})
     with session_settings(spark, {SMALL_TABLE_SETTING: "10000"}):
         profile = OfferProfile.of(offers)
