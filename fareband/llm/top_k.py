@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegralType
 from fareband.llm.arrays import ranges, runs
 
 _DIMENSIONS_PER_STEP = 16
+_MAX_TASKS = 100_000
 # Relative room for rounding in the bounds, which are floating-point numbers even where the scores are not.
 _SLACK = 1e-6
 
@@ -50,7 +51,8 @@ def top_k_inner_products(
         "*", _every_block(n_query_blocks).alias("across"), _own_block(n_blocks).alias("down")
     )
     # Few bytes are much work here, so the number of tasks is fixed rather than left to adaptive execution.
-    sides = [side.repartition(2 * n_query_blocks * n_blocks, "across", "down") for side in (queries, candidates)]
+    n_tasks = min(2 * n_query_blocks * n_blocks, _MAX_TASKS)
+    sides = [side.repartition(n_tasks, "across", "down") for side in (queries, candidates)]
     cells = sides[0].groupBy("across", "down").cogroup(sides[1].groupBy("across", "down"))
     found = cells.applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
