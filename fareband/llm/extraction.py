@@ -48,7 +48,7 @@ def extract_main_text(pages: DataFrame, *, min_pages: int = 4, min_share: float
 
     Null or wordless html gives an empty text, and html of any length or depth is read whole. A page whose host is
     unknown or has no template is judged by its own markup. Repeated pages count once for the template, and each
-    gets its row. Of elements that hold equally much, the choice is by hash. An empty table gives no rows.
+    gets its row. Of containers that hold equally much, the first is taken. An empty table gives no rows.
     """
     pages = pages.select(F.col("page_id").cast("bigint"), "url", F.make_valid_utf8("html").alias("html"), _host())
     templates = deduce_templates(pages, min_pages=min_pages, min_share=min_share)

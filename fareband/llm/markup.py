@@ -17,6 +17,11 @@ _INLINE = frozenset(
 )
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose content is no markup and is never shown as the page's text.
+_RAW = ("script", "style", "title", "textarea", "noscript", "template", "iframe")
+# Start tags that open nothing. Those of raw elements are seen only if they close themselves.
+_UNOPENED = _VOID | {"html", "head", "body", *_RAW}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # For a start tag, the open elements that it ends although their end tag is missing.
 _ENDS = {
     "li": {"li", "p"},
@@ -37,13 +42,15 @@ _ASIDE_WORDS = frozenset(
     "notice pager pagination popup promo related replies share sharing side sidebar social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
+# Words by which it says that something belongs to the article.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Beginnings of class names that describe a layout or a topic rather than the element, as in "has-sidebar".
 _DESCRIPTIVE = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _MARKUP = re.compile(
     r"<(?:!--(?:-?>|.*?(?:-->|\Z))"
-    rf"|(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1[^>]*>|\Z)"
+    rf"|({'|'.join(_RAW)})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1[^>]*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?/][^>]*+(?:>|\Z))",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -66,6 +73,7 @@ class Element:
     role: int
     kin: int
     is_aside: bool = False
+    is_content: bool = False
     children: list["Element"] = field(default_factory=list)
 
     @property
@@ -110,23 +118,23 @@ class Page:
         self._has_plain_text = self._has_plain_text or (not self._in_link and any(map(str.isalnum, self._pieces[-1])))
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _VOID or tag in ("html", "head", "body") or (tag == "svg" and attributes.endswith("/")):
+        if tag in _UNOPENED or (tag == "svg" and attributes.endswith("/")):
             if tag not in _INLINE:
                 self._pieces.append(" ")
             return
         kind, names, is_aside = _described(tag, attributes)
-        if tag in _INLINE and not is_aside and not self._n_open[tag]:
+        if tag in _INLINE and (self._n_open["pre"] or not is_aside) and not self._n_open[tag]:
             self._in_link = self._in_link or tag == "a"
             return
         if tag not in _WITHIN_PARAGRAPH:
-            while self._open.tag in _ENDS.get(tag, ("p",)) or self._open.tag in _INLINE - {"a"}:
+            while self._open.tag in _ENDS.get(tag, ("p",)) or self._open.tag in _INLINE:
                 self._close()
         self._end_block()
-        role = kin = _token(f"{tag} {names}", self._open.role)
+        role = kin = _token(" ".join([tag, *names]), self._open.role)
         if tag in ("div", "td") and not names:
             self._n_seen[self._open, tag] += 1
             role = _token(str(self._n_seen[self._open, tag]), kin)
-        element = Element(tag, kind, self._open, role, kin, is_aside)
+        element = Element(tag, kind, self._open, role, kin, is_aside, not _CONTENT_WORDS.isdisjoint([kind, *names]))
         self._open.children.append(element)
         self.elements.append(element)
         self.tokens.append(role)
@@ -156,16 +164,19 @@ class Page:
         self._pieces, self._has_plain_text = [], False
 
 
-def _described(tag: str, attributes: str) -> tuple[str, str, bool]:
-    """What kind of element a start tag opens, its names without digits, and whether it is set aside."""
+def _described(tag: str, attributes: str) -> tuple[str, list[str], bool]:
+    """What kind of element a start tag opens, the words of its names, and whether it is set aside."""
     if not attributes:
-        return tag, "", tag in _ASIDE_TAGS
+        return tag, [], tag in _ASIDE_TAGS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
+    # A heading's id is made from its text, and so tells its topic.
+    naming = ("class",) if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(attribute, "") for attribute in naming).split()
     words = [word.lower() for name in names if not name.startswith(_DESCRIPTIVE) for word in _LETTERS.findall(name)]
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    kind = "main" if values.get("role") == "main" else "header" if "header" in words and tag == "div" else tag
-    return kind, " ".join(words), is_hidden or tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words)
+    is_header = "header" in words and tag in ("div", "section", "table")
+    kind = "main" if values.get("role") == "main" else "header" if is_header else tag
+    return kind, words, is_hidden or tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words)
 
 
 def _token(content: str, context: int) -> int:

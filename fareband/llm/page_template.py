@@ -2,17 +2,18 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from fareband.llm.markup import Block, Element, Page
+from fareband.llm.markup import HEADINGS, Block, Element, Page
 
-_CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+# Elements that are pieces of a text, and never the container of a whole article.
+_PIECES = HEADINGS | set("address blockquote caption dd details dl dt figure header li ol p pre th thead ul".split())
 _RECORD_TAGS = frozenset("article div li".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# The share of the text that lets an element stand for its parent; less will do if it is marked or has the title.
-_DOMINANT_SHARE, _MARKED_SHARE = 0.6, 0.25
-# A parent with more of its text than this in paragraphs of its own is the article itself.
-_LOOSE_SHARE = 0.1
+# The share of its parent's text that lets a container stand for the parent, even if nothing else speaks for it.
+_DOMINANT_SHARE = 0.6
+# Text below this share of the text around it is no article, and no part of one that lies beside it.
+_MINOR_SHARE = 0.1
 
 
 class Slot(NamedTuple):
@@ -70,20 +71,20 @@ def candidate_blocks(page: Page) -> list[Block]:
     A mark on something that wraps the article is about the layout and does not count. Of a header, only the
     headings within an article count.
     """
-    wrappers = set()
-    for element in reversed(page.elements):
-        has_title = element.kind == "article" and any(child.tag == "h1" for child in _near_children(element))
-        if has_title or element.kind == "main" or element in wrappers:
-            wrappers.update((element, element.parent))
-    aside, in_article, in_header = set(), set(), set()
-    for element in page.elements:
-        if element.kind in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        if (element.kind == "header" or element.parent in in_header) and element not in wrappers:
-            in_header.add(element)
-        if (element.is_aside and element not in wrappers) or element.parent in aside:
-            aside.add(element)
-    aside.update(element for element in in_header if element.tag not in _HEADINGS or element not in in_article)
+    titles = [element for element in page.elements if element.tag == "h1"]
+    around_titles, sizes = _with_ancestors(titles), text_sizes(page, page.blocks)
+    half = sizes[page.elements[0].role] / 2
+    wrappers = _with_ancestors(
+        element
+        for element in page.elements
+        if element.kind == "main"
+        or (element in around_titles and element.kind == "article")
+        or (element in around_titles and element.kind in ("div", "form") and sizes[element.role] > half)
+    )
+    aside = _with_descendants(page, (e for e in page.elements if e.is_aside and e not in wrappers))
+    in_header = _with_descendants(page, (e for e in page.elements if e.kind == "header" and e not in wrappers))
+    in_content = _with_descendants(page, (e for e in page.elements if e.is_content and in_header))
+    aside.update(element for element in in_header if element.tag not in HEADINGS or element not in in_content)
     return [block for block in page.blocks if block.element not in aside]
 
 
@@ -103,16 +104,17 @@ def split_page(page: Page, template: Template) -> tuple[list[Block], list[tuple[
     """The blocks of the article, and the page's other data with the slot that each fills."""
     slots, _ = template.nest(page.tokens)
     candidates = candidate_blocks(page)
-    own, fixed = text_sizes(page, candidates), text_sizes(page, (b for b in candidates if b.position not in slots))
-    # What a role usually holds on this host tells more than what it holds on one page.
-    weights = Counter({e.role: max(template.sizes.get(e.role, own[e.role]) - fixed[e.role], 0) for e in page.elements})
     body, data = page.elements[0], [block for block in candidates if block.position in slots]
-    if not _title(data) and weights[body.role] <= _MARKED_SHARE * fixed[body.role]:
+    own, fixed = text_sizes(page, data), text_sizes(page, (b for b in candidates if b.position not in slots))
+    usual = own.copy()
+    for role in template.sizes.keys() & (element.role for element in page.elements):
+        usual[role] = max(template.sizes[role] - fixed[role], 0)
+    if not _title(data) and usual[body.role] <= _MINOR_SHARE * fixed[body.role]:
         # Pages that hardly differ are versions of one article, whose words only look like a template.
-        data, weights = candidates, own
+        data, own, usual = candidates, own + fixed, own + fixed
 
     title = _title(data)
-    inside = _with_descendants(page, _article_elements(page, template, weights, title))
+    inside = _with_descendants(page, _Layout(page, template, usual, own, title).article_elements())
     article = [b for b in data if b is title or (b.element in inside and not (b.is_link and body in inside))]
     records = _with_descendants(page, _labelled_records(page, template))
     while len(article) > 1 and article[-1].element in records and article[title is not None].element not in records:
@@ -132,44 +134,70 @@ def _labelled_records(page: Page, template: Template) -> list[Element]:
     return [element for element in page.elements if element.role in starts and element.tag in _RECORD_TAGS]
 
 
-def _article_elements(page: Page, template: Template, weights: Counter, title: Block | None) -> list[Element]:
-    """Go down from the body for as long as the elements of one role hold most of the data."""
-    around_title = _with_ancestors([title.element] if title else [])
-    landmarks = [element for element in page.elements if element.kind in ("article", "main") and weights[element.role]]
-    if titled := [element for element in landmarks if element.kind == "article" and element in around_title]:
-        return titled[:1]
-    marked = around_title | _with_ancestors(landmarks)
-    chosen = page.elements[:1]
-    while chosen[0].kind != "article":
+@dataclass(frozen=True)
+class _Layout:
+    """A page with the size of the data in each role: the ``usual`` one on its host, and its ``own``."""
+
+    page: Page
+    template: Template
+    usual: Counter
+    own: Counter
+    title: Block | None
+
+    def article_elements(self) -> list[Element]:
+        """Go down from the body for as long as the containers of one role hold the article."""
+        around_title = _with_ancestors([self.title.element] if self.title else [])
+        chosen = self.page.elements[:1]
+        least = _MINOR_SHARE * self.usual[chosen[0].role]
+        landmarks = [element for element in self.page.elements if element.kind in ("article", "main")]
+        if titled := [element for element in landmarks if element.kind == "article" and element in around_title]:
+            return titled[:1]
+        around_landmarks = _with_ancestors(element for element in landmarks if self.usual[element.role] > least)
+        while chosen[0].kind != "article" and (parts := self._parts(chosen)):
+            marked = next((part for part in parts if not around_landmarks.isdisjoint(part)), None)
+            titled = next((part for part in parts if not around_title.isdisjoint(part)), None)
+            if marked:
+                chosen = marked
+            elif titled and self._is_article_with_title(titled, parts, chosen) and self._has_fixed_place(titled[0]):
+                chosen = titled
+            elif self._is_dominant(parts[0], chosen, titled) and self._has_fixed_place(parts[0][0]):
+                chosen = parts[0]
+            else:
+                break
+        return chosen
+
+    def _parts(self, elements: list[Element]) -> list[list[Element]]:
+        """The containers within the elements by role, the fullest first."""
         by_role = defaultdict(list)
-        for child in (child for element in chosen for child in element.children if child.tag in _CONTAINERS):
+        for child in (child for element in elements for child in element.children if child.tag not in _PIECES):
             by_role[child.role].append(child)
-        whole = weights[chosen[0].role]
-        loose = whole - sum(weights[role] for role in by_role) - (len(title.text) if title else 0)
-        enough = [
-            (is_marked, weights[role], role)
-            for role, elements in by_role.items()
-            if weights[role] > whole * (_MARKED_SHARE if (is_marked := elements[0] in marked) else _DOMINANT_SHARE)
-        ]
-        if not enough:
-            break
-        best = by_role[max(enough)[-1]]
-        leads_to_landmark = landmarks and best[0] in marked
-        if not leads_to_landmark and (loose > _LOOSE_SHARE * whole or not _has_fixed_place(best[0], template)):
-            break
-        chosen = best
-    return chosen
-
-
-def _has_fixed_place(element: Element, template: Template) -> bool:
-    """False for one of a varying number of siblings that look alike, such as the sections of an article."""
-    roles = {sibling.role for sibling in element.parent.children if sibling.kin == element.kin}
-    classes = {template.class_of(role) for role in roles}
-    return len(roles) == 1 or (len(classes) == 1 and None not in classes)
-
-
-def _near_children(element: Element) -> list[Element]:
-    return [near for child in element.children for near in (child, *child.children)]
+        return [by_role[role] for role in sorted(by_role, key=lambda role: -self.usual[role])]
+
+    def _loose(self, elements: list[Element], sizes: Counter) -> float:
+        """The text that elements of one role hold outside their containers."""
+        return sizes[elements[0].role] - sum(sizes[part[0].role] for part in self._parts(elements))
+
+    def _is_article_with_title(self, titled: list[Element], parts: list[list[Element]], parent: list[Element]) -> bool:
+        """Not if it has only the title, or is a lead to more running text. Lists of records beside it don't matter."""
+        others = (self._loose(other, self.usual) for other in (parent, *parts) if other is not titled)
+        return self.own[titled[0].role] > len(self.title.text) and self.usual[titled[0].role] > max(others)
+
+    def _is_dominant(self, part: list[Element], parent: list[Element], titled: list[Element] | None) -> bool:
+        """Whether a part has most of the text, while the parent has hardly any of the article but for its title."""
+        left_out = self._loose(parent, self.own) + (self.own[titled[0].role] if titled else 0)
+        if self.title and (titled or self.title.element.parent in parent):
+            if not titled and parent[0].parent:
+                # Unless it is the body, the element that the title stands in is the article.
+                return False
+            left_out -= len(self.title.text)
+        has_most = self.usual[part[0].role] > _DOMINANT_SHARE * self.usual[parent[0].role]
+        return has_most and left_out <= _MINOR_SHARE * self.own[parent[0].role]
+
+    def _has_fixed_place(self, element: Element) -> bool:
+        """False for one of a varying number of siblings that look alike, such as the sections of an article."""
+        roles = {sibling.role for sibling in element.parent.children if sibling.kin == element.kin}
+        classes = {self.template.class_of(role) for role in roles}
+        return len(roles) == 1 or (len(classes) == 1 and None not in classes)
 
 
 def _with_descendants(page: Page, elements: Iterable[Element]) -> set[Element]:

@@ -40,6 +40,11 @@ LAYOUTS = {
         "<div class=t><h1>{title}</h1></div><div class=u>{body}</div><div class=v>{advert}</div><div>{legal}</div>",
         "",
     ),
+    "post-header": (
+        "<div id=header><h1>{advert}</h1></div><x-app><div class=post><div class=post-header><h1>{title}</h1></div>"
+        "<div class=text>{body}</div></div><div class=r>{advert}</div></x-app>",
+        "",
+    ),
     "flat": ("{menu}<h1>{title}</h1>{body}<hr><p>{legal}</p>", ""),
     "comments-within": (
         "<div class=a>{menu}</div><div class=b><h1>{title}</h1>{body}<h3>Your views</h3>{comments}</div>",
@@ -99,6 +104,10 @@ def test_articles_come_out_whole_and_clean(sites, layout):
         ('<script>var t="</p>"</script><!-- <p>no --><STYLE>p{}</STYLE><p title="a>b">yes</i></div>', "yes"),
         ("<form><main><p>wrapped <span hidden>no</span>in a form</main></form>", "wrapped in a form"),
         ("<article><h1>T</h1><ul><li><a href=x>link</a><li>item</ul><table><tr><td>1<td>2</table>", "T link item 1 2"),
+        ("<form><div><h1>T</h1><p>lead<div class=x>a longer body</div></div></form>", "T lead a longer body"),
+        ("<div class=x><h1>T</h1><p>lead</div><div class=y><p>a longer body</div>", "T lead a longer body"),
+        ("<script src='x'/><h2 id=social-life>Life</h2><pre><span class=comment># x</span></pre>", "Life # x"),
+        ("<div class=x><h1>T</h1>Hi</div><div class=y><div class=z>a long comment</div></div>", "T Hi"),
         ("<p>cut off <a href='", "cut off"),
         ("<nav>only a menu</nav>", ""),
         ("plain text", "plain text"),
