@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareband.functions.values import array_constant
 from fareband.operators.sizing import Measured, checkpoint
-from fareband.session import scratch_path
+from fareband.session import temporary_path
 
 # Spark's row ids hold the partition number above this many bits of position within the partition.
 _POSITION_BITS = 33
@@ -64,7 +64,7 @@ def with_sort_position(rows: DataFrame, order: Sequence[str], name: str) -> Data
         )
     )
     # Stored as Parquet, the blocks can be counted without reading the rows themselves.
-    folder = scratch_path(spark)
+    folder = temporary_path(spark)
     blocks.write.parquet(folder)
     stored = spark.read.schema(blocks.schema).parquet(folder)
 

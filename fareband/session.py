@@ -1,5 +1,7 @@
 """The Spark session, its shared scratch space, and running independent Spark jobs side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -9,6 +11,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from fareband.sources.files import Files
+
+# Set to "true", this keeps the scratch data that a run would remove when it ends.
+KEEP_SCRATCH_SETTING = "fareband.keepScratch"
+
 # More jobs at once than this only queue up in Spark's scheduler.
 _MOST_CONCURRENT_JOBS = 64
 
@@ -64,6 +71,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="fareband-")
+        if not _keeps_scratch(spark):
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -74,6 +83,18 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_dir(spark).rstrip('/')}/fareband-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """A ``scratch_path`` for data that only this application reads, and that goes when it ends."""
+    path = scratch_path(spark)
+    if not _keeps_scratch(spark):
+        Files(spark, path).create_until_exit(path)
+    return f"{path}/data"
+
+
+def _keeps_scratch(spark: SparkSession) -> bool:
+    return spark.conf.get(KEEP_SCRATCH_SETTING, "false") == "true"
+
+
 def concurrent_jobs(spark: SparkSession) -> int:
     """How many small jobs to run at once: two per core, since each spends as long being planned as being run."""
     return min(2 * spark.sparkContext.defaultParallelism, _MOST_CONCURRENT_JOBS)

@@ -42,6 +42,12 @@ class Files:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"Could not create {path}.")
 
+    def create_until_exit(self, folder: str) -> None:
+        """Create a folder that is not there yet, and have it removed when the JVM ends."""
+        if self.exists(folder) or not self._system.mkdirs(self._path(folder)):
+            raise OSError(f"Could not create {folder}.")
+        self._system.deleteOnExit(self._path(folder))
+
     def move(self, source: str, target: str) -> None:
         """Rename a folder to a path at which there is nothing yet."""
         self._system.mkdirs(self._path(target).getParent())

@@ -30,7 +30,8 @@ _HISTORY = "_history"
 _VERSION_NAME = re.compile(r"v[0-9]+")
 
 # Readers are lazy, so a stream leaves them this many of its recent versions to finish with.
-_RECENT_VERSIONS = 10
+KEPT_VERSIONS_SETTING = "fareband.keptVersions"
+KEPT_VERSIONS = 10
 
 
 class MissingOutput(FileNotFoundError):
@@ -132,7 +133,7 @@ class OutputDir:
         another run wrote is never touched.
         """
         written = self._written[name]
-        recent = written[-_RECENT_VERSIONS:]
+        recent = written[-max(int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(KEPT_VERSIONS))), 1) :]
         needed = {used for version in recent for used in (version.name, *version.notes.get("builds_on", ()))}
         for version in written:
             if version.name not in needed:
