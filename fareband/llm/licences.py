@@ -10,9 +10,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareband.functions.values import array_constant
 from fareband.llm.licence_texts import EQUIVALENT_PHRASES, EQUIVALENT_WORDS, RESERVATION, known_texts
 from fareband.llm.staging import attach, store
-from fareband.sources.tables import frame_of
 
 # A line that claims a copyright, unlike one that a licence's own sentence about copyright happens to start.
 _COPYRIGHT_LINE = r"^[^\p{L}\p{N}©]*?(©|\(c\)\s*+(copyright|\d{4})|copyright:?\s*+(©|\(c\)|\d{4}|[\[<{]))"
@@ -21,7 +21,9 @@ _RESERVATION = "".join(filter(str.isalpha, RESERVATION.lower()))
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``(licence, text)``: the common short licences in full, standard headers, and one-line notices."""
-    return frame_of(spark, known_texts(), "licence string, text string")
+    entries = [{"licence": licence, "text": text} for licence, text in known_texts()]
+    listed = array_constant(entries, "array<struct<licence: string, text: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
