@@ -3,14 +3,16 @@
 1. Every line is normalised, and known from then on by its *form*, a 64-bit hash of its words, and by the SimHash
    of its distinct words, weighted by length. All further search is on distinct forms, so a hot line is one row.
 2. Forms whose signatures agree on enough pigeonhole blocks share a *bucket*.
-3. Each form is compared with its bucket's commonest one. Only forms that are then still apart from the bucket's
-   largest group are compared with the rest, so a crowd of similar lines costs no more than its size.
+3. Each form is compared with its bucket's commonest one. Only *strays*, which are then still apart from the
+   bucket's largest group, are compared with the rest, so a crowd of similar lines costs no more than its size.
+   A crowd of strays is first divided by their rarest words, which loses no link.
 4. Verified links are contracted to groups, and only the first occurrence of each group stays.
 
 Texts are shuffled only if the lists of their lines to fetch or remove are too large to broadcast.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ from fareband.operators.sizing import Measured
 _DOC = ("doc", "text_hash")
 _PLACE = (*_DOC, "line_no")
 _LAST_ID = 2**63 - 1
+_MEMBER = ("form", "group", "simhash", "n_words", "n")
+# With more strays than this in a bucket, dividing it is cheaper than comparing them all.
+_FEW_STRAYS = 500
 
 
 @dataclass(frozen=True)
@@ -126,36 +131,81 @@ def _signed_lines(texts: DataFrame) -> DataFrame:
 def _groups_of_like_forms(texts: DataFrame, forms: DataFrame, likeness: Likeness) -> DataFrame:
     """``(form, group)`` for the forms that are like another one."""
     keys = pigeonhole_keys(F.col("simhash"), key_masks(likeness.n_blocks, likeness.n_spoilt))
-    entries = forms.where(F.col("simhash") != 0).withColumn("bucket", F.explode(keys))
+    has_room_for_an_edit = allowed_edits(F.col("n_words"), F.col("n_words") + 1, likeness.percent) > 0
+    entries = forms.where((F.col("simhash") != 0) & has_room_for_an_edit).withColumn("bucket", F.explode(keys))
     crowded = store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
     members = store(attach(entries, crowded, ["bucket"])).frame
-    spellings = _spellings(texts, members)
+    judge = _Judge(_spellings(texts, members), likeness)
 
-    def groups_from(pairs: DataFrame) -> Measured:
-        return store(connected_components(_verified(pairs, spellings, likeness)).toDF("form", "group"))
+    groups, unsettled = _meet_leaders(members.withColumn("group", F.col("form")), judge)
+    findings, is_stray = [groups], F.col("group") != F.col("largest")
+    if not unsettled.frame.where(F.col("n_strays") > _FEW_STRAYS).isEmpty():
+        groups, unsettled = _meet_leaders(_divided_by_rare_words(unsettled.frame, judge), judge)
+        findings.append(groups)
+    pairs = attach(unsettled.frame, _as_partners(unsettled.narrowed(unsettled.frame.where(is_stray))), ["bucket"])
+    findings.append(judge.groups_from(pairs.where(~is_stray | (F.col("group") < F.col("other_group")))))
+    return reduce(_merged, findings).frame
 
-    members = members.select("bucket", "form", "simhash", "n_words", "n", F.col("form").alias("group"))
-    partner = F.struct("n", "form", "group", "simhash", "n_words")
-    leaders = store(members.groupBy("bucket").agg(F.max(partner).alias("best")).select("bucket", "best.*"))
-    first_groups = groups_from(attach(members, _as_partners(leaders), ["bucket"]))
 
-    members = _regrouped(members, first_groups)
+@dataclass(frozen=True)
+class _Judge:
+    """Decides which forms are alike, given the ``symbols`` of each ``form``."""
+
+    spellings: Measured
+    likeness: Likeness
+
+    def groups_from(self, pairs: DataFrame) -> Measured:
+        """``(form, group)``: how the groups of the pairs that are alike merge. The cheap checks come first."""
+        lengths = F.col("n_words"), F.col("other_n_words")
+        least_edits = F.greatest(F.abs(lengths[0] - lengths[1]), F.lit(1))
+        plausible = pairs.where(
+            (F.col("group") != F.col("other_group"))
+            & (hamming_distance(F.col("simhash"), F.col("other_simhash")) <= self.likeness.max_bits)
+            & (least_edits <= allowed_edits(*lengths, self.likeness.percent))
+        )
+        distinct = store(plausible.select("form", "other_form", "group", "other_group").distinct()).frame
+        others = renamed(self.spellings, form="other_form", symbols="other_symbols")
+        spelled = attach(attach(distinct, self.spellings, ["form"]), others, ["other_form"])
+        alike = spelled.where(is_edit_similar(F.col("symbols"), F.col("other_symbols"), self.likeness.percent))
+        return store(connected_components(alike.select("group", "other_group").toDF("a", "b")).toDF("form", "group"))
+
+
+def _meet_leaders(members: DataFrame, judge: _Judge) -> tuple[Measured, Measured]:
+    """The groups that form around each bucket's commonest member, and the other members of buckets with strays."""
+    members = members.select("bucket", *_MEMBER)
+    commonest = F.max_by(F.struct(*_MEMBER), F.struct("n", "form"))
+    leaders = store(members.groupBy("bucket").agg(commonest.alias("leader")).select("bucket", "leader.*"))
+    groups = judge.groups_from(attach(members, _as_partners(leaders), ["bucket"]))
+
+    members = _regrouped(members, groups)
     sizes = members.groupBy("bucket", "group").count().groupBy("bucket")
-    split = sizes.agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("n_groups"))
-    members = attach(members, store(split.where(F.col("n_groups") > 1)), ["bucket"])
-    # The leaders have met everyone already.
-    members = store(attach(members, leaders, ["bucket", "form"], "left_anti"))
-    strays = members.narrowed(members.frame.where(F.col("group") != F.col("largest")))
-    pairs = attach(members.frame, _as_partners(strays), ["bucket"])
-    is_wanted = (F.col("group") == F.col("largest")) | (F.col("group") < F.col("other_group"))
-    merged_groups = groups_from(pairs.where(is_wanted))
+    n_strays = F.sum("count") - F.max("count")
+    buckets = sizes.agg(F.max_by("group", "count").alias("largest"), n_strays.alias("n_strays"))
+    members = attach(members, store(buckets.where(F.col("n_strays") > 0)), ["bucket"])
+    return groups, store(attach(members, leaders, ["bucket", "form"], "left_anti"))
+
+
+def _divided_by_rare_words(members: DataFrame, judge: _Judge) -> DataFrame:
+    """The members in finer buckets, one for each of their words that are rarest in the old bucket.
+
+    A line takes one word more than it can lose by edits, so two lines that are alike still meet.
+    """
+    word = F.explode(F.array_distinct(F.split("symbols", ""))).alias("word")
+    words = attach(members, judge.spellings, ["form"]).select("bucket", *_MEMBER, word)
+    counted = attach(words, store(words.groupBy("bucket", "word").count()), ["bucket", "word"])
+    n_rarest = allowed_edits(F.col("n_words"), F.col("n_words"), judge.likeness.percent) + 1
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "word"))), 1, n_rarest)["word"]
+    divided = counted.groupBy("bucket", *_MEMBER).agg(rarest.alias("rarest")).withColumn("word", F.explode("rarest"))
+    return store(divided.select(F.xxhash64("bucket", "word").alias("bucket"), *_MEMBER)).frame
 
-    linked_late = attach(merged_groups.frame, first_groups, ["form"], "left_anti")
-    return _regrouped(first_groups.frame, merged_groups).unionByName(linked_late)
+
+def _merged(groups: Measured, later: Measured) -> Measured:
+    """The groups after ``later`` ones have joined some of them, and some forms that were in none."""
+    return store(_regrouped(groups.frame, later).unionByName(attach(later.frame, groups, ["form"], "left_anti")))
 
 
 def _as_partners(members: Measured) -> Measured:
-    others = [F.col(name).alias(f"other_{name}") for name in ("form", "group", "simhash", "n_words")]
+    others = [F.col(name).alias(f"other_{name}") for name in _MEMBER]
     return members.narrowed(members.frame.select("bucket", *others))
 
 
@@ -175,21 +225,6 @@ def _spellings(texts: DataFrame, members: DataFrame) -> Measured:
     return store(spelled.distinct())
 
 
-def _verified(pairs: DataFrame, spellings: Measured, likeness: Likeness) -> DataFrame:
-    """``(a, b)``: the groups of those pairs of forms that are alike. Signatures and lengths are checked first."""
-    lengths = F.col("n_words"), F.col("other_n_words")
-    plausible = pairs.where(
-        (F.col("group") != F.col("other_group"))
-        & (hamming_distance(F.col("simhash"), F.col("other_simhash")) <= likeness.max_bits)
-        & (F.abs(lengths[0] - lengths[1]) <= allowed_edits(*lengths, likeness.percent))
-    )
-    distinct = store(plausible.select("form", "other_form", "group", "other_group").distinct()).frame
-    spelled = attach(distinct, spellings, ["form"])
-    spelled = attach(spelled, renamed(spellings, form="other_form", symbols="other_symbols"), ["other_form"])
-    alike = spelled.where(is_edit_similar(F.col("symbols"), F.col("other_symbols"), likeness.percent))
-    return alike.select(F.col("group").alias("a"), F.col("other_group").alias("b"))
-
-
 def _removals(occurrences: DataFrame, forms: DataFrame, like_groups: DataFrame) -> Measured:
     """``(*doc, removed_lines)``: all occurrences in groups of several, but for the first of each."""
     repeated = forms.where(F.col("n") > 1).select("form").unionByName(like_groups, allowMissingColumns=True)

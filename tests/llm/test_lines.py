@@ -80,6 +80,14 @@ def test_crowded_buckets_lose_no_link_without_broadcasts(spark, texts):
     assert rows_of(deduplicated.select("doc_id", "text")) == brute_force(spark, texts, likeness)[0]
 
 
+def test_a_crowd_of_lines_that_only_hash_alike_is_divided_without_loss(spark, rng, monkeypatch):
+    monkeypatch.setattr("fareband.llm.lines._FEW_STRAYS", 20)
+    texts = [f"{'order' * 9} {rng.randrange(400)} left on day {rng.randrange(400, 800)}" for _ in range(300)]
+    expected, n_links = brute_force(spark, texts, Likeness())
+    assert 100 < n_links < 400
+    assert rows_of(dedup_lines(docs_of(spark, enumerate(texts))).select("doc_id", "text")) == expected
+
+
 def test_signatures_within_the_spoilt_bits_share_a_key():
     masks = key_masks(n_blocks=4, n_spoilt=2)
     assert all(any(not mask & (1 << one | 1 << other) for mask in masks) for one, other in combinations(range(64), 2))
