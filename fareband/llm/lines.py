@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from fareband.llm.components import connected_components
 from fareband.llm.simhash import (
     MAX_WEIGHT,
+    N_LANES,
     allowed_edits,
-    hamming_distance,
     is_edit_similar,
-    key_masks,
     pigeonhole_keys,
     with_simhash,
     word_symbols,
@@ -34,26 +33,29 @@ from fareband.operators.sizing import Measured
 _DOC = ("doc", "text_hash")
 _PLACE = (*_DOC, "line_no")
 _LAST_ID = 2**63 - 1
-_MEMBER = ("form", "group", "simhash", "n_words", "n")
+_MEMBER = ("form", "group", "n_words", "n")
 # With more strays than this in a bucket, dividing it is cheaper than comparing them all.
-_FEW_STRAYS = 500
+_FEW_STRAYS = 30
 
 
 @dataclass(frozen=True)
 class Likeness:
     """When two different lines count as the same.
 
-    Their signatures must agree on all but ``n_spoilt`` of ``n_blocks`` blocks, as they surely do if they differ in
-    no more than ``n_spoilt`` bits, and may differ in ``max_bits`` bits at most. And their edit similarity, counted
-    in words, must reach ``percent``. More blocks with more spoilt ones find more such lines, at the cost of more
-    keys per line; the six keys of the default have 32 bits each, which keeps buckets small for 10^11 lines.
+    Their edit similarity, counted in words, must reach ``percent``, and their signatures must agree on all but
+    ``n_spoilt`` of ``n_blocks`` blocks. That is certain if no more than ``n_spoilt`` words are in only one of the
+    lines, so by default one changed word is always found, and more of them by chance. More spoilt blocks find more,
+    at the cost of more or shorter keys; the default has six keys of about 32 bits.
     """
 
     n_blocks: int = 4
     n_spoilt: int = 2
-    max_bits: int = 10
     percent: int = 80
 
+    def __post_init__(self):
+        if not (0 <= self.n_spoilt < self.n_blocks <= N_LANES and 0 < self.percent <= 100):
+            raise ValueError(f"A key needs 1 to {N_LANES} unspoilt blocks, and percent must lie between 1 and 100.")
+
 
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and the columns ``n_lines`` and ``removed_lines``.
@@ -97,7 +99,7 @@ def _trimmed(docs: DataFrame, likeness: Likeness) -> DataFrame:
         F.struct("*").alias("row"),
     )
     texts = rows.select(*_DOC, "row.text")
-    occurrences = store(_signed_lines(texts)).frame
+    occurrences = store(_signed_lines(texts, likeness.n_blocks)).frame
     examples = [F.first(name).alias(name) for name in ("simhash", "n_words", *_PLACE)]
     forms = store(occurrences.groupBy("form").agg(F.count("*").alias("n"), *examples)).frame
     removals = _removals(occurrences, forms, _groups_of_like_forms(texts, forms, likeness))
@@ -114,7 +116,7 @@ def _trimmed(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _signed_lines(texts: DataFrame) -> DataFrame:
+def _signed_lines(texts: DataFrame, n_blocks: int) -> DataFrame:
     """``(*place, form, n_words, simhash)`` for every line that has words."""
     lines = select_once(texts, "*").select(*_DOC, F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
     can_vote = (F.octet_length("line") <= MAX_WEIGHT).cast("int")
@@ -125,22 +127,23 @@ def _signed_lines(texts: DataFrame) -> DataFrame:
     # Lower case can take half as many bytes again, so half a word's bytes are its weight.
     weight = F.shiftright(F.octet_length("word") + 1, 1) * F.col("can_vote")
     features = words.withColumns({"hash": F.xxhash64("word"), "weight": weight})
-    return with_simhash(features, *_PLACE, "form", "n_words")
+    return with_simhash(features, *_PLACE, "form", "n_words", n_blocks=n_blocks)
 
 
 def _groups_of_like_forms(texts: DataFrame, forms: DataFrame, likeness: Likeness) -> DataFrame:
     """``(form, group)`` for the forms that are like another one."""
-    keys = pigeonhole_keys(F.col("simhash"), key_masks(likeness.n_blocks, likeness.n_spoilt))
+    keys = pigeonhole_keys(F.col("simhash"), likeness.n_blocks, likeness.n_spoilt)
     has_room_for_an_edit = allowed_edits(F.col("n_words"), F.col("n_words") + 1, likeness.percent) > 0
-    entries = forms.where((F.col("simhash") != 0) & has_room_for_an_edit).withColumn("bucket", F.explode(keys))
+    entries = forms.where(F.isnotnull("simhash") & has_room_for_an_edit).withColumn("bucket", F.explode(keys))
     crowded = store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
     members = store(attach(entries, crowded, ["bucket"])).frame
     judge = _Judge(_spellings(texts, members), likeness)
 
     groups, unsettled = _meet_leaders(members.withColumn("group", F.col("form")), judge)
-    findings, is_stray = [groups], F.col("group") != F.col("largest")
-    if not unsettled.frame.where(F.col("n_strays") > _FEW_STRAYS).isEmpty():
-        groups, unsettled = _meet_leaders(_divided_by_rare_words(unsettled.frame, judge), judge)
+    findings, is_stray, is_crowd = [groups], F.col("group") != F.col("largest"), F.col("n_strays") > _FEW_STRAYS
+    if not (crowds := unsettled.frame.where(is_crowd)).isEmpty():
+        others = unsettled.frame.where(~is_crowd).select("bucket", *_MEMBER)
+        groups, unsettled = _meet_leaders(others.unionByName(_divided_by_rare_words(crowds, judge)), judge)
         findings.append(groups)
     pairs = attach(unsettled.frame, _as_partners(unsettled.narrowed(unsettled.frame.where(is_stray))), ["bucket"])
     findings.append(judge.groups_from(pairs.where(~is_stray | (F.col("group") < F.col("other_group")))))
@@ -155,14 +158,11 @@ class _Judge:
     likeness: Likeness
 
     def groups_from(self, pairs: DataFrame) -> Measured:
-        """``(form, group)``: how the groups of the pairs that are alike merge. The cheap checks come first."""
+        """``(form, group)``: how the groups of the pairs that are alike merge. Lengths are checked before words."""
         lengths = F.col("n_words"), F.col("other_n_words")
         least_edits = F.greatest(F.abs(lengths[0] - lengths[1]), F.lit(1))
-        plausible = pairs.where(
-            (F.col("group") != F.col("other_group"))
-            & (hamming_distance(F.col("simhash"), F.col("other_simhash")) <= self.likeness.max_bits)
-            & (least_edits <= allowed_edits(*lengths, self.likeness.percent))
-        )
+        are_apart = F.col("group") != F.col("other_group")
+        plausible = pairs.where(are_apart & (least_edits <= allowed_edits(*lengths, self.likeness.percent)))
         distinct = store(plausible.select("form", "other_form", "group", "other_group").distinct()).frame
         others = renamed(self.spellings, form="other_form", symbols="other_symbols")
         spelled = attach(attach(distinct, self.spellings, ["form"]), others, ["other_form"])

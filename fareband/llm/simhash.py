@@ -1,59 +1,54 @@
-"""SimHash signatures, their pigeonhole keys and word edit similarity, as Spark expressions."""
+"""SimHash signatures, their pigeonhole keys and word edit similarity, as Spark expressions.
+
+The projections behind the signature are sparse: a feature votes on the bits of just one block, which its hash
+chooses. A feature that comes or goes can then spoil only that block, however few features there are. With dense
+projections, one word in ten flips about nine bits all over the signature, and short lines would hardly ever meet.
+"""
 
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 64
-# Three vote counters share a 64-bit sum, which cuts the work per word to a third.
-_COUNTER_BITS = 21
-_COUNTER_ONES = sum(1 << place for place in range(0, BITS - 1, _COUNTER_BITS))
-MAX_WEIGHT = (1 << _COUNTER_BITS) - 1
+# Three vote counters share a 64-bit sum, called a lane, which cuts the work per word to a third. Lane ``i`` counts
+# for the bits ``i``, ``i + 21`` and ``i + 42`` of the 63-bit signature, and belongs to block ``i % n_blocks``.
+N_LANES = 21
+_COUNTER_ONES = 1 | 1 << N_LANES | 1 << 2 * N_LANES
+MAX_WEIGHT = (1 << N_LANES) - 1
 
 # The code points that have four hexadecimal digits and lie below the surrogates.
 _FIRST_SYMBOL, _N_SYMBOLS = 0x1000, 0xD800 - 0x1000
 
 
-def with_simhash(features: DataFrame, *keys: str) -> DataFrame:
-    """``(*keys, simhash)`` from rows with a 64-bit ``hash`` and a ``weight``.
+def with_simhash(features: DataFrame, *keys: str, n_blocks: int) -> DataFrame:
+    """``(*keys, simhash)`` from rows with a 64-bit ``hash`` and a ``weight``; null where all weights are 0.
 
-    A bit is set if more than half of a key's weight has it. The weights of a key may add up to ``MAX_WEIGHT``.
+    A bit is set if more than half of its block's weight has it. The weights of a key may add up to ``MAX_WEIGHT``.
     """
-    weight = F.col("weight").cast("bigint")
-    lanes = [F.shiftright("hash", lane).bitwiseAND(_COUNTER_ONES) * weight for lane in range(_COUNTER_BITS)]
+    blocks, lanes = range(n_blocks), range(N_LANES)
+    features = features.withColumn("block", F.pmod(F.hash("hash"), F.lit(n_blocks))).withColumns(
+        {f"weight_{block}": (F.col("block") == block).cast("bigint") * F.col("weight") for block in blocks}
+    )
+    weights = [F.col(f"weight_{lane % n_blocks}") for lane in lanes]
+    votes = (F.shiftright("hash", lane).bitwiseAND(_COUNTER_ONES) * weights[lane] for lane in lanes)
     tallies = features.groupBy(*keys).agg(
-        F.shiftright(F.sum(weight), 1).alias("half"),
-        F.sum(F.shiftrightunsigned("hash", BITS - 1) * weight).alias("sign_votes"),
-        *(F.sum(votes).alias(f"lane_{lane}") for lane, votes in enumerate(lanes)),
+        *(F.sum(weights[block]).alias(f"weight_{block}") for block in blocks),
+        *(F.sum(own).alias(f"lane_{lane}") for lane, own in enumerate(votes)),
     )
-    # After this is added, a counter's top bit tells whether it had more than half of the votes.
-    lift = ((MAX_WEIGHT >> 1) - F.col("half")) * _COUNTER_ONES
-    signature = F.shiftleft((F.col("sign_votes") > F.col("half")).cast("bigint"), BITS - 1)
-    for lane in range(_COUNTER_BITS):
-        winners = F.shiftright(F.col(f"lane_{lane}") + lift, _COUNTER_BITS - 1).bitwiseAND(_COUNTER_ONES)
+    signature = F.when(sum(weights[:n_blocks]) > 0, 0).cast("bigint")
+    for lane in lanes:
+        # After this is added, a counter's top bit tells whether it had more than half of the votes.
+        lift = ((MAX_WEIGHT >> 1) - F.shiftright(weights[lane], 1)) * _COUNTER_ONES
+        winners = F.shiftright(F.col(f"lane_{lane}") + lift, N_LANES - 1).bitwiseAND(_COUNTER_ONES)
         signature = signature.bitwiseOR(F.shiftleft(winners, lane))
     return tallies.select(*keys, signature.alias("simhash"))
 
 
-def key_masks(n_blocks: int, n_spoilt: int) -> list[int]:
-    """The bits of every choice of all but ``n_spoilt`` of a signature's blocks, as signed 64-bit numbers.
-
-    Signatures that differ in at most ``n_spoilt`` bits agree on at least one of the choices.
-    """
-    if not 0 <= n_spoilt < n_blocks <= BITS:
-        raise ValueError("A key needs at least one block of at least one bit.")
-    blocks = [sum(1 << bit for bit in range(block, BITS, n_blocks)) for block in range(n_blocks)]
-    masks = [sum(chosen) for chosen in combinations(blocks, n_blocks - n_spoilt)]
-    return [int.from_bytes(mask.to_bytes(BITS // 8), signed=True) for mask in masks]
-
-
-def pigeonhole_keys(signature: Column, masks: list[int]) -> Column:
-    return F.array(*(F.xxhash64(signature.bitwiseAND(mask), F.lit(number)) for number, mask in enumerate(masks)))
-
-
-def hamming_distance(one: Column, other: Column) -> Column:
-    return F.bit_count(one.bitwiseXOR(other))
+def pigeonhole_keys(signature: Column, n_blocks: int, n_spoilt: int) -> Column:
+    """A key for every choice of all but ``n_spoilt`` blocks. Signatures that differ in no more blocks share one."""
+    blocks = [sum(_COUNTER_ONES << lane for lane in range(block, N_LANES, n_blocks)) for block in range(n_blocks)]
+    masks = (F.lit(sum(chosen)) for chosen in combinations(blocks, n_blocks - n_spoilt))
+    return F.array(*(F.xxhash64(signature.bitwiseAND(mask), mask) for mask in masks))
 
 
 def word_symbols(words: Column) -> Column:

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareband.llm.lines import Likeness, dedup_lines, drop_repeated_lines
-from fareband.llm.simhash import MAX_WEIGHT, key_masks
+from fareband.llm.simhash import MAX_WEIGHT, N_LANES
 from fareband.sources.tables import frame_of
-from tests.llm.corpus import docs_of, edited, groups_of, prose, with_clashing_columns
+from tests.llm.corpus import docs_of, edited, groups_of, prose, with_clashing_columns, words
 from tests.support import rows_of
 
 
@@ -27,20 +27,22 @@ def brute_force(spark, texts: list[str], likeness: Likeness) -> tuple[list[tuple
     docs = [[(line, tuple(re.sub("[.,!]", "", line.lower()).split())) for line in text.split("\n")] for text in texts]
     forms = {form for doc in docs for _, form in doc if form}
     vocabulary = frame_of(spark, {(word,) for form in forms for word in form}, "word string")
-    hashes = dict(vocabulary.select("word", F.xxhash64("word")).collect())
-
-    def simhash(form: tuple) -> int:
-        weights = {hashes[word]: (len(word) + 1) // 2 for word in form}
-        votes = (sum(weight if word >> bit & 1 else -weight for word, weight in weights.items()) for bit in range(64))
-        return sum(1 << bit for bit, balance in enumerate(votes) if balance > 0)
+    features = vocabulary.select("word", F.xxhash64("word"), F.hash(F.xxhash64("word"))).collect()
+    voters = {word: (choice % likeness.n_blocks, bits, (len(word) + 1) // 2) for word, bits, choice in features}
+    blocks = [bit % N_LANES % likeness.n_blocks for bit in range(3 * N_LANES)]
+
+    def simhash(form: tuple) -> set[int]:
+        own = [voters[word] for word in set(form)]
+        return {
+            bit
+            for bit, block in enumerate(blocks)
+            if sum(weight if bits >> bit & 1 else -weight for home, bits, weight in own if home == block) > 0
+        }
 
     def is_alike(one: tuple, other: tuple) -> bool:
-        differing = signatures[one] ^ signatures[other]
-        return (
-            differing.bit_count() <= likeness.max_bits
-            and len({bit % likeness.n_blocks for bit in range(64) if differing >> bit & 1}) <= likeness.n_spoilt
-            and 100 * edit_distance(one, other) <= (100 - likeness.percent) * max(len(one), len(other))
-        )
+        spoilt = {blocks[bit] for bit in signatures[one] ^ signatures[other]}
+        allowed = (100 - likeness.percent) * max(len(one), len(other)) // 100
+        return len(spoilt) <= likeness.n_spoilt and edit_distance(one, other) <= allowed
 
     signatures = {form: simhash(form) for form in forms}
     links = [pair for pair in combinations(forms, 2) if is_alike(*pair)]
@@ -75,22 +77,23 @@ def test_one_occurrence_of_each_group_stays(spark, texts):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_crowded_buckets_lose_no_link_without_broadcasts(spark, texts):
-    likeness = Likeness(n_blocks=8, n_spoilt=7, max_bits=12, percent=90)
+    likeness = Likeness(n_blocks=6, n_spoilt=4, percent=90)
     deduplicated = dedup_lines(docs_of(spark, enumerate(texts)), likeness)
     assert rows_of(deduplicated.select("doc_id", "text")) == brute_force(spark, texts, likeness)[0]
 
 
-def test_a_crowd_of_lines_that_only_hash_alike_is_divided_without_loss(spark, rng, monkeypatch):
-    monkeypatch.setattr("fareband.llm.lines._FEW_STRAYS", 20)
+def test_a_crowd_of_lines_that_only_hash_alike_is_divided_without_loss(spark, rng):
     texts = [f"{'order' * 9} {rng.randrange(400)} left on day {rng.randrange(400, 800)}" for _ in range(300)]
     expected, n_links = brute_force(spark, texts, Likeness())
     assert 100 < n_links < 400
     assert rows_of(dedup_lines(docs_of(spark, enumerate(texts))).select("doc_id", "text")) == expected
 
 
-def test_signatures_within_the_spoilt_bits_share_a_key():
-    masks = key_masks(n_blocks=4, n_spoilt=2)
-    assert all(any(not mask & (1 << one | 1 << other) for mask in masks) for one, other in combinations(range(64), 2))
+def test_one_changed_word_is_always_found_from_five_words_on(spark, rng):
+    lines = [words(rng, n_words) for n_words in (3, 4, 5, 6, 8, 12, 30, 300) for _ in range(20)]
+    texts = [f"{' '.join(line)}\n{' '.join([*line[:2], f'{line[2]}x', *line[3:]])}" for line in lines]
+    removed = dedup_lines(docs_of(spark, enumerate(texts))).select("doc_id", "removed_lines")
+    assert rows_of(removed) == [(doc_id, [1] if len(line) >= 5 else []) for doc_id, line in enumerate(lines)]
 
 
 def test_odd_rows_and_clashing_columns(spark):
