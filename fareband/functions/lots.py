@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fareband.functions.values import array_constant
+
 SAMPLE_SHARE = 0.05
 TRAIN_SHARE = 0.75
 TREE_TRAIN_SHARE = 0.70
@@ -19,6 +21,7 @@ _DIGITS = 4
 _LOTS = 16**_DIGITS
 
 _LARGEST_EXACT_MEAN = 100
+_LOG_FACTORIALS = [math.lgamma(count + 1) for count in range(2 * _LARGEST_EXACT_MEAN)]
 
 
 def lot_of(key: str, draw: int = 0) -> Column:
@@ -44,24 +47,31 @@ def fold_of(lot: Column, folds: int) -> Column:
     return F.floor(F.conv(lot, 16, 10).cast("long") * folds / _LOTS).cast("int")
 
 
-def poisson(mean: Column, key: Column) -> Column:
-    """A Poisson count that depends only on its mean and on a 64-bit hash.
+def poisson_draws(mean: Column, keys: Column) -> Column:
+    """One Poisson count for each 64-bit hash in ``keys``, depending on nothing but that hash and the positive mean.
 
     Small means invert the distribution exactly. Large ones take the normal approximation with its
     correction for skew, whose chances are then right to about one part in ten thousand.
     """
-    chance, other_chance = ((F.shiftrightunsigned(F.xxhash64(key, F.lit(n)), 12) + 0.5) / 2**52 for n in range(2))
-
-    def add_term(state: Column, count: Column) -> Column:
-        left = state["left"] - state["term"]
-        drawn = F.when(left > 0, count).otherwise(state["drawn"])
-        return F.struct(left.alias("left"), (state["term"] * mean / count).alias("term"), drawn.alias("drawn"))
-
-    start = F.struct(chance.alias("left"), F.exp(-mean).alias("term"), F.lit(0).cast("long").alias("drawn"))
-    exact = F.aggregate(F.sequence(F.lit(1), F.ceil(mean + 8 * F.sqrt(mean)) + 8), start, add_term)["drawn"]
-    normal = F.sqrt(-2 * F.log(chance)) * F.cos(math.tau * other_chance)
-    approximate = F.floor(mean + F.sqrt(mean) * normal + (F.pow(normal, 2) + 2) / 6)
-    return F.when(mean <= _LARGEST_EXACT_MEAN, exact).otherwise(approximate)
+
+    def chance(key: Column, number: int = 0) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64(key, F.lit(number)), 12) + 0.5) / 2**52
+
+    def extend(totals: Column, count: Column) -> Column:
+        term = F.exp(count * F.log(mean) - mean - array_constant(_LOG_FACTORIALS, "array<double>")[count])
+        return F.array_append(totals, F.coalesce(F.try_element_at(totals, F.lit(-1)), F.lit(0.0)) + term)
+
+    def invert(totals: Column) -> Column:
+        chances = F.transform(keys, lambda key: chance(key))
+        return F.transform(chances, lambda drawn: F.size(F.filter(totals, lambda below: below < drawn)).cast("long"))
+
+    def approximate(key: Column) -> Column:
+        normal = F.sqrt(-2 * F.log(chance(key))) * F.cos(math.tau * chance(key, 1))
+        return F.floor(mean + F.sqrt(mean) * normal + (F.pow(normal, 2) + 2) / 6)
+
+    counts = F.sequence(F.lit(0), (mean + 8 * F.sqrt(mean) + 8).cast("int"))
+    exact = F.aggregate(counts, F.array().cast("array<double>"), extend, invert)
+    return F.when(mean <= _LARGEST_EXACT_MEAN, exact).otherwise(F.transform(keys, approximate))
 
 
 def side_name(is_training_row: Column) -> Column:

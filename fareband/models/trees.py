@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareband.functions.lots import poisson
+from fareband.functions.lots import poisson_draws
 from fareband.functions.values import array_constant
 from fareband.models.slots import SlotLayout
 from fareband.models.tally import CASE_COLUMNS, Tally
@@ -96,8 +96,8 @@ def bootstrap_draws(n_trees: int, seed: int) -> Column:
     hash of the case, so the draws don't depend on partitioning or on retries.
     """
     trees = F.sequence(F.lit(1), F.lit(n_trees))
-    draws = F.transform(trees, lambda tree: poisson(F.col("n"), F.xxhash64(*CASE_COLUMNS, F.lit(seed), tree)))
-    return draws.alias("draws")
+    keys = F.transform(trees, lambda tree: F.xxhash64(*CASE_COLUMNS, F.lit(seed), tree))
+    return poisson_draws(F.col("n"), keys).alias("draws")
 
 
 def _grow(
