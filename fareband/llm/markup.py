@@ -57,6 +57,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A character reference far out of range, with more digits than Python will read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{4000,};?")
 _TOKEN_MASK = 2**63 - 1
 
 
@@ -103,7 +105,7 @@ class Page:
         self._pieces: list[str] = []
         self._in_link, self._has_plain_text = False, False
 
-        parts = iter(_MARKUP.split(html or ""))
+        parts = iter(_MARKUP.split(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or "")))
         self._add_text(next(parts))
         for _, slash, tag, attributes, text in zip(*[parts] * 5):
             if tag:

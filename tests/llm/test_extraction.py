@@ -111,6 +111,7 @@ def test_articles_come_out_whole_and_clean(sites, layout):
         ("<p>cut off <a href='", "cut off"),
         ("<nav>only a menu</nav>", ""),
         ("plain text", "plain text"),
+        pytest.param(f"&#{'9' * 5000}; &#xD800;", "\ufffd \ufffd", id="no characters"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
     ],
 )
