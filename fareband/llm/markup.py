@@ -103,7 +103,7 @@ class Page:
         self.tokens = [self.elements[0].role]
         self._open, self._n_open, self._n_seen = self.elements[0], Counter(), Counter()
         self._pieces: list[str] = []
-        self._in_link, self._has_plain_text = False, False
+        self._in_link = self._has_link_text = self._has_plain_text = False
 
         parts = iter(_MARKUP.split(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or "")))
         self._add_text(next(parts))
@@ -117,7 +117,10 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         self._pieces.append(unescape(text))
-        self._has_plain_text = self._has_plain_text or (not self._in_link and any(map(str.isalnum, self._pieces[-1])))
+        if self._in_link:
+            self._has_link_text = True
+        elif not self._has_plain_text:
+            self._has_plain_text = any(map(str.isalnum, self._pieces[-1]))
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _UNOPENED or (tag == "svg" and attributes.endswith("/")):
@@ -161,9 +164,10 @@ class Page:
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             token = _token(text, self._open.end_token)
-            self.blocks.append(Block(text, self._open, token, len(self.tokens), is_link=not self._has_plain_text))
+            is_link = self._has_link_text and not self._has_plain_text
+            self.blocks.append(Block(text, self._open, token, len(self.tokens), is_link))
             self.tokens.append(token)
-        self._pieces, self._has_plain_text = [], False
+        self._pieces, self._has_link_text, self._has_plain_text = [], False, False
 
 
 def _described(tag: str, attributes: str) -> tuple[str, list[str], bool]:
