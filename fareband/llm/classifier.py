@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fareband.llm.arrays import lists, text_slices
 from fareband.llm.ftrl import N_FEATURES, CharGrams, Ftrl, log_softmax, softmax
-from fareband.llm.staging import store
+from fareband.llm.staging import limit_text_batches, store
 
 # Small enough for a batch's n-grams to stay in the processor's cache.
 _BATCH_BYTES = 128 * 1024
@@ -64,6 +64,7 @@ def fit_classifier(
     Without examples it has no labels. Sampling evens out the labels, which is kind to rare ones; with
     ``restore_priors`` the chances are corrected to the labels' true shares instead.
     """
+    limit_text_batches(examples.sparkSession)
     examples = examples.select("text", F.col("label").cast("string")).dropna()
     label_counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
     counts = dict(sorted(label_counts.collect()))

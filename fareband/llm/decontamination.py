@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareband.llm.arrays import covered, lists, ranges, runs, structs, text_slices
-from fareband.llm.staging import settle, store
+from fareband.llm.staging import limit_text_batches, settle, store
 from fareband.llm.suffix_array import Matches, SuffixArray
 from fareband.llm.words import LETTERS_AND_DIGITS, Words
 
@@ -121,6 +121,7 @@ class _Shard(_Sequence):
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
     """The benchmark, measured, and brought into Python one block of about ``block_bytes`` at a time."""
+    limit_text_batches(benchmark.sparkSession)
     items = store(benchmark.select(F.col("item_id").cast("bigint"), "text").distinct())
     n_blocks = math.ceil(items.n_bytes / block_bytes) or 1
     for block in range(n_blocks):

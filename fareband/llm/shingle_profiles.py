@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from fareband.functions.values import total
 from fareband.llm.arrays import mixed, offsets_of, parcels, runs, text_slices, unpacked
-from fareband.llm.staging import attach, bucket_count, store
+from fareband.llm.staging import attach, bucket_count, limit_text_batches, store
 from fareband.llm.words import LOWER_CASE, Words
 from fareband.operators.sizing import Measured
 
-_BATCH_BYTES = 4 * 1024**2
-_SHINGLES_PER_BUCKET = 1_500_000
+_BATCH_BYTES = 2 * 1024**2
+_SHINGLES_PER_BUCKET = 800_000
 
 
 class Profiled(NamedTuple):
@@ -41,6 +41,7 @@ class Profiled(NamedTuple):
 
 def profile_sets(docs: DataFrame, n_words: int, percent: int) -> Profiled:
     """Read the texts twice, and shuffle none of them. Sets that share less than ``percent`` get no profile."""
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     members = store(_name_sets(texts, n_words)).frame
     n_buckets = bucket_count(docs, members.agg(total("n_shingles")).first()[0], _SHINGLES_PER_BUCKET)
@@ -130,13 +131,12 @@ def _postings(shingles: np.ndarray, sizes: np.ndarray, keys: np.ndarray, n_bucke
 
 def _merge_postings(bucket: pa.Table) -> pa.Table:
     """``(holder, token, frequency, weight)`` for a bucket's shared shingles. Memberships pass with frequency 0."""
-    holders, items = unpacked(bucket["holders"], np.int64), unpacked(bucket["items"], np.int64)
-    n_sets = unpacked(bucket["n_sets"], np.uint16)
+    items, n_sets = unpacked(bucket["items"], np.int64), unpacked(bucket["n_sets"], np.uint16)
+    # Most shingles are posted once, for one set. Dropping those first keeps all further arrays small.
+    matters = (n_sets != 1) | _is_repeated(items)
+    items, n_sets, holders = items[matters], n_sets[matters], unpacked(bucket["holders"], np.int64)[matters]
     memberships, postings = np.flatnonzero(n_sets == 0), np.flatnonzero(n_sets)
 
-    postings = postings[np.argsort(items[postings])]
-    _, lengths = runs(items[postings])
-    postings = postings[np.repeat(lengths > 1, lengths) | (n_sets[postings] > 1)]
     # Copies of a text in several batches post the same holder, which must count once.
     postings = postings[np.unique(items[postings] ^ holders[postings], return_index=True)[1]]
     postings = postings[np.argsort(items[postings])]
@@ -154,6 +154,14 @@ def _merge_postings(bucket: pa.Table) -> pa.Table:
     return counted.rename_columns({"count_all": "weight"})
 
 
+def _is_repeated(values: np.ndarray) -> np.ndarray:
+    order = np.argsort(values)
+    pairs = np.flatnonzero(np.diff(values[order]) == 0)
+    is_repeated = np.zeros(len(values), bool)
+    is_repeated[order[pairs]] = is_repeated[order[pairs + 1]] = True
+    return is_repeated
+
+
 def _profiled_sets(members: DataFrame, tokens: DataFrame, percent: int) -> Measured:
     """The sets that may have links: those of several rows, and those with enough shared weight for a profile."""
     tokens = tokens.select("set_key", F.struct("frequency", "token", "weight").alias("entry"))

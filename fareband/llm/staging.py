@@ -4,7 +4,7 @@ import math
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareband.operators.sizing import Measured, checkpoint, measure
@@ -14,12 +14,23 @@ HOT_KEY_SETTING = "fareband.hotKeyRows"
 HOT_KEY_ROWS = 1_000_000
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 _SETTINGS_LOCK = threading.Lock()
 _PARTITION_BYTES = 16 * 1024**2
 # Any key outside this many commonest ones holds less than a ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has a limit of its own.
+
+    With Spark's default of 64 MB, the copies of a batch on both sides take several hundred megabytes per task
+    outside the heap. The limit stays in force, because results are computed after their operator has returned.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint a frame in the shared folder and free the shuffle files that led to it at once."""
     settings = frame.sparkSession.conf
