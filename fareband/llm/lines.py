@@ -27,7 +27,7 @@ from fareband.llm.simhash import (
     with_simhash,
     word_symbols,
 )
-from fareband.llm.staging import attach, renamed, select_once, store
+from fareband.llm.staging import attach, rarely_broadcast, renamed, select_once, store
 from fareband.operators.sizing import Measured
 
 _DOC = ("doc", "text_hash")
@@ -174,7 +174,8 @@ def _meet_leaders(members: DataFrame, judge: _Judge) -> tuple[Measured, Measured
     """The groups that form around each bucket's commonest member, and the other members of buckets with strays."""
     members = members.select("bucket", *_MEMBER)
     commonest = F.max_by(F.struct(*_MEMBER), F.struct("n", "form"))
-    leaders = store(members.groupBy("bucket").agg(commonest.alias("leader")).select("bucket", "leader.*"))
+    leaders = members.groupBy("bucket").agg(commonest.alias("leader")).select("bucket", "leader.*")
+    leaders = rarely_broadcast(store(leaders))
     groups = judge.groups_from(attach(members, _as_partners(leaders), ["bucket"]))
 
     members = _regrouped(members, groups)
@@ -222,7 +223,7 @@ def _spellings(texts: DataFrame, members: DataFrame) -> Measured:
     lines = split.select("lines", F.explode("line_nos").alias("line_no"))
     words = lines.select(normalised_words(F.get("lines", "line_no")).alias("words"))
     spelled = words.select(F.xxhash64("words").alias("form"), word_symbols(F.col("words")).alias("symbols"))
-    return store(spelled.distinct())
+    return rarely_broadcast(store(spelled.distinct()))
 
 
 def _removals(occurrences: DataFrame, forms: DataFrame, like_groups: DataFrame) -> Measured:

@@ -80,6 +80,14 @@ def attach(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "in
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def rarely_broadcast(table: Measured) -> Measured:
+    """Count a table at four times its size, about what its broadcast takes while it is built.
+
+    This is for tables that are joined to rows hardly larger than themselves, where a broadcast spares little.
+    """
+    return Measured(table.frame, 4 * table.n_bytes)
+
+
 def renamed(table: Measured, **names: str) -> Measured:
     """A stored table with some columns renamed, given as ``old="new"``."""
     return table.narrowed(table.frame.toDF(*(names.get(name, name) for name in table.frame.columns)))
