@@ -17,6 +17,7 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 _SETTINGS_LOCK = threading.Lock()
 _PARTITION_BYTES = 16 * 1024**2
+_WORTH_COLLECTING_BYTES = 1024**2
 # Any key outside this many commonest ones holds less than a ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
 
@@ -49,6 +50,9 @@ def store(frame: DataFrame) -> Measured:
     """Settle and measure a frame. It comes back in no more partitions than its size and the cluster call for."""
     settled, n_cores = settle(frame), frame.sparkSession.sparkContext.defaultParallelism
     n_bytes = measure(settled.coalesce(n_cores)).n_bytes
+    if n_bytes >= _WORTH_COLLECTING_BYTES:
+        # Spark frees the broadcasts and checkpoints of finished steps only once a garbage collection finds them.
+        frame.sparkSession._jvm.System.gc()
     return Measured(settled.coalesce(max(n_cores, math.ceil(n_bytes / _PARTITION_BYTES))), n_bytes)
 
 
