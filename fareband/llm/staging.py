@@ -43,7 +43,18 @@ def settle(frame: DataFrame) -> DataFrame:
             copy = frame.select("*")
         finally:
             settings.set(_FREE_SHUFFLE_FILES, before)
-    return checkpoint(copy)
+    return _without_estimates(checkpoint(copy))
+
+
+def _without_estimates(stored: DataFrame) -> DataFrame:
+    """The same rows without Spark's guess at their size, which a checkpoint keeps.
+
+    Each join multiplies the guesses of its sides. Over a chain of checkpoints, their very number of digits would
+    grow exponentially, until planning runs out of time and memory.
+    """
+    spark, plan = stored.sparkSession, stored._jdf
+    fresh = spark._jsparkSession.internalCreateDataFrame(plan.queryExecution().toRdd(), plan.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 def store(frame: DataFrame) -> Measured:

@@ -88,6 +88,14 @@ def test_a_hot_key_is_spread_and_loses_no_row(spark):
     assert len({row.task for row in placed if row.key == 0}) > 1
 
 
+def test_size_estimates_do_not_pile_up_over_stored_joins(spark):
+    rows, estimates = spark.range(3), []
+    for _ in range(3):
+        rows = store(rows.join(rows, "id")).frame
+        estimates.append(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    assert len(set(estimates)) == 1
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     links = [*pairwise(range(60)), *((500, leaf) for leaf in range(100, 400)), (900, 901), (901, 900), (7, 7), (-1, -1)]
     names = dict(connected_components(frame_of(spark, links, "a bigint, b bigint")).collect())
