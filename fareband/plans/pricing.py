@@ -1,15 +1,18 @@
 """How far the models are off in money rather than in bands."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareband.functions.lots import TRAIN_SHARE, lot_of, within_share
 from fareband.functions.rules import is_encodable
 from fareband.functions.values import array_constant
-from fareband.models.catalog import CLASSIFIERS
-from fareband.models.holdout import Trial, report_on_trials
+from fareband.models.catalog import CLASSIFIERS, LOGISTIC_REGRESSION
+from fareband.models.holdout import HoldOut, Trial, report_on_trials
 from fareband.models.regression import AdditiveModel
 from fareband.models.slots import SlotLayout
+from fareband.models.tally import CASE_COLUMNS
 from fareband.operators.encoding import Encoding, OfferProfile
 from fareband.operators.quantiles import value_ranges
 from fareband.schemas import PRICE_BANDS
@@ -18,6 +21,9 @@ from fareband.sources.tables import read_offers
 
 REGRESSION_ERROR = "price_regression_error"
 
+# The chances with which a quoted price range is meant to hold the true price.
+INTERVAL_LEVELS = (0.5, 0.8, 0.95)
+
 
 def predicted_price_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each classifier's predicted bands into prices, and report the mean error in money per route.
@@ -61,6 +67,42 @@ def price_regression_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return tested.distinct()
 
 
+def price_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote a price range for every held-out offer, and report per route how often the true price lies in it.
+
+    A range leaves out the cheapest and the dearest bands for as long as the logistic regression gives each
+    side less than half of ``1 - level``. It ends at the training prices of the outermost bands left. A
+    ``coverage`` below ``level`` marks a route whose quotes promise too much. Without training rows it is null.
+    """
+    coded, _ = _coded_with_prices(spark, data_dir)
+    share = LOGISTIC_REGRESSION.train_share
+    bands = coded.where(within_share(F.col("lot"), share)).groupBy("label").agg(F.min("price"), F.max("price"))
+    ends = {label: [least, most] for label, least, most in bands.collect()}
+    band_ends = array_constant([ends.get(band) for band in range(PRICE_BANDS)], "array<array<double>>")
+
+    lows = F.array(*(F.get(band_ends, _band_reaching((1 - level) / 2))[0] for level in INTERVAL_LEVELS))
+    highs = F.array(*(F.get(band_ends, _band_reaching((1 + level) / 2))[1] for level in INTERVAL_LEVELS))
+    trial = Trial.run(LOGISTIC_REGRESSION, HoldOut.of(coded, [share]))
+    quotes = trial.scored_cases.select(*CASE_COLUMNS, "n", lows.alias("low"), highs.alias("high"))
+    quoted = replace(trial, scored_cases=quotes).answered_rows().withColumn("level", F.lit(list(INTERVAL_LEVELS)))
+
+    ranges = quoted.select("origin", "destination", "price", F.inline(F.arrays_zip("level", "low", "high")))
+    return ranges.groupBy("origin", "destination", "level").agg(
+        F.count("*").alias("n_test"),
+        F.avg(F.col("price").between(F.col("low"), F.col("high")).cast("double")).alias("coverage"),
+        F.avg(F.col("high") - F.col("low")).alias("mean_width"),
+    )
+
+
+def _band_reaching(chance: float) -> Column:
+    """The first band at which the entries of ``probability`` add up to ``chance``."""
+
+    def falls_short(_: Column, band: Column) -> Column:
+        return F.aggregate(F.slice("probability", 1, band + 1), F.lit(0.0), lambda so_far, own: so_far + own) < chance
+
+    return F.size(F.filter("probability", falls_short))
+
+
 def _coded_with_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoding]:
     """The encodable offers with their codes, bands and ``lot``, and the encoding fitted to them all."""
     offers = read_offers(spark, data_dir).where(is_encodable())
@@ -68,4 +110,4 @@ def _coded_with_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, E
     return encoding.apply(offers).withColumn("lot", lot_of("id")), encoding
 
 
-JOBS = (predicted_price_error, price_regression_job)
+JOBS = (predicted_price_error, price_regression_job, price_interval_coverage)

@@ -14,7 +14,12 @@ import pytest
 from fareband.plans.deliveries_sql import MERGE_OFFER_FEED
 from fareband.plans.importance import permutation_importance
 from fareband.plans.monitoring import model_agreement
-from fareband.plans.pricing import REGRESSION_ERROR, predicted_price_error, price_regression_job
+from fareband.plans.pricing import (
+    REGRESSION_ERROR,
+    predicted_price_error,
+    price_interval_coverage,
+    price_regression_job,
+)
 from fareband.plans.promotion import load_deployed_model, retrain_and_promote_model
 from fareband.plans.shared_sql import IS_ENCODABLE
 from fareband.plans.timing import time_label_association
@@ -129,6 +134,25 @@ def test_price_errors_in_money(spark, tmp_path):
     assert rows_of(predicted_price_error(spark, tables)) == [(name, *route) for name in MODELS for route in routes]
 
 
+def test_price_ranges_widen_with_their_level(spark, tmp_path):
+    # From Alder, 80 has a chance of 15%: less than the 25% that the narrowest range leaves out on each side.
+    training = [("Alder", 20.0)] * 34 + [("Alder", 80.0)] * 6 + [("Cedar", 80.0)] * 20
+    testing = [("Alder", 20.0), ("Alder", 80.0), ("Cedar", 80.0), ("Cedar", 95.0)]
+    rows = [*zip(TRAINING, training), *zip(TESTING, testing)]
+    tables = write_tables(tmp_path, ticket_offers=[offer(id, origin=name, price=price) for id, (name, price) in rows])
+    assert rows_of(price_interval_coverage(spark, tables)) == [
+        ("Alder", "Birch", 0.5, 2, 0.5, 0.0),
+        *(("Alder", "Birch", level, 2, 1.0, 60.0) for level in (0.8, 0.95)),
+        *(("Cedar", "Birch", level, 2, 0.5, 0.0) for level in (0.5, 0.8, 0.95)),
+    ]
+
+
+def test_price_ranges_without_training_rows_or_any(spark, tmp_path, empty_dir):
+    untrained = price_interval_coverage(spark, write_tables(tmp_path, ticket_offers=[offer(TESTING[0])]))
+    assert rows_of(untrained.select("n_test", "coverage", "mean_width")) == [(1, None, None)] * 3
+    assert price_interval_coverage(spark, empty_dir).isEmpty()
+
+
 def test_regression_is_the_exact_least_squares_fit(spark, data_dir, tmp_path):
     rows = run_sql(data_dir, f"FROM ticket_offers WHERE {IS_ENCODABLE}").to_pandas()
     cuts = np.unique(np.sort(rows.duration)[[math.ceil(i * len(rows) / 10) - 1 for i in range(1, 10)]])
