@@ -13,6 +13,7 @@ Texts are shuffled only if the lists of their lines to fetch or remove are too l
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ _LAST_ID = 2**63 - 1
 _MEMBER = ("form", "group", "n_words", "n")
 # With more strays than this in a bucket, dividing it is cheaper than comparing them all.
 _FEW_STRAYS = 30
+# What separates words within a line, apart from the plain space.
+_OTHER_SPACES = "\t\v\f\r\xa0"
 
 
 @dataclass(frozen=True)
@@ -86,9 +89,10 @@ def drop_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
 
 def normalised_words(line: Column) -> Column:
     """A line's words in lower case and without punctuation."""
-    # Two patterns of one character class each take a third of the time of their union.
-    spaced = F.regexp_replace(F.lower(line), "[\t\v\f\r\xa0]", " ")
-    return F.array_remove(F.split(F.regexp_replace(spaced, r"\p{P}", ""), " "), "")
+    # Searching a line's bytes costs a fraction of decoding it for a pattern, and most lines have only plain spaces.
+    has_other_spaces = reduce(or_, map(line.contains, _OTHER_SPACES))
+    spaced = F.when(has_other_spaces, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
+    return F.array_remove(F.split(F.regexp_replace(F.lower(spaced), r"\p{P}", ""), " "), "")
 
 
 def _trimmed(docs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from fareband.llm.lines import Likeness, dedup_lines, drop_repeated_lines
+from fareband.llm.lines import Likeness, dedup_lines, drop_repeated_lines, normalised_words
 from fareband.llm.simhash import MAX_WEIGHT, N_LANES
 from fareband.sources.tables import frame_of
 from tests.llm.corpus import docs_of, edited, groups_of, prose, with_clashing_columns, words
@@ -96,6 +96,12 @@ def test_one_changed_word_is_always_found_from_five_words_on(spark, rng):
     assert rows_of(removed) == [(doc_id, [1] if len(line) >= 5 else []) for doc_id, line in enumerate(lines)]
 
 
+def test_every_kind_of_space_separates_words(spark):
+    lines = [f"{space}Voilà,{space}it's {space}ONE" for space in " \t\v\f\r\xa0"]
+    normalised = docs_of(spark, enumerate(lines)).select(normalised_words(F.col("text")))
+    assert rows_of(normalised) == [(["voilà", "its", "one"],)] * len(lines)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     huge = "x" * (2 * MAX_WEIGHT + 9)
     rows = [(1, "Héllo, world\n\n—\nHÉLLO  world!\n"), (2, "twice"), (2, "twice"), (3, None), (4, "")]
