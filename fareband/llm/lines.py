@@ -1,13 +1,15 @@
 """Removing repeated and nearly repeated lines from a corpus, in DataFrame operations alone.
 
-1. Every line is normalised, and known from then on by its *form*, a 64-bit hash of its words, and by the SimHash
-   of its distinct words, weighted by length. All further search is on distinct forms, so a hot line is one row.
-2. Forms whose signatures agree on enough pigeonhole blocks share a *bucket*.
-3. Each form is compared with its bucket's commonest one. Only *strays*, which are then still apart from the
-   bucket's largest group, are compared with the rest, so a crowd of similar lines costs no more than its size.
+1. Every line is normalised, and known from then on by its *form*, a 64-bit hash of its words. All further search
+   is on distinct forms, so a hot line is one row.
+2. A form's pigeonhole keys, its rarest pairs of words, put it into *buckets*. Their number grows with the edits
+   that its length allows, so forms that are alike always share some. Forms that share enough are compared.
+3. In a crowded bucket, each form is compared with the commonest one. Only *strays*, which are then still apart from
+   the bucket's largest group, are compared with the rest, so a crowd of similar lines costs no more than its size.
    A crowd of strays is first divided by their rarest words, which loses no link.
 4. Verified links are contracted to groups, and only the first occurrence of each group stays.
 
+Samples tell which words are rare and which buckets crowded. They decide how much work is done, never the result.
 Texts are shuffled only if the lists of their lines to fetch or remove are too large to broadcast.
 """
 
@@ -19,22 +21,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareband.llm.components import connected_components
-from fareband.llm.simhash import (
-    MAX_WEIGHT,
-    N_LANES,
+from fareband.llm.staging import attach, rarely_broadcast, renamed, select_once, store
+from fareband.llm.word_edits import (
     allowed_edits,
+    can_align,
+    gram_of,
     is_edit_similar,
-    pigeonhole_keys,
-    with_simhash,
+    least_shared_keys,
+    with_pigeonhole_keys,
+    word_commonness,
     word_symbols,
 )
-from fareband.llm.staging import attach, rarely_broadcast, renamed, select_once, store
 from fareband.operators.sizing import Measured
 
 _DOC = ("doc", "text_hash")
 _PLACE = (*_DOC, "line_no")
 _LAST_ID = 2**63 - 1
 _MEMBER = ("form", "group", "n_words", "n")
+# Words are counted in one of so many documents.
+_COUNT_WORDS_IN_EVERY = 16
+# Keys are counted in one of so many forms, and a bucket is crowded if it has so many of those.
+_COUNT_KEYS_IN_EVERY, _CROWDED_FROM = 64, 8
+# Many keys are joined in so many turns, so that only a part of them is in shuffle files at a time.
+_N_TURNS = 4
 # With more strays than this in a bucket, dividing it is cheaper than comparing them all.
 _FEW_STRAYS = 30
 # What separates words within a line, apart from the plain space.
@@ -43,21 +52,13 @@ _OTHER_SPACES = "\t\v\f\r\xa0"
 
 @dataclass(frozen=True)
 class Likeness:
-    """When two different lines count as the same.
+    """When two different lines count as the same: their edit similarity, counted in words, reaches ``percent``."""
 
-    Their edit similarity, counted in words, must reach ``percent``, and their signatures must agree on all but
-    ``n_spoilt`` of ``n_blocks`` blocks. That is certain if no more than ``n_spoilt`` words are in only one of the
-    lines, so by default one changed word is always found, and more of them by chance. More spoilt blocks find more,
-    at the cost of more or shorter keys; the default has six keys of about 32 bits.
-    """
-
-    n_blocks: int = 4
-    n_spoilt: int = 2
     percent: int = 80
 
     def __post_init__(self):
-        if not (0 <= self.n_spoilt < self.n_blocks <= N_LANES and 0 < self.percent <= 100):
-            raise ValueError(f"A key needs 1 to {N_LANES} unspoilt blocks, and percent must lie between 1 and 100.")
+        if not 0 < self.percent <= 100:
+            raise ValueError("percent must lie between 1 and 100.")
 
 
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -69,10 +70,9 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     of the others, from 0, and ``n_lines`` counts the lines before.
 
     Lines of nothing but punctuation and spaces always stay. A null text stays null and has no lines; a text that
-    loses all its lines becomes empty. Lines of any length are compared whole, but those of 2 MiB or more, whose
-    edit distance is out of reach, only for equality. Rows with a null id come last, and rows of one id in the order
-    of their texts' hashes; rows equal in both are one document and get the same result. Other columns pass through,
-    unless they have the name of a result. An empty table gives no rows.
+    loses all its lines becomes empty. Lines of any length are compared whole. Rows with a null id come last, and
+    rows of one id in the order of their texts' hashes; rows equal in both are one document and get the same result.
+    Other columns pass through, unless they have the name of a result. An empty table gives no rows.
     """
     trimmed = _trimmed(docs, likeness)
     row = F.col("row")
@@ -103,10 +103,12 @@ def _trimmed(docs: DataFrame, likeness: Likeness) -> DataFrame:
         F.struct("*").alias("row"),
     )
     texts = rows.select(*_DOC, "row.text")
-    occurrences = store(_signed_lines(texts, likeness.n_blocks)).frame
-    examples = [F.first(name).alias(name) for name in ("simhash", "n_words", *_PLACE)]
-    forms = store(occurrences.groupBy("form").agg(F.count("*").alias("n"), *examples)).frame
-    removals = _removals(occurrences, forms, _groups_of_like_forms(texts, forms, likeness))
+    commonness = word_commonness(_worded_lines(texts.where(F.col("text_hash") % _COUNT_WORDS_IN_EVERY == 0)))
+    occurrences = store(with_pigeonhole_keys(_worded_lines(texts), commonness, likeness.percent))
+    examples = [F.first(name).alias(name) for name in _PLACE]
+    forms = store(occurrences.frame.groupBy("form").agg(F.count("*").alias("n"), *examples)).frame
+    like_groups = _groups_of_like_forms(texts, forms, _entries(occurrences, forms, likeness), likeness)
+    removals = _removals(occurrences.frame, forms, like_groups)
 
     split = attach(rows, removals, _DOC, "left").withColumn("lines", F.split("row.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
@@ -120,30 +122,65 @@ def _trimmed(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _signed_lines(texts: DataFrame, n_blocks: int) -> DataFrame:
-    """``(*place, form, n_words, simhash)`` for every line that has words."""
+def _worded_lines(texts: DataFrame) -> DataFrame:
+    """``(*place, words, form, n_words)`` for every line that has words."""
     lines = select_once(texts, "*").select(*_DOC, F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    can_vote = (F.octet_length("line") <= MAX_WEIGHT).cast("int")
-    lines = lines.select(*_PLACE, can_vote.alias("can_vote"), normalised_words(F.col("line")).alias("words"))
+    lines = lines.select(*_PLACE, normalised_words(F.col("line")).alias("words"))
     lines = select_once(lines, "*", F.xxhash64("words").alias("form"), F.size("words").alias("n_words"))
-    # A word votes once, or all lines that repeat the same separator or stop word would hash alike.
-    words = lines.withColumn("word", F.explode(F.array_distinct("words")))
-    # Lower case can take half as many bytes again, so half a word's bytes are its weight.
-    weight = F.shiftright(F.octet_length("word") + 1, 1) * F.col("can_vote")
-    features = words.withColumns({"hash": F.xxhash64("word"), "weight": weight})
-    return with_simhash(features, *_PLACE, "form", "n_words", n_blocks=n_blocks)
+    return lines.where(F.col("n_words") > 0)
 
 
-def _groups_of_like_forms(texts: DataFrame, forms: DataFrame, likeness: Likeness) -> DataFrame:
-    """``(form, group)`` for the forms that are like another one."""
-    keys = pigeonhole_keys(F.col("simhash"), likeness.n_blocks, likeness.n_spoilt)
+def _entries(occurrences: Measured, forms: DataFrame, likeness: Likeness) -> Measured:
+    """``(form, n_words, n, keys)``, once for each form that is long enough to be like another one."""
     has_room_for_an_edit = allowed_edits(F.col("n_words"), F.col("n_words") + 1, likeness.percent) > 0
-    entries = forms.where(F.isnotnull("simhash") & has_room_for_an_edit).withColumn("bucket", F.explode(keys))
-    crowded = store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    members = store(attach(entries, crowded, ["bucket"])).frame
-    judge = _Judge(_spellings(texts, members), likeness)
+    keyed = occurrences.frame.where(has_room_for_an_edit).select("form", "n_words", "keys")
+    repeated = store(forms.where(F.col("n") > 1).select("form", "n"))
+    single = attach(keyed, repeated, ["form"], "left_anti").withColumn("n", F.lit(1))
+    examples = store(attach(keyed, repeated, ["form"]).dropDuplicates(["form"])).frame
+    return occurrences.narrowed(single.unionByName(examples))
 
-    groups, unsettled = _meet_leaders(members.withColumn("group", F.col("form")), judge)
+
+def _in_buckets(entries: DataFrame) -> DataFrame:
+    """``(form, n_words, n, key, bucket)`` for every key."""
+    return entries.withColumn("key", F.explode("keys")).withColumn("bucket", gram_of(F.col("key"))).drop("keys")
+
+
+def _groups_of_like_forms(texts: DataFrame, forms: DataFrame, entries: Measured, likeness: Likeness) -> DataFrame:
+    """``(form, group)`` for the forms that are like another one."""
+    counted = _in_buckets(entries.frame.where(F.col("form") % _COUNT_KEYS_IN_EVERY == 0)).groupBy("bucket").count()
+    crowded = store(counted.where(F.col("count") >= _CROWDED_FROM).select("bucket"))
+    pairs = _pairs_outside_crowds(entries, crowded, likeness)
+    members = store(attach(_in_buckets(entries.frame), crowded, ["bucket"]).drop("key").distinct())
+    compared = pairs.select(F.explode(F.array("form", "other_form")).alias("form")).union(members.frame.select("form"))
+    judge = _Judge(_spellings(texts, forms.join(compared.distinct(), "form")), likeness)
+
+    groups = judge.groups_from(pairs.withColumns({"group": F.col("form"), "other_group": F.col("other_form")}))
+    if not members.n_bytes:
+        return groups.frame
+    grouped = _regrouped(members.frame.withColumn("group", F.col("form")), groups)
+    return reduce(_merged, _findings_in_crowds(grouped, judge), groups).frame
+
+
+def _pairs_outside_crowds(entries: Measured, crowded: Measured, likeness: Likeness) -> DataFrame:
+    """``(form, n_words, other_form, other_n_words)`` for forms that share enough keys in buckets without a crowd."""
+    keys, lengths = (F.col("key"), F.col("other_key")), (F.col("n_words"), F.col("other_n_words"))
+    in_one_bucket = (gram_of(keys[0]) == gram_of(keys[1])) & (F.col("form") < F.col("other_form"))
+    pair, n_turns = ("form", "n_words", "other_form", "other_n_words"), 1 if entries.is_small else _N_TURNS
+
+    def shared_keys(turn: int) -> DataFrame:
+        due = _in_buckets(entries.frame).where(F.col("bucket") % n_turns == turn)
+        own = attach(due, crowded, ["bucket"], "left_anti").select("key", "form", "n_words")
+        others = own.toDF(*(f"other_{name}" for name in own.columns)).hint("merge")
+        met = own.join(others, in_one_bucket & can_align(*keys, *lengths, likeness.percent))
+        return store(met.groupBy(*pair).count()).frame
+
+    shared = reduce(DataFrame.union, map(shared_keys, range(n_turns))).groupBy(*pair).agg(F.sum("count").alias("n"))
+    return store(shared.where(F.col("n") >= least_shared_keys(*lengths, likeness.percent)).drop("n")).frame
+
+
+def _findings_in_crowds(members: DataFrame, judge: "_Judge") -> list[Measured]:
+    """How the groups of the members of crowded buckets merge, step by step."""
+    groups, unsettled = _meet_leaders(members, judge)
     findings, is_stray, is_crowd = [groups], F.col("group") != F.col("largest"), F.col("n_strays") > _FEW_STRAYS
     if not (crowds := unsettled.frame.where(is_crowd)).isEmpty():
         others = unsettled.frame.where(~is_crowd).select("bucket", *_MEMBER)
@@ -151,7 +188,7 @@ def _groups_of_like_forms(texts: DataFrame, forms: DataFrame, likeness: Likeness
         findings.append(groups)
     pairs = attach(unsettled.frame, _as_partners(unsettled.narrowed(unsettled.frame.where(is_stray))), ["bucket"])
     findings.append(judge.groups_from(pairs.where(~is_stray | (F.col("group") < F.col("other_group")))))
-    return reduce(_merged, findings).frame
+    return findings
 
 
 @dataclass(frozen=True)
@@ -191,17 +228,19 @@ def _meet_leaders(members: DataFrame, judge: _Judge) -> tuple[Measured, Measured
 
 
 def _divided_by_rare_words(members: DataFrame, judge: _Judge) -> DataFrame:
-    """The members in finer buckets, one for each of their words that are rarest in the old bucket.
+    """The members in new buckets, one for each of their words that are rarest among all members.
 
-    A line takes one word more than it can lose by edits, so two lines that are alike still meet.
+    A line takes one word more than it can lose by edits, so two lines that are alike still meet. A common passage
+    puts a line into many crowds, and its words are read once for all of them.
     """
     word = F.explode(F.array_distinct(F.split("symbols", ""))).alias("word")
-    words = attach(members, judge.spellings, ["form"]).select("bucket", *_MEMBER, word)
-    counted = attach(words, store(words.groupBy("bucket", "word").count()), ["bucket", "word"])
+    words = attach(members.select(*_MEMBER).distinct(), judge.spellings, ["form"]).select(*_MEMBER, word)
+    counted = attach(words, store(words.groupBy("word").count()), ["word"])
     n_rarest = allowed_edits(F.col("n_words"), F.col("n_words"), judge.likeness.percent) + 1
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "word"))), 1, n_rarest)["word"]
-    divided = counted.groupBy("bucket", *_MEMBER).agg(rarest.alias("rarest")).withColumn("word", F.explode("rarest"))
-    return store(divided.select(F.xxhash64("bucket", "word").alias("bucket"), *_MEMBER)).frame
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "word"))), 1, n_rarest)
+    in_others_too = F.filter(rarest, lambda rare: rare["count"] > 1)["word"]
+    divided = counted.groupBy(*_MEMBER).agg(in_others_too.alias("rarest")).withColumn("word", F.explode("rarest"))
+    return store(divided.select(F.xxhash64("word").alias("bucket"), *_MEMBER)).frame
 
 
 def _merged(groups: Measured, later: Measured) -> Measured:

@@ -7,8 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareband.llm.lines import Likeness, dedup_lines, drop_repeated_lines, normalised_words
-from fareband.llm.simhash import MAX_WEIGHT, N_LANES
-from fareband.sources.tables import frame_of
 from tests.llm.corpus import docs_of, edited, groups_of, prose, with_clashing_columns, words
 from tests.support import rows_of
 
@@ -22,29 +20,14 @@ def edit_distance(one: tuple, other: tuple) -> int:
     return row[-1]
 
 
-def brute_force(spark, texts: list[str], likeness: Likeness) -> tuple[list[tuple], int]:
+def brute_force(texts: list[str], likeness: Likeness) -> tuple[list[tuple], int]:
     """Every text without its repeated lines, and how many pairs of different lines are alike."""
     docs = [[(line, tuple(re.sub("[.,!]", "", line.lower()).split())) for line in text.split("\n")] for text in texts]
     forms = {form for doc in docs for _, form in doc if form}
-    vocabulary = frame_of(spark, {(word,) for form in forms for word in form}, "word string")
-    features = vocabulary.select("word", F.xxhash64("word"), F.hash(F.xxhash64("word"))).collect()
-    voters = {word: (choice % likeness.n_blocks, bits, (len(word) + 1) // 2) for word, bits, choice in features}
-    blocks = [bit % N_LANES % likeness.n_blocks for bit in range(3 * N_LANES)]
-
-    def simhash(form: tuple) -> set[int]:
-        own = [voters[word] for word in set(form)]
-        return {
-            bit
-            for bit, block in enumerate(blocks)
-            if sum(weight if bits >> bit & 1 else -weight for home, bits, weight in own if home == block) > 0
-        }
 
     def is_alike(one: tuple, other: tuple) -> bool:
-        spoilt = {blocks[bit] for bit in signatures[one] ^ signatures[other]}
-        allowed = (100 - likeness.percent) * max(len(one), len(other)) // 100
-        return len(spoilt) <= likeness.n_spoilt and edit_distance(one, other) <= allowed
+        return edit_distance(one, other) <= (100 - likeness.percent) * max(len(one), len(other)) // 100
 
-    signatures = {form: simhash(form) for form in forms}
     links = [pair for pair in combinations(forms, 2) if is_alike(*pair)]
     groups, seen, results = groups_of(forms, links), set(), []
     for doc_id, doc in enumerate(docs):
@@ -69,22 +52,29 @@ def texts(rng) -> list[str]:
     return ["\n".join(line() for _ in range(rng.randint(1, 7))) for _ in range(120)]
 
 
+@pytest.fixture
+def small_crowds(monkeypatch):
+    """Have buckets of a few lines take the way for crowds."""
+    monkeypatch.setattr("fareband.llm.lines._COUNT_KEYS_IN_EVERY", 1)
+
+
 def test_one_occurrence_of_each_group_stays(spark, texts):
-    expected, n_links = brute_force(spark, texts, Likeness())
+    expected, n_links = brute_force(texts, Likeness())
     assert n_links > 50
     assert rows_of(dedup_lines(docs_of(spark, enumerate(texts))).select("doc_id", "text")) == expected
 
 
-@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.usefixtures("as_if_huge", "small_crowds")
 def test_crowded_buckets_lose_no_link_without_broadcasts(spark, texts):
-    likeness = Likeness(n_blocks=6, n_spoilt=4, percent=90)
+    likeness = Likeness(percent=90)
     deduplicated = dedup_lines(docs_of(spark, enumerate(texts)), likeness)
-    assert rows_of(deduplicated.select("doc_id", "text")) == brute_force(spark, texts, likeness)[0]
+    assert rows_of(deduplicated.select("doc_id", "text")) == brute_force(texts, likeness)[0]
 
 
+@pytest.mark.usefixtures("small_crowds")
 def test_a_crowd_of_lines_that_only_hash_alike_is_divided_without_loss(spark, rng):
     texts = [f"{'order' * 9} {rng.randrange(400)} left on day {rng.randrange(400, 800)}" for _ in range(300)]
-    expected, n_links = brute_force(spark, texts, Likeness())
+    expected, n_links = brute_force(texts, Likeness())
     assert 100 < n_links < 400
     assert rows_of(dedup_lines(docs_of(spark, enumerate(texts))).select("doc_id", "text")) == expected
 
@@ -96,6 +86,29 @@ def test_one_changed_word_is_always_found_from_five_words_on(spark, rng):
     assert rows_of(removed) == [(doc_id, [1] if len(line) >= 5 else []) for doc_id, line in enumerate(lines)]
 
 
+@pytest.mark.parametrize("percent", [80, 50, 30])
+def test_every_line_within_the_allowed_edits_is_found_and_no_other(spark, rng, percent):
+    texts = []
+    for number, n_words in enumerate([*range(1, 41), 64, 100] * 8):
+        line = rng.choices(words(rng, rng.choice([2, 200])), k=n_words)
+        other = edited(rng, " ".join(line), max(1, n_words * (100 - percent) // 100 + rng.randint(-1, 1))).split()
+        texts.append("\n".join(" ".join(f"{word}{number}" for word in one) for one in (line, other)))
+    likeness = Likeness(percent=percent)
+    expected = [(doc_id, brute_force([text], likeness)[0][0][1]) for doc_id, text in enumerate(texts)]
+    assert 150 < sum("\n" not in text for _, text in expected) < len(texts)
+    assert rows_of(dedup_lines(docs_of(spark, enumerate(texts)), likeness).select("doc_id", "text")) == expected
+
+
+def test_edits_that_spoil_the_most_pairs_of_words_are_found(spark):
+    texts = []
+    for n_words in (*range(5, 80), 3000):
+        line = [f"w{n_words}n{place}" for place in range(n_words)]
+        other = [f"{word}x" if place % 5 == 4 else word for place, word in enumerate(line)]
+        texts.append(f"{' '.join(line)}\n{' '.join(other)}")
+    texts.append(f"{'la ' * 5000}\n{'la la la la lu ' * 1000}")
+    assert rows_of(dedup_lines(docs_of(spark, enumerate(texts))).select("removed_lines")) == [([1],)] * len(texts)
+
+
 def test_every_kind_of_space_separates_words(spark):
     lines = [f"{space}Voilà,{space}it's {space}ONE" for space in " \t\v\f\r\xa0"]
     normalised = docs_of(spark, enumerate(lines)).select(normalised_words(F.col("text")))
@@ -103,7 +116,7 @@ def test_every_kind_of_space_separates_words(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    huge = "x" * (2 * MAX_WEIGHT + 9)
+    huge = "x" * (4 * 1024**2 + 7)
     rows = [(1, "Héllo, world\n\n—\nHÉLLO  world!\n"), (2, "twice"), (2, "twice"), (3, None), (4, "")]
     rows += [(5, f"{huge}\n{huge}."), (6, "«Twice»"), (None, "twice\nlast")]
     docs = with_clashing_columns(docs_of(spark, rows), "n_lines", "doc", "lines")
