@@ -1,5 +1,6 @@
 """The licence wordings that are known out of the box, and the spellings that count as the same."""
 
+from importlib.resources import files
 from itertools import product
 
 # Variant spellings and the one that stands for them, after the SPDX matching guidelines.
@@ -137,12 +138,24 @@ _SUBJECTS = ("", "This work is", "This project is")
 _VERBS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "the", "a")
 
+# What follows this line only tells how to apply a licence, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> dict[str, str]:
+    """The long licences word for word, by their SPDX identifier."""
+    paths = (path for path in files(__package__).joinpath("full_licences").iterdir() if path.name.endswith(".txt"))
+    return {path.name.removesuffix(".txt"): path.read_text(encoding="utf-8") for path in paths}
+
 
 def known_texts() -> list[tuple[str, str]]:
-    """``(licence, text)`` for each wording, alone and under each title, and for the usual one-line notices."""
+    """``(licence, text)`` for each wording, alone and under each title, each full text, and the usual notices."""
     texts = [("LicenseRef-All-Rights-Reserved", RESERVATION)]
     for licence, wording in WORDINGS.items():
         texts += [(licence, f"{title}\n\n{wording}") for title in ("", *NAMES.get(licence, ()))]
+    for licence, text in full_texts().items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        texts += [(licence, wording) for wording in {text, terms + end, terms}]
     for licence in NAMES.keys() | WORDINGS.keys():
         notices = product(_SUBJECTS, _VERBS, _ARTICLES, (licence, *NAMES.get(licence, ())))
         texts += [(licence, " ".join(parts)) for parts in (("SPDX-License-Identifier:", licence), *notices)]

@@ -20,7 +20,10 @@ _RESERVATION = "".join(filter(str.isalpha, RESERVATION.lower()))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``(licence, text)``: the common short licences in full, standard headers, and one-line notices."""
+    """``(licence, text)``: licences in full, standard headers, and one-line notices.
+
+    AGPL-3.0 and the NonCommercial and NoDerivatives licences of Creative Commons are known only by their notices.
+    """
     entries = [{"licence": licence, "text": text} for licence, text in known_texts()]
     listed = array_constant(entries, "array<struct<licence: string, text: string>>")
     return spark.range(1, numPartitions=1).select(F.inline(listed))

@@ -5,7 +5,7 @@ import textwrap
 
 import pytest
 
-from fareband.llm.licence_texts import WORDINGS
+from fareband.llm.licence_texts import WORDINGS, full_texts
 from fareband.llm.licences import known_licences, scan_licences
 from fareband.sources.tables import frame_of
 from tests.llm.corpus import WORDLESS_TEXTS, docs_of, prose, with_clashing_columns
@@ -34,6 +34,20 @@ def test_entire_texts_match_in_any_equivalent_form_and_in_no_other(spark):
     assert scan(spark, list(cases), "licence") == [(licence,) for licence in cases.values()]
 
 
+def test_long_licences_are_known_by_their_full_text(spark):
+    texts = full_texts()
+    names = ["Apache-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    # The changed wordings are made up for the test.
+    cases = {
+        **{texts[name]: name for name in names},
+        texts["Apache-2.0"].partition("APPENDIX:")[0]: "Apache-2.0",
+        texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2031 A. Nobody"): "Apache-2.0",
+        texts["GPL-3.0"].replace("https:", "http:").upper(): "GPL-3.0",
+        texts["MPL-2.0"].replace("royalty-free", "paid"): None,
+    }
+    assert scan(spark, list(cases), "licence") == [(licence,) for licence in cases.values()]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_lines_and_paragraphs_are_looked_up_too(spark, rng):
     texts = [
