@@ -18,6 +18,10 @@ from fareband.llm.arrays import lists, text_slices
 from fareband.llm.ftrl import N_FEATURES, CharGrams, Ftrl, log_softmax, softmax
 from fareband.llm.staging import limit_text_batches, store
 
+# How many labels a model may have. It is held in memory and sent to every task.
+LABELS_SETTING = "fareband.maxLabels"
+MAX_LABELS = 200
+
 # Small enough for a batch's n-grams to stay in the processor's cache.
 _BATCH_BYTES = 128 * 1024
 _ROWS_PER_GROUP, _ROWS_PER_STEP = 2000, 32
@@ -54,20 +58,25 @@ def fit_classifier(
     learner: Ftrl = Ftrl(),
     *,
     rows_per_label: int = 2500,
-    max_labels: int = 200,
+    max_labels: int | None = None,
     restore_priors: bool = False,
 ) -> TextClassifier:
     """Learn the string ``label`` from the ``text`` of the examples in which neither is null.
 
-    The weights are fitted to at most ``rows_per_label`` distinct texts, drawn by their hash, of each of the
-    ``max_labels`` commonest labels. The model does not depend on how the examples are ordered or partitioned.
+    The weights are fitted to at most ``rows_per_label`` distinct texts, drawn by their hash, of every label.
+    Each label takes memory in every task, so more than ``max_labels`` of them, by default the setting
+    ``fareband.maxLabels``, are an error. The model does not depend on the examples' order or partitioning.
     Without examples it has no labels. Sampling evens out the labels, which is kind to rare ones; with
     ``restore_priors`` the chances are corrected to the labels' true shares instead.
     """
     limit_text_batches(examples.sparkSession)
+    limit_name = "max_labels"
+    if max_labels is None:
+        limit_name, max_labels = LABELS_SETTING, int(examples.sparkSession.conf.get(LABELS_SETTING, str(MAX_LABELS)))
     examples = examples.select("text", F.col("label").cast("string")).dropna()
-    label_counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
-    counts = dict(sorted(label_counts.collect()))
+    counts = dict(sorted(examples.groupBy("label").count().limit(max_labels + 1).collect()))
+    if len(counts) > max_labels:
+        raise ValueError(f"Found more than {max_labels:,} labels. If that is right, raise {limit_name}.")
     shape = (len(counts), N_FEATURES)
     model = TextClassifier(tuple(counts), grams, _inverse_frequencies(examples, grams), np.zeros(shape, np.float32))
     if not counts:

@@ -13,7 +13,8 @@ def fit_language_model(labelled: DataFrame, *, rows_per_language: int = 2500) ->
     """Learn ``lang`` from the character 1- to 3-grams of ``text``, and from nothing else.
 
     Rows with a null ``lang`` or without a letter are left out. Frequencies are counted over all other rows, and the
-    weights fitted to at most ``rows_per_language`` distinct texts of each language.
+    weights fitted to at most ``rows_per_language`` distinct texts of each language. No language is left out: more
+    of them than the setting ``fareband.maxLabels`` allows are an error.
     """
     examples = labelled.where(_has_letter()).select("text", F.col("lang").alias("label"))
     return fit_classifier(examples, CharGrams(orders=(1, 2, 3)), rows_per_label=rows_per_language)

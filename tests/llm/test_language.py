@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fareband.llm.classifier import LABELS_SETTING, MAX_LABELS
 from fareband.llm.ftrl import CharGrams
 from fareband.llm.language import fit_language_model, identify_language, keep_identified
 from fareband.llm.queries import language_id
 from fareband.llm.tables import read_corpus_table
 from fareband.sources.tables import frame_of
 from tests.llm.corpus import SYLLABLES, WORDLESS_TEXTS, docs_of, prose, with_clashing_columns, write_corpus
-from tests.support import given_tables, rows_of
+from tests.support import given_tables, rows_of, session_settings
 
 
 def labelled_texts(spark, n: int, seed: int, error_rate: float = 0.0):
@@ -60,6 +61,20 @@ def test_model_is_sparse_and_the_same_for_any_partitioning(spark, model):
     assert 0 < np.count_nonzero(model.weights) < 0.9 * is_seen.sum() * len(model.labels)
 
 
+def test_too_many_languages_are_an_error(spark):
+    rows = [("words", f"language {number}") for number in range(MAX_LABELS + 1)]
+    with pytest.raises(ValueError, match=LABELS_SETTING):
+        fit_language_model(frame_of(spark, rows, "text string, lang string"))
+
+
+def test_the_limit_on_languages_is_a_setting(spark):
+    labelled = labelled_texts(spark, 60, seed=1)
+    with session_settings(spark, {LABELS_SETTING: "2"}), pytest.raises(ValueError, match="more than 2 labels"):
+        fit_language_model(labelled)
+    with session_settings(spark, {LABELS_SETTING: "3"}):
+        assert fit_language_model(labelled).labels == tuple(sorted(SYLLABLES))
+
+
 def test_no_n_gram_reaches_into_the_next_text():
     grams, texts = CharGrams(), ["İab", None, "b", "abab 🚆"]
     together = grams.counts(pa.array(texts))
