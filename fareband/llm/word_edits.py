@@ -6,6 +6,8 @@ length can spoil. The first grams to outlast the edits between two lines are the
 order; one that has the rare grams first keeps other lines from meeting.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ _MOST_SPARE_KEYS = 4
 
 # The code points that have four hexadecimal digits and lie below the surrogates.
 _FIRST_SYMBOL, _N_SYMBOLS = 0x1000, 0xD800 - 0x1000
+# The edit distance takes quadratic time, so shortcuts are tried first for strings longer than this.
+_PIECE = 1000
 
 
 def word_commonness(lines: DataFrame) -> Column:
@@ -90,10 +94,40 @@ def is_edit_similar(one: Column, other: Column, percent: int) -> Column:
     return (
         F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
         .when(one.startswith(other) | other.startswith(one), True)
-        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+        .when(F.length(one) <= _PIECE, _is_within(one, other, allowed))
+        .otherwise(F.exists(_middles(one, other), lambda pair: _is_long_within(pair["one"], pair["other"], allowed)))
     )
 
 
+def _is_within(one: Column, other: Column, n_edits: Column) -> Column:
+    return F.call_function("levenshtein", one, other, n_edits) >= 0
+
+
+def _is_long_within(one: Column, other: Column, n_edits: Column) -> Column:
+    """Editing piece by piece takes linear time. Only if that needs too many edits is the best way searched for."""
+
+    def add_piece(total: Column, start: Column) -> Column:
+        return total + F.levenshtein(F.substring(one, start, _PIECE), F.substring(other, start, _PIECE))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.length(one), F.length(other), F.lit(1)), F.lit(_PIECE))
+    return F.when(F.aggregate(starts, F.lit(0), add_piece) <= n_edits, True).otherwise(_is_within(one, other, n_edits))
+
+
+def _middles(one: Column, other: Column) -> Column:
+    """``[(one, other)]`` without their common beginning and end, and backwards. Neither changes their distance."""
+
+    def rests(pair: Column) -> Column:
+        agree = F.zip_with(F.split(pair["one"], ""), F.split(pair["other"], ""), lambda a, b: a.eqNullSafe(b))
+        start = F.array_position(F.array_append(agree, False), False).cast("int")
+        return F.struct(*(F.substr(pair[name], start).alias(name) for name in ("one", "other")))
+
+    def backwards(pair: Column) -> Column:
+        return F.struct(*(F.reverse(pair[name]).alias(name) for name in ("one", "other")))
+
+    # As the element of an array, the result of each step is computed once.
+    return reduce(F.transform, (rests, backwards, rests), F.array(F.struct(one.alias("one"), other.alias("other"))))
+
+
 def _gram_width(percent: int) -> int:
     """Lines that are less than half alike may have no pair of words in common, so their grams are single words."""
     return 2 if percent >= 50 else 1

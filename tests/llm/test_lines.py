@@ -109,6 +109,15 @@ def test_edits_that_spoil_the_most_pairs_of_words_are_found(spark):
     assert rows_of(dedup_lines(docs_of(spark, enumerate(texts))).select("removed_lines")) == [([1],)] * len(texts)
 
 
+def test_lines_of_megabytes_are_compared_by_their_edits(spark, rng):
+    huge, long = words(rng, 270_000), words(rng, 3000)
+    assert len(" ".join(huge)) > 2 * 1024**2
+    lines = [huge, [*huge[:100_000], "changed", *huge[100_001:]]]
+    lines += [long, ["first", *long[1:-1], "last"], [*words(rng, 500), *long[:-1], "end"], long[2000:] + long[:2000]]
+    docs = docs_of(spark, enumerate(map(" ".join, lines)))
+    assert rows_of(drop_repeated_lines(docs).select("doc_id")) == [(0,), (2,), (5,)]
+
+
 def test_every_kind_of_space_separates_words(spark):
     lines = [f"{space}Voilà,{space}it's {space}ONE" for space in " \t\v\f\r\xa0"]
     normalised = docs_of(spark, enumerate(lines)).select(normalised_words(F.col("text")))
