@@ -79,6 +79,17 @@ def test_a_crowd_of_lines_that_only_hash_alike_is_divided_without_loss(spark, rn
     assert rows_of(dedup_lines(docs_of(spark, enumerate(texts))).select("doc_id", "text")) == expected
 
 
+@pytest.mark.usefixtures("small_crowds")
+@pytest.mark.parametrize(("pattern", "n_lines"), [("the {} {} it", 300), ("{} all rights reserved {}", 15)])
+def test_common_ends_and_stock_phrases_make_no_crowd(spark, rng, monkeypatch, pattern, n_lines):
+    monkeypatch.setattr("fareband.llm.lines._COUNT_WORDS_IN_EVERY", 1)
+    monkeypatch.setattr("fareband.llm.lines._findings_in_crowds", lambda *_: pytest.fail("Unlike lines made a crowd."))
+    vocabulary = words(rng, 300)
+    halves = [[" ".join(rng.choices(vocabulary, k=15)) for _ in range(2)] for _ in range(300)]
+    texts = [(pattern if number < n_lines else "{} {}").format(*own) for number, own in enumerate(halves)]
+    assert rows_of(drop_repeated_lines(docs_of(spark, enumerate(texts)))) == list(enumerate(texts))
+
+
 def test_one_changed_word_is_always_found_from_five_words_on(spark, rng):
     lines = [words(rng, n_words) for n_words in (3, 4, 5, 6, 8, 12, 30, 300) for _ in range(20)]
     texts = [f"{' '.join(line)}\n{' '.join([*line[:2], f'{line[2]}x', *line[3:]])}" for line in lines]
