@@ -1,11 +1,12 @@
 """Logistic regression without a penalty, over all labels at once or one label against the rest."""
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, OneVsRest
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.sql import functions as F
 
 from fareband.models.linear import LinearModel
 from fareband.models.tally import Tally
-from fareband.session import concurrent_jobs
+from fareband.session import map_concurrently
 
 LOGISTIC_ITERATIONS = 100
 ONE_VS_REST_ITERATIONS = 10
@@ -29,14 +30,22 @@ def fit_logistic_with_losses(train: Tally) -> tuple[LinearModel, list[float]]:
 
 
 def fit_one_vs_rest(train: Tally) -> LinearModel:
-    """One binary model per label, gathered into one: MLlib's own would predict through Python UDFs."""
+    """One binary model per label, gathered into one.
+
+    MLlib's ``OneVsRest`` would predict through Python UDFs. Its threads also share one set of Spark's local
+    properties, so a fit fails now and then because another one has cleared the id of its running query.
+    """
     if _nothing_to_learn(train):
         return LinearModel.from_label_shares(train)
-    binary = LogisticRegression(maxIter=ONE_VS_REST_ITERATIONS, tol=TOLERANCE)
     cases = train.for_mllib()
-    fitted = OneVsRest(classifier=binary, parallelism=concurrent_jobs(cases.sparkSession), **_COLUMNS).fit(cases)
-    intercepts = np.array([model.intercept for model in fitted.models])
-    weights = np.array([model.coefficients.toArray() for model in fitted.models])
+
+    def against_the_rest(index: int) -> LogisticRegressionModel:
+        two_sides = cases.withColumn("label_index", (F.col("label_index") == index).cast("double"))
+        return LogisticRegression(maxIter=ONE_VS_REST_ITERATIONS, tol=TOLERANCE, **_COLUMNS).fit(two_sides)
+
+    models = map_concurrently(cases.sparkSession, against_the_rest, range(len(train.labels)))
+    intercepts = np.array([model.intercept for model in models])
+    weights = np.array([model.coefficients.toArray() for model in models])
     return LinearModel(train.layout, train.labels, intercepts, weights)
 
 

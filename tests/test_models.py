@@ -1,14 +1,16 @@
 """Fitting to weighted cases must give the models that MLlib fits to the rows themselves."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes, OneVsRest
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import functions as F
 
 from fareband.models.catalog import load_model
 from fareband.models.linear import LinearModel
-from fareband.models.logistic import fit_logistic_with_losses
+from fareband.models.logistic import ONE_VS_REST_ITERATIONS, TOLERANCE, fit_logistic_with_losses, fit_one_vs_rest
 from fareband.models.naive_bayes import fit_naive_bayes
 from fareband.models.slots import SlotLayout
 from fareband.models.tally import CASE_COLUMNS, Tally
@@ -106,3 +108,28 @@ def test_a_huge_code_stops_neither_the_baselines_nor_naive_bayes(spark, tmp_path
     tables = write_tables(tmp_path, coded_offers=[*rows, coded_offer(300, label=0, origin_id=150_000)])
     assert_same_rows(baseline_accuracy(spark, tables), run_sql(tables, BASELINE_ACCURACY))
     assert all(row.prediction == row.label for row in naive_bayes_job(spark, tables).where("row_id < 300").collect())
+
+
+def test_binary_fits_side_by_side_keep_their_own_local_properties(spark, tmp_path, monkeypatch):
+    fit, both_have_begun, is_undisturbed = LogisticRegression._fit, Barrier(2, timeout=120), []
+
+    def marked_fit(learner, cases):
+        spark.sparkContext.setLocalProperty("fareband.fit", str(id(cases)))
+        both_have_begun.wait()
+        is_undisturbed.append(spark.sparkContext.getLocalProperty("fareband.fit") == str(id(cases)))
+        return fit(learner, cases)
+
+    monkeypatch.setattr(LogisticRegression, "_fit", marked_fit)
+    tables = write_tables(tmp_path, coded_offers=[coded_offer(n, n % 2, n % 3) for n in range(30)])
+    fit_one_vs_rest(Tally.of(read_table(spark, tables, "coded_offers")))
+    assert is_undisturbed == [True, True]
+
+
+def test_binary_models_are_those_of_one_vs_rest(spark, tmp_path):
+    tables = write_tables(tmp_path, coded_offers=[coded_offer(n, 4 * (n * n % 7 % 3), n % 4) for n in range(50)])
+    train = Tally.of(read_table(spark, tables, "coded_offers"))
+    binary = LogisticRegression(maxIter=ONE_VS_REST_ITERATIONS, tol=TOLERANCE)
+    theirs = OneVsRest(classifier=binary, labelCol="label_index", weightCol="n").fit(train.for_mllib()).models
+    ours = fit_one_vs_rest(train)
+    assert ours.intercepts == pytest.approx(np.array([model.intercept for model in theirs]))
+    assert ours.weights == pytest.approx(np.array([model.coefficients.toArray() for model in theirs]))
