@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from fareband.operators.lookups import rows_by_key
-from fareband.operators.sizing import measure
+from fareband.operators.sizing import in_bounded_tasks, measure
 from fareband.operators.versions import newest_versions
 from fareband.sources.outputs import OutputDir, Version
 
@@ -32,12 +32,16 @@ class LayeredTable:
 
     def with_layer(self, rows: DataFrame, weight: int, **notes: Any) -> "LayeredTable":
         """Store rows that hold each id once. ``weight`` tells their size, in the same unit each time."""
-        layers, folded = self._versions(), [rows]
-        while layers and layers[-1].notes["weight"].bit_length() <= weight.bit_length():
-            weight += layers[-1].notes["weight"]
+        layers, folded, folded_weight = self._versions(), [], 0
+        while layers and layers[-1].notes["weight"].bit_length() <= (weight + folded_weight).bit_length():
+            folded_weight += layers[-1].notes["weight"]
             folded.append(self.out.read_version(layers.pop()))
-        merged = newest_versions(reduce(DataFrame.unionByName, folded)) if len(folded) > 1 else rows
-        self.out.write(self.name, merged, builds_on=[layer.name for layer in layers], weight=weight, **notes)
+        weight += folded_weight
+        if folded:
+            earlier = reduce(DataFrame.unionByName, folded)
+            n_rows = max(earlier.count(), 1) * weight // max(folded_weight, 1)
+            rows = newest_versions(in_bounded_tasks(rows.unionByName(earlier), n_rows, "id"))
+        self.out.write(self.name, rows, builds_on=[layer.name for layer in layers], weight=weight, **notes)
         return replace(self, top=self.out.require(self.name))
 
     def layers(self) -> list[DataFrame]:
@@ -52,7 +56,8 @@ class LayeredTable:
         changes = reduce(DataFrame.unionByName, others)
         ids = measure(changes.select("id"))
         if not ids.is_small:
-            return newest_versions(base.unionByName(changes))
+            versions = base.unionByName(changes)
+            return newest_versions(in_bounded_tasks(versions, versions.count(), "id"))
         contested = rows_by_key(base, ids, "left_semi").unionByName(changes)
         return rows_by_key(base, ids, "left_anti").unionByName(newest_versions(contested))
 

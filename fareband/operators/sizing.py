@@ -4,6 +4,7 @@ Dictionaries and value counts are usually tiny, but nothing guarantees it. They
 and the operators that take a ``Measured`` table have a fully distributed way for large ones.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,6 +21,10 @@ SMALL_TABLE_BYTES = 32 * 1024**2
 PARAMETERS_SETTING = "fareband.maxParameters"
 MAX_PARAMETERS = 2_000_000
 
+# How many rows one task may have to sort or to hold in a hash table.
+TASK_ROWS_SETTING = "fareband.rowsPerTask"
+ROWS_PER_TASK = 500_000
+
 # What Spark's row format spends on each field or array element, apart from the bytes of texts.
 FIELD_BYTES = 8
 
@@ -77,6 +82,20 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_SKETCHING_TASKS)
 
 
+def task_row_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(ROWS_PER_TASK)))
+
+
+def in_bounded_tasks(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """About ``n_rows`` rows, dealt by a key to so many tasks that the share of each doesn't grow with the table.
+
+    Grouping by that key then needs no further shuffle, and never sorts or hashes a whole input split.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_rows / task_row_limit(spark))
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), key) if n_tasks > 1 else rows
+
+
 def parameter_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(PARAMETERS_SETTING, str(MAX_PARAMETERS)))
 

@@ -1,11 +1,17 @@
 """Choosing between the versions of an offer that deliveries bring."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareband.functions.values import total
 from fareband.operators.counts import count_by
 from fareband.operators.lookups import rows_by_key
-from fareband.operators.sizing import materialize, measure
+from fareband.operators.sizing import in_bounded_tasks, materialize, measure, task_row_limit
+
+# So many of a task's rows are sampled, and an id is a flood if it has so many of those.
+_SAMPLED_PER_TASK, _FLOOD_FROM = 200, 10
 
 
 def recency() -> Column:
@@ -39,11 +45,17 @@ def upsert(stored: DataFrame, delivery: DataFrame) -> DataFrame:
 def winners_of(delivery: DataFrame, known: DataFrame) -> DataFrame:
     """The delivered rows that beat all ``known`` versions of their id, with ``outcome`` ``inserted`` or ``updated``.
 
-    Of the known versions only id, date and number are read, and only those of delivered ids go on.
+    Of the known versions, a few per id, only id, date and number are read. If the delivery is small, only those
+    of its ids are shuffled.
     """
-    rivals = rows_by_key(known.select("id", "insert_date", "feed_seq"), measure(delivery.select("id")), "left_semi")
-    contest = delivery.unionByName(rivals.select("id", recency().alias("_rival")), allowMissingColumns=True)
-    newest = newest_versions(contest, _best_rival=F.max("_rival"))
+    rivals = known.select("id", "insert_date", "feed_seq")
+    ids, n_rows = measure(delivery.select("id")), delivery.count()
+    if ids.is_small:
+        rivals = rows_by_key(rivals, ids, "left_semi")
+    else:
+        n_rows += known.count()
+    best_rivals = in_bounded_tasks(rivals, n_rows, "id").groupBy("id").agg(F.max(recency()).alias("_best_rival"))
+    newest = _reduce_by_id(delivery, n_rows, newest_versions).join(best_rivals.hint("merge"), "id", "left")
     is_new = F.isnull("_best_rival")
     outcome = F.when(is_new, "inserted").otherwise("updated")
     return newest.where(is_new | (recency() > F.col("_best_rival"))).select(*delivery.columns, outcome.alias("outcome"))
@@ -51,10 +63,14 @@ def winners_of(delivery: DataFrame, known: DataFrame) -> DataFrame:
 
 def without_copies(offers: DataFrame) -> DataFrame:
     """Each id once, where rows of one id are equal. If few ids repeat, only their rows are shuffled."""
-    repeated = materialize(count_by(offers, "id").where(F.col("n") > 1).select("id"))
+    n_rows, ones = offers.count(), offers.select("id", F.lit(1).alias("n"))
+    counts = _reduce_by_id(ones, n_rows, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    repeated = materialize(counts.where(F.col("n") > 1))
     if not repeated.is_small:
-        return offers.distinct()
-    return rows_by_key(offers, repeated, "left_anti").union(rows_by_key(offers, repeated, "left_semi").distinct())
+        return _reduce_by_id(offers, n_rows, DataFrame.distinct)
+    ids, n_copies = repeated.narrowed(repeated.frame.select("id")), repeated.frame.agg(total("n")).first()[0]
+    copied = _reduce_by_id(rows_by_key(offers, ids, "left_semi"), n_copies, DataFrame.distinct)
+    return rows_by_key(offers, ids, "left_anti").union(copied)
 
 
 def delivery_name(delivery: DataFrame) -> str:
@@ -62,3 +78,18 @@ def delivery_name(delivery: DataFrame) -> str:
     row_hash = F.xxhash64(*delivery.columns).cast("decimal(38, 0)")
     n_rows, hash_sum = delivery.agg(F.count("*"), F.sum(row_hash)).first()
     return f"{n_rows}-{int(hash_sum or 0) % 2**64:016x}"
+
+
+def _reduce_by_id(rows: DataFrame, n_rows: int, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an aggregation within each id, which can also take in its own results, in tasks of bounded size.
+
+    A flood of rows for one id shrinks before it is dealt to a task. The sample that finds floods never changes the
+    result.
+    """
+    limit = task_row_limit(rows.sparkSession)
+    if n_rows > limit:
+        sampled = rows.select("id").sample(min(_SAMPLED_PER_TASK / limit, 1.0), seed=0)
+        floods = materialize(count_by(sampled, "id").where(F.col("n") >= _FLOOD_FROM).select("id"))
+        if floods.n_bytes:
+            rows = rows_by_key(rows, floods, "left_anti").unionByName(shrink(rows_by_key(rows, floods, "left_semi")))
+    return shrink(in_bounded_tasks(rows, n_rows, "id"))

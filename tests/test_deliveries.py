@@ -8,7 +8,7 @@ from fareband.operators.layers import LayeredTable
 from fareband.plans import deliveries_sql
 from fareband.plans.deliveries import CATEGORY_COUNTS, OFFERS, extend_code_book, merge_column_counts, merge_offer_feed
 from fareband.sources.outputs import OutputDir
-from tests.support import assert_same_rows, offer, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, offer, rows_of, run_sql, session_settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,23 @@ def test_offers_merged_in_parts_equal_those_merged_at_once(
     assert_same_rows(merged.drop("outcome"), expected.drop_columns("outcome"))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_no_task_of_a_merge_gets_a_fixed_share_of_the_table(spark, tmp_path):
+    stored = [offer(id) for id in [*range(1_600), *[7] * 2_500]]
+    feed = [offer(id, price=float(n)) | {"feed_seq": n} for n, id in enumerate([*range(800, 2_400), *[9] * 500])]
+    tables = write_tables(tmp_path / "in", ticket_offers=stored, offer_feed=feed)
+    with session_settings(spark, {"fareband.rowsPerTask": "200"}):
+        merged = merge_offer_feed(spark, tables, tmp_path)
+        assert max(pq.read_metadata(file).num_rows for file in (tmp_path / OFFERS).rglob("*.parquet")) <= 250
+        assert max(n_rows for _, n_rows in merged.groupBy(F.spark_partition_id()).count().collect()) <= 250
+        assert_same_rows(merged, run_sql(tables, deliveries_sql.MERGE_OFFER_FEED))
+
+
+def test_small_tasks_leave_a_merge_unchanged(spark, awkward_dir):
+    with session_settings(spark, {"fareband.rowsPerTask": "100"}):
+        assert_same_rows(merge_offer_feed(spark, awkward_dir), run_sql(awkward_dir, deliveries_sql.MERGE_OFFER_FEED))
+
+
 def test_counts_updated_in_parts_equal_a_fresh_count(spark, awkward_dir, instalments, tmp_path):
     for tables in (*instalments, instalments[0]):
         counts = merge_column_counts(spark, tables, tmp_path)
