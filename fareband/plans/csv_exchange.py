@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fareband.functions.csv_fields import Spellings
 from fareband.operators.csv_lines import infer_types, parse_lines, set_bad_lines_aside
 from fareband.operators.csv_records import LINE_COLUMNS, find_header, join_quoted_lines, read_numbered_lines
+from fareband.operators.sizing import measure
 from fareband.schemas import RAW_OFFER
 from fareband.sources.csv_files import read_csv, read_lines
 from fareband.sources.outputs import OutputDir
@@ -93,8 +94,8 @@ def export_offers_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     Every value comes back unchanged, except that a usual CSV reader takes empty text for null. The
     files are always in the folder ``offers_csv``, whose rows a rerun replaces.
     """
-    out = OutputDir(spark, output_dir)
-    out.write_csv("offers_csv", read_offers(spark, data_dir))
+    out, offers = OutputDir(spark, output_dir), read_offers(spark, data_dir)
+    out.write_csv("offers_csv", offers, row_bytes=measure(offers).n_bytes // max(offers.count(), 1))
     return read_csv(spark, out.require("offers_csv").path, RAW_OFFER, empty_as_null=True)
 
 

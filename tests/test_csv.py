@@ -20,7 +20,7 @@ from fareband.schemas import OFFER_COLUMNS, RAW_OFFER
 from fareband.sources.outputs import OutputDir
 from fareband.sources.tables import frame_of
 from tests.awkward_tables import BAD_LINES, GOOD_LINES, HEADER, csv_line
-from tests.support import assert_same_rows, rows_of, session_settings, utc
+from tests.support import assert_same_rows, offer, rows_of, session_settings, utc, write_tables
 
 TEXT_COLUMNS = [field.name for field in RAW_OFFER if field.dataType.typeName() == "string"]
 
@@ -165,3 +165,10 @@ def test_every_digit_survives_being_stored_as_csv(spark, tmp_path):
     out.write_csv("numbers", frame)
     assert rows_of(out.read("numbers")) == rows_of(frame)
     assert_same_rows(out.read("numbers"), frame)
+
+
+def test_an_export_of_long_texts_is_cut_into_files_that_one_task_can_read(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", ticket_offers=[offer(id, meta=f"{id:09d}\n" * 10_000) for id in range(500)])
+    exported = export_offers_csv(spark, tables, tmp_path / "out")
+    assert max(file.stat().st_size for file in (tmp_path / "out" / "offers_csv").glob("*.csv")) < 33 * 1024**2
+    assert rows_of(exported.select("id", F.length("meta"))) == [(id, 100_000) for id in range(500)]
