@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from fareband.llm import jaccard
+from fareband.llm import jaccard, shingle_profiles
 from fareband.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import WORDLESS_TEXTS, docs_of, edited, groups_of, prose, with_clashing_columns, words
 from tests.support import rows_of
@@ -48,6 +48,19 @@ def test_links_and_components_are_exact(spark, texts):
     assert rows_of(jaccard_join(docs_of(spark, enumerate(texts)))) == brute_force(texts, 5, 75)
 
 
+def test_shingles_shuffled_in_turns_give_the_same_links(spark, texts, monkeypatch):
+    tokens_of_turn, turns = shingle_profiles._tokens_of_turn, []
+
+    def noted(*arguments):
+        turns.append(arguments[-2:])
+        return tokens_of_turn(*arguments)
+
+    monkeypatch.setattr(shingle_profiles, "_SHINGLES_PER_TURN", 1_000)
+    monkeypatch.setattr(shingle_profiles, "_tokens_of_turn", noted)
+    assert rows_of(jaccard_join(docs_of(spark, enumerate(texts)))) == brute_force(texts, 5, 75)
+    assert turns == [(0, 3), (1, 3), (2, 3)]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_groups_cut_into_blocks_lose_no_link(spark, texts):
     joined = jaccard_join(docs_of(spark, enumerate(texts)), n_words=3, percent=80, block_size=25)
