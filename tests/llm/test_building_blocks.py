@@ -15,6 +15,7 @@ from fareband.llm.prefix_tree import TokenSets, similar_sets
 from fareband.llm.staging import attach, store
 from fareband.llm.suffix_array import SuffixArray
 from fareband.llm.words import Words, count_words
+from fareband.operators.sizing import measure
 from fareband.sources.tables import frame_of
 from tests.llm.corpus import groups_of
 from tests.support import rows_of
@@ -96,6 +97,29 @@ def test_size_estimates_do_not_pile_up_over_stored_joins(spark):
     assert len(set(estimates)) == 1
 
 
+@pytest.mark.parametrize("n_rows", [0, 50])
+def test_a_table_is_measured_by_the_job_that_stores_it(spark, n_rows):
+    context, group = spark.sparkContext, f"storing {n_rows} rows"
+    rows = spark.range(100).where(F.col("id") < n_rows).select("id", F.lit("abc").alias("text"))
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        stored = store(rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert stored.n_bytes == measure(rows).n_bytes == 27 * n_rows
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
+
+
+def test_storing_a_small_table_frees_garbage_in_a_full_heap(spark, monkeypatch):
+    monkeypatch.setattr("fareband.llm.staging._used_heap_share", lambda _: 0.9)
+    garbage = spark._jvm.Object()
+    reference = spark._jvm.java.lang.ref.WeakReference(garbage)
+    spark._jvm.System.gc()
+    spark.sparkContext._gateway.detach(garbage)
+    store(spark.range(3))
+    assert reference.get() is None
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     links = [*pairwise(range(60)), *((500, leaf) for leaf in range(100, 400)), (900, 901), (901, 900), (7, 7), (-1, -1)]
     names = dict(connected_components(frame_of(spark, links, "a bigint, b bigint")).collect())
