@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareband.llm.lines import Likeness, dedup_lines, drop_repeated_lines, normalised_words
+from fareband.llm.word_edits import is_edit_similar
 from tests.llm.corpus import docs_of, edited, groups_of, prose, with_clashing_columns, words
 from tests.support import rows_of
 
@@ -90,6 +91,21 @@ def test_common_ends_and_stock_phrases_make_no_crowd(spark, rng, monkeypatch, pa
     assert rows_of(drop_repeated_lines(docs_of(spark, enumerate(texts)))) == list(enumerate(texts))
 
 
+def test_near_copies_are_not_all_compared_with_each_other(spark, rng, monkeypatch):
+    n_compared = spark.sparkContext.accumulator(0)
+
+    def count():
+        n_compared.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    monkeypatch.setattr("fareband.llm.lines.is_edit_similar", lambda *pair: counted() & is_edit_similar(*pair))
+    line = words(rng, 40)
+    texts = [" ".join([*line[:place], "changed", *line[place + 1 :]]) for place in range(len(line))]
+    assert rows_of(drop_repeated_lines(docs_of(spark, enumerate(texts)))) == [(0, texts[0])]
+    assert len(texts) - 1 <= n_compared.value <= 2 * len(texts)
+
+
 def test_one_changed_word_is_always_found_from_five_words_on(spark, rng):
     lines = [words(rng, n_words) for n_words in (3, 4, 5, 6, 8, 12, 30, 300) for _ in range(20)]
     texts = [f"{' '.join(line)}\n{' '.join([*line[:2], f'{line[2]}x', *line[3:]])}" for line in lines]
