@@ -1,6 +1,8 @@
 """Words, suffix arrays, prefix trees, salted joins and components, each against a plain version."""
 
+import gc
 import re
+import time
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareband.llm.components import connected_components
 from fareband.llm.prefix_tree import TokenSets, similar_sets
-from fareband.llm.staging import attach, store
+from fareband.llm.staging import _trim_native_heap, attach, store
 from fareband.llm.suffix_array import SuffixArray
 from fareband.llm.words import Words, count_words
 from fareband.operators.sizing import measure
@@ -120,6 +122,29 @@ def test_storing_a_small_table_frees_garbage_in_a_full_heap(spark, monkeypatch):
     assert reference.get() is None
 
 
+def test_storing_frees_the_plans_that_python_has_let_go_of(spark, monkeypatch):
+    monkeypatch.setattr("fareband.llm.staging._used_heap_share", lambda _: 0.9)
+    gc.disable()
+    try:
+        finished = spark.range(3).join(F.broadcast(spark.range(3)), "id")
+        assert finished.count() == 3
+        reference, deadline = spark._jvm.java.lang.ref.WeakReference(finished._jdf), time.monotonic() + 30
+        del finished
+        while not reference.refersTo(None) and time.monotonic() < deadline:
+            store(spark.range(3))
+        assert reference.refersTo(None)
+    finally:
+        gc.enable()
+
+
+def test_storing_gives_back_memory_outside_the_heap(spark, monkeypatch):
+    reports = []
+    monkeypatch.setattr("fareband.llm.staging._used_heap_share", lambda _: 0.9)
+    monkeypatch.setattr("fareband.llm.staging._trim_native_heap", lambda _: reports.append(_trim_native_heap(spark)))
+    store(spark.range(3))
+    assert len(reports) == 1 and reports[0].startswith("Trim native heap")
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     links = [*pairwise(range(60)), *((500, leaf) for leaf in range(100, 400)), (900, 901), (901, 900), (7, 7), (-1, -1)]
     names = dict(connected_components(frame_of(spark, links, "a bigint, b bigint")).collect())
