@@ -59,6 +59,20 @@ def small_crowds(monkeypatch):
     monkeypatch.setattr("fareband.llm.lines._COUNT_KEYS_IN_EVERY", 1)
 
 
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """Counts the pairs of lines whose words are compared."""
+    n_compared = spark.sparkContext.accumulator(0)
+
+    def count():
+        n_compared.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    monkeypatch.setattr("fareband.llm.lines.is_edit_similar", lambda *pair: counted() & is_edit_similar(*pair))
+    return n_compared
+
+
 def test_one_occurrence_of_each_group_stays(spark, texts):
     expected, n_links = brute_force(texts, Likeness())
     assert n_links > 50
@@ -106,6 +120,30 @@ def test_near_copies_are_not_all_compared_with_each_other(spark, rng, monkeypatc
     assert len(texts) - 1 <= n_compared.value <= 2 * len(texts)
 
 
+@pytest.mark.usefixtures("small_crowds")
+def test_lines_of_few_different_words_make_no_crowd(spark, rng, monkeypatch):
+    monkeypatch.setattr("fareband.llm.lines._findings_in_crowds", lambda *_: pytest.fail("Unlike lines made a crowd."))
+    texts = [" ".join(f"word{rng.randrange(30)}" for _ in range(20)) for _ in range(300)]
+    assert rows_of(drop_repeated_lines(docs_of(spark, enumerate(texts)))) == list(enumerate(texts))
+
+
+@pytest.mark.usefixtures("small_crowds")
+def test_lines_that_share_a_passage_are_not_all_compared(spark, rng, comparisons):
+    passage = [f"common{place}" for place in range(60)]
+    beginnings = [[*(f"own{number}x{place}" for place in range(16)), *rng.sample(passage, 6)] for number in range(100)]
+    texts = [" ".join(beginning + passage) for beginning in beginnings]
+    barely_alike = " ".join([*(f"new{place}" for place in range(16)), *texts[0].split()[16:]])
+    assert rows_of(drop_repeated_lines(docs_of(spark, enumerate([*texts, barely_alike])))) == list(enumerate(texts))
+    assert comparisons.value <= 15 * len(texts)
+
+
+@pytest.mark.usefixtures("small_crowds")
+def test_lines_that_grow_step_by_step_are_not_all_compared(spark, comparisons):
+    texts = [" ".join(["la"] * n_words) for n_words in range(20, 320)]
+    assert rows_of(drop_repeated_lines(docs_of(spark, enumerate(texts)))) == [(0, texts[0])]
+    assert comparisons.value <= 5 * len(texts)
+
+
 def test_one_changed_word_is_always_found_from_five_words_on(spark, rng):
     lines = [words(rng, n_words) for n_words in (3, 4, 5, 6, 8, 12, 30, 300) for _ in range(20)]
     texts = [f"{' '.join(line)}\n{' '.join([*line[:2], f'{line[2]}x', *line[3:]])}" for line in lines]
